@@ -17,6 +17,8 @@ from refinery.operators.profiling import (
     max_lengths,
     profile_columns,
     profile_columns_approx,
+    profile_tables,
+    profile_tables_approx,
     row_counts,
 )
 from refinery.operators.ranking import rank_within, top_with_ties
@@ -36,6 +38,8 @@ __all__ = [
     "primary_key_violations",
     "profile_columns",
     "profile_columns_approx",
+    "profile_tables",
+    "profile_tables_approx",
     "rank_within",
     "row_counts",
     "top_with_ties",

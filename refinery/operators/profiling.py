@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Columns whose estimated distinct count is below this are recounted exactly.  The estimate's
-# relative error is about 1%, so every column with fewer than 1,000 distinct values lands here.
+# relative error is under 1%, so every column with fewer than 1,000 distinct values lands here.
 EXACT_RECOUNT_BELOW = 2_000
 
 
@@ -16,86 +16,111 @@ def _nonempty(c) -> F.Column:
     return c.isNotNull() & (c != F.lit(""))
 
 
-def _basic_profile(df: DataFrame, table_name: str, columns: Sequence[str]) -> DataFrame:
-    """rows, empty and max_len per column in one aggregate pass, one row per column."""
-    aggs = [F.count(F.lit(1)).alias("__rows")]
-    for i, c in enumerate(columns):
-        col = F.col(c)
-        aggs.append(F.sum(F.when(~_nonempty(col), 1).otherwise(0)).cast("bigint").alias(f"e{i}"))
-        aggs.append(F.max(F.when(_nonempty(col), F.length(col))).alias(f"m{i}"))
-    one = df.agg(*aggs)
-    per_col = F.array(
-        *[
-            F.struct(F.lit(c).alias("column_name"), F.col(f"e{i}").alias("empty"), F.col(f"m{i}").alias("max_len"))
-            for i, c in enumerate(columns)
-        ]
-    )
-    return one.select(F.col("__rows").alias("rows"), F.inline(per_col)).select(
-        F.lit(table_name).alias("table_name"), "column_name", "rows", "empty", "max_len"
-    )
-
-
-def _stacked(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """(column_name, value) pairs for every non-empty value of the listed columns."""
-    pairs = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value")) for c in columns])
-    return df.select(F.inline(pairs)).where(_nonempty(F.col("value")))
-
+Source = tuple[str, DataFrame, Sequence[str]]
 
-def _exact_distinct(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Exact distinct non-empty values per column: (column_name, distinct_nonempty).
 
-    All columns are stacked into one (column_name, value) aggregate, so the table is read once
-    and repeated values are collapsed map-side before the shuffle."""
-    return (
-        _stacked(df, columns)
-        .groupBy("column_name", "value")
-        .agg(F.count(F.lit(1)).alias("__n"))
-        .groupBy("column_name")
-        .agg(F.count(F.lit(1)).alias("distinct_nonempty"))
-    )
+def _pairs(sources: Sequence[Source]) -> DataFrame:
+    """Every value of the listed columns as a (table_name, column_name, value) row."""
+    frames = []
+    for table_name, df, columns in sources:
+        pairs = F.array(
+            *[
+                F.struct(F.lit(table_name).alias("table_name"), F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value"))
+                for c in columns
+            ]
+        )
+        frames.append(df.select(F.inline(pairs)))
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out
 
 
-def _assemble(basic: DataFrame, distinct: DataFrame) -> DataFrame:
-    joined = basic.join(distinct, "column_name", "left")
-    return joined.select(
+def _typed_profile(stats: DataFrame) -> DataFrame:
+    return stats.select(
         "table_name",
         "column_name",
-        "rows",
-        "empty",
-        F.coalesce(F.col("distinct_nonempty"), F.lit(0)).cast("bigint").alias("distinct_nonempty"),
+        F.col("rows").cast("bigint").alias("rows"),
+        F.col("empty").cast("bigint").alias("empty"),
+        F.col("distinct_nonempty").cast("bigint").alias("distinct_nonempty"),
         F.col("max_len").cast("int").alias("max_len"),
     )
 
 
+def _exact_stats(pairs: DataFrame) -> DataFrame:
+    """rows, empty, exact distinct_nonempty and max_len per column from the value rows.
+
+    Values are first counted per (table, column, value); repeated values collapse map-side, so
+    a hot value never concentrates rows in one task."""
+    value = F.col("value")
+    per_value = pairs.groupBy("table_name", "column_name", "value").agg(F.count(F.lit(1)).alias("__n"))
+    stats = per_value.groupBy("table_name", "column_name").agg(
+        F.sum("__n").alias("rows"),
+        F.sum(F.when(~_nonempty(value), F.col("__n")).otherwise(0)).alias("empty"),
+        F.count(F.when(_nonempty(value), F.lit(1))).alias("distinct_nonempty"),
+        F.max(F.when(_nonempty(value), F.length(value))).alias("max_len"),
+    )
+    return _typed_profile(stats)
+
+
+def profile_tables(sources: Sequence[Source]) -> DataFrame:
+    """Candidate-key profile of raw text columns, untrimmed, for (table_name, DataFrame,
+    columns) sources: (table_name, column_name, rows, empty, distinct_nonempty, max_len).
+    ``empty`` counts NULL and exactly ''; spaces are not empty.  A column is a key candidate
+    when empty = 0 and distinct_nonempty = rows.
+
+    All columns of all tables are stacked into one aggregate, so each table is read once, the
+    whole profile is one job and the distinct counts are exact."""
+    return _exact_stats(_pairs(sources))
+
+
 def profile_columns(df: DataFrame, table_name: str, columns: Sequence[str]) -> DataFrame:
-    """Candidate-key profile of raw text columns, untrimmed: (table_name, column_name, rows,
-    empty, distinct_nonempty, max_len).  ``empty`` counts NULL and exactly ''; spaces are not
-    empty.  A column is a key candidate when empty = 0 and distinct_nonempty = rows."""
-    return _assemble(_basic_profile(df, table_name, columns), _exact_distinct(df, columns))
-
-
-def profile_columns_approx(df: DataFrame, table_name: str, columns: Sequence[str], rsd: float = 0.01) -> DataFrame:
-    """As ``profile_columns`` but with estimated distinct counts for wide, high-cardinality
-    extracts: one aggregate pass with HyperLogLog sketches, no shuffle of values.
-
-    Columns estimated below ``EXACT_RECOUNT_BELOW`` distinct values are recounted exactly in a
-    second, cheap pass (their values collapse map-side), and no estimate exceeds the number of
-    non-empty values."""
-    aggs = [F.approx_count_distinct(F.when(_nonempty(F.col(c)), F.col(c)), rsd).alias(f"d{i}") for i, c in enumerate(columns)]
-    est_row = df.agg(*aggs).collect()[0]
-    estimates = {c: int(est_row[f"d{i}"]) for i, c in enumerate(columns)}
-    low = [c for c in columns if estimates[c] < EXACT_RECOUNT_BELOW]
-    spark = df.sparkSession
-    est_df = spark.createDataFrame(
-        [(c, estimates[c]) for c in columns if c not in low], "column_name string, distinct_nonempty bigint"
+    """``profile_tables`` for one table."""
+    return profile_tables([(table_name, df, columns)])
+
+
+def profile_tables_approx(sources: Sequence[Source], lg_config_k: int = 14) -> DataFrame:
+    """As ``profile_tables`` but with estimated distinct counts, for very large extracts.
+
+    One pass aggregates per column (map-side partials, so only one row per column and task is
+    shuffled) the row and empty counts, the longest value and a HyperLogLog sketch of the
+    non-empty values (2^lg_config_k buckets, under 1% relative error at the default); values
+    themselves are never shuffled.  Columns estimated below ``EXACT_RECOUNT_BELOW`` distinct
+    values are then recounted exactly (cheap: their values collapse map-side), and no estimate
+    exceeds the number of non-empty values.  Only the per-column summary, one row per column,
+    reaches the driver."""
+    value = F.col("value")
+    summary = (
+        _pairs(sources)
+        .groupBy("table_name", "column_name")
+        .agg(
+            F.count(F.lit(1)).alias("rows"),
+            F.sum(F.when(~_nonempty(value), 1).otherwise(0)).alias("empty"),
+            F.hll_sketch_estimate(F.hll_sketch_agg(F.when(_nonempty(value), value), lg_config_k)).alias("estimate"),
+            F.max(F.when(_nonempty(value), F.length(value))).alias("max_len"),
+        )
+        .collect()
     )
-    distinct = est_df
-    if low:
-        distinct = distinct.unionByName(_exact_distinct(df, low))
-    basic = _basic_profile(df, table_name, columns)
-    assembled = _assemble(basic, distinct)
-    cap = F.col("rows") - F.coalesce(F.col("empty"), F.lit(0))
-    return assembled.withColumn("distinct_nonempty", F.least(F.col("distinct_nonempty"), cap))
+    low = {(r.table_name, r.column_name) for r in summary if (r.estimate or 0) < EXACT_RECOUNT_BELOW}
+    spark = sources[0][1].sparkSession
+    out = spark.createDataFrame(
+        [
+            (r.table_name, r.column_name, r.rows, r.empty, min(int(r.estimate or 0), r.rows - r.empty), r.max_len)
+            for r in summary
+            if (r.table_name, r.column_name) not in low
+        ],
+        "table_name string, column_name string, rows bigint, empty bigint, distinct_nonempty bigint, max_len int",
+    )
+    recount = [(t, df, [c for c in cols if (t, c) in low]) for t, df, cols in sources]
+    recount = [x for x in recount if x[2]]
+    if recount:
+        out = out.unionByName(_exact_stats(_pairs(recount)))
+    return out
+
+
+def profile_columns_approx(df: DataFrame, table_name: str, columns: Sequence[str], lg_config_k: int = 14) -> DataFrame:
+    """``profile_tables_approx`` for one table."""
+    return profile_tables_approx([(table_name, df, columns)], lg_config_k)
 
 
 def distinct_values(df: DataFrame, table_name: str, columns: Sequence[str]) -> DataFrame:

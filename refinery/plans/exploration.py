@@ -33,23 +33,23 @@ def reconcile_row_counts(raw: RawTables) -> DataFrame:
 
 def profile_candidate_keys(raw: RawTables) -> DataFrame:
     """Key profiles of the candidate key columns, as raw untrimmed text."""
-    return _union(
+    return profiling.profile_tables(
         [
-            profiling.profile_columns(raw.products, PRODUCT_SOURCE, ["ProductID"]),
-            profiling.profile_columns(raw.headers, HEADER_SOURCE, ["SalesOrderID"]),
-            profiling.profile_columns(raw.lines, LINE_SOURCE, ["SalesOrderID", "SalesOrderDetailID", "ProductID"]),
+            (PRODUCT_SOURCE, raw.products, ["ProductID"]),
+            (HEADER_SOURCE, raw.headers, ["SalesOrderID"]),
+            (LINE_SOURCE, raw.lines, ["SalesOrderID", "SalesOrderDetailID", "ProductID"]),
         ]
     )
 
 
 def profile_raw_columns(raw: RawTables) -> DataFrame:
     """Key profile of every raw column of the three extracts, exact."""
-    return _union([profiling.profile_columns(df, name, cols) for name, df, cols in _sources(raw)])
+    return profiling.profile_tables(_sources(raw))
 
 
 def approx_profile_raw_columns(raw: RawTables) -> DataFrame:
     """Key profile of every raw column with estimated distinct counts (exact below 2,000)."""
-    return _union([profiling.profile_columns_approx(df, name, cols) for name, df, cols in _sources(raw)])
+    return profiling.profile_tables_approx(_sources(raw))
 
 
 def max_column_lengths(raw: RawTables) -> DataFrame:
