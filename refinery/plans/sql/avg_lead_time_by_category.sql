@@ -1,0 +1,5 @@
+-- with: typed_layers
+SELECT p.product_category_name, avg(o.lead_time_in_business_days) AS avg_lead_time_in_business_days
+FROM publish_orders AS o JOIN publish_product AS p ON o.product_id = p.product_id
+GROUP BY 1
+ORDER BY 2 DESC

@@ -1,0 +1,60 @@
+-- with: typed_layers
+SELECT 'product_extract' AS table_name, 'ProductID' AS column_name, "ProductID" AS row_key, "ProductID" AS value FROM product_survivors
+WHERE "ProductID" IS NOT NULL AND NOT coalesce(regexp_full_match(trim("ProductID"), '[+-]?[0-9]+') AND TRY_CAST(trim("ProductID") AS INTEGER) IS NOT NULL, false)
+UNION ALL
+SELECT 'product_extract' AS table_name, 'MakeFlag' AS column_name, "ProductID" AS row_key, "MakeFlag" AS value FROM product_survivors
+WHERE "MakeFlag" IS NOT NULL AND lower(trim("MakeFlag")) NOT IN ('t', 'tr', 'tru', 'true', 'y', 'ye', 'yes', 'on', '1', 'f', 'fa', 'fal', 'fals', 'false', 'n', 'no', 'of', 'off', '0')
+UNION ALL
+SELECT 'product_extract' AS table_name, 'SafetyStockLevel' AS column_name, "ProductID" AS row_key, "SafetyStockLevel" AS value FROM product_survivors
+WHERE "SafetyStockLevel" IS NOT NULL AND NOT coalesce(regexp_full_match(trim("SafetyStockLevel"), '[+-]?[0-9]+') AND TRY_CAST(trim("SafetyStockLevel") AS INTEGER) IS NOT NULL, false)
+UNION ALL
+SELECT 'product_extract' AS table_name, 'ReorderPoint' AS column_name, "ProductID" AS row_key, "ReorderPoint" AS value FROM product_survivors
+WHERE "ReorderPoint" IS NOT NULL AND NOT coalesce(regexp_full_match(trim("ReorderPoint"), '[+-]?[0-9]+') AND TRY_CAST(trim("ReorderPoint") AS INTEGER) IS NOT NULL, false)
+UNION ALL
+SELECT 'product_extract' AS table_name, 'StandardCost' AS column_name, "ProductID" AS row_key, "StandardCost" AS value FROM product_survivors
+WHERE "StandardCost" IS NOT NULL AND TRY_CAST(trim("StandardCost") AS DECIMAL(10, 4)) IS NULL
+UNION ALL
+SELECT 'product_extract' AS table_name, 'ListPrice' AS column_name, "ProductID" AS row_key, "ListPrice" AS value FROM product_survivors
+WHERE "ListPrice" IS NOT NULL AND TRY_CAST(trim("ListPrice") AS DECIMAL(10, 4)) IS NULL
+UNION ALL
+SELECT 'product_extract' AS table_name, 'Weight' AS column_name, "ProductID" AS row_key, "Weight" AS value FROM product_survivors
+WHERE nullif(trim("Weight"), '') IS NOT NULL AND TRY_CAST(trim("Weight") AS DECIMAL(8, 2)) IS NULL
+UNION ALL
+SELECT 'order_header_extract' AS table_name, 'SalesOrderID' AS column_name, "SalesOrderID" AS row_key, "SalesOrderID" AS value FROM order_header_extract
+WHERE "SalesOrderID" IS NOT NULL AND NOT coalesce(regexp_full_match(trim("SalesOrderID"), '[+-]?[0-9]+') AND TRY_CAST(trim("SalesOrderID") AS INTEGER) IS NOT NULL, false)
+UNION ALL
+SELECT 'order_header_extract' AS table_name, 'OrderDate' AS column_name, "SalesOrderID" AS row_key, "OrderDate" AS value FROM order_header_extract
+WHERE "OrderDate" IS NOT NULL AND NOT coalesce(regexp_full_match(trim("OrderDate"), '[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}([ T][0-9]{1,2}:[0-9]{2}(:[0-9]{2}(\.[0-9]+)?)?)?') AND TRY_CAST(trim("OrderDate") AS TIMESTAMP) IS NOT NULL, false)
+UNION ALL
+SELECT 'order_header_extract' AS table_name, 'ShipDate' AS column_name, "SalesOrderID" AS row_key, "ShipDate" AS value FROM order_header_extract
+WHERE "ShipDate" IS NOT NULL AND NOT coalesce(regexp_full_match(trim("ShipDate"), '[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}([ T][0-9]{1,2}:[0-9]{2}(:[0-9]{2}(\.[0-9]+)?)?)?') AND TRY_CAST(trim("ShipDate") AS TIMESTAMP) IS NOT NULL, false)
+UNION ALL
+SELECT 'order_header_extract' AS table_name, 'OnlineOrderFlag' AS column_name, "SalesOrderID" AS row_key, "OnlineOrderFlag" AS value FROM order_header_extract
+WHERE "OnlineOrderFlag" IS NOT NULL AND lower(trim("OnlineOrderFlag")) NOT IN ('t', 'tr', 'tru', 'true', 'y', 'ye', 'yes', 'on', '1', 'f', 'fa', 'fal', 'fals', 'false', 'n', 'no', 'of', 'off', '0')
+UNION ALL
+SELECT 'order_header_extract' AS table_name, 'CustomerID' AS column_name, "SalesOrderID" AS row_key, "CustomerID" AS value FROM order_header_extract
+WHERE "CustomerID" IS NOT NULL AND NOT coalesce(regexp_full_match(trim("CustomerID"), '[+-]?[0-9]+') AND TRY_CAST(trim("CustomerID") AS INTEGER) IS NOT NULL, false)
+UNION ALL
+SELECT 'order_header_extract' AS table_name, 'SalesPersonID' AS column_name, "SalesOrderID" AS row_key, "SalesPersonID" AS value FROM order_header_extract
+WHERE nullif(trim("SalesPersonID"), '') IS NOT NULL AND NOT coalesce(regexp_full_match(trim("SalesPersonID"), '[+-]?[0-9]+') AND TRY_CAST(trim("SalesPersonID") AS INTEGER) IS NOT NULL, false)
+UNION ALL
+SELECT 'order_header_extract' AS table_name, 'Freight' AS column_name, "SalesOrderID" AS row_key, "Freight" AS value FROM order_header_extract
+WHERE "Freight" IS NOT NULL AND TRY_CAST(trim("Freight") AS DECIMAL(10, 4)) IS NULL
+UNION ALL
+SELECT 'order_line_extract' AS table_name, 'SalesOrderID' AS column_name, "SalesOrderDetailID" AS row_key, "SalesOrderID" AS value FROM order_line_extract
+WHERE "SalesOrderID" IS NOT NULL AND NOT coalesce(regexp_full_match(trim("SalesOrderID"), '[+-]?[0-9]+') AND TRY_CAST(trim("SalesOrderID") AS INTEGER) IS NOT NULL, false)
+UNION ALL
+SELECT 'order_line_extract' AS table_name, 'SalesOrderDetailID' AS column_name, "SalesOrderDetailID" AS row_key, "SalesOrderDetailID" AS value FROM order_line_extract
+WHERE "SalesOrderDetailID" IS NOT NULL AND NOT coalesce(regexp_full_match(trim("SalesOrderDetailID"), '[+-]?[0-9]+') AND TRY_CAST(trim("SalesOrderDetailID") AS INTEGER) IS NOT NULL, false)
+UNION ALL
+SELECT 'order_line_extract' AS table_name, 'OrderQty' AS column_name, "SalesOrderDetailID" AS row_key, "OrderQty" AS value FROM order_line_extract
+WHERE "OrderQty" IS NOT NULL AND NOT coalesce(regexp_full_match(trim("OrderQty"), '[+-]?[0-9]+') AND TRY_CAST(trim("OrderQty") AS INTEGER) IS NOT NULL, false)
+UNION ALL
+SELECT 'order_line_extract' AS table_name, 'ProductID' AS column_name, "SalesOrderDetailID" AS row_key, "ProductID" AS value FROM order_line_extract
+WHERE "ProductID" IS NOT NULL AND NOT coalesce(regexp_full_match(trim("ProductID"), '[+-]?[0-9]+') AND TRY_CAST(trim("ProductID") AS INTEGER) IS NOT NULL, false)
+UNION ALL
+SELECT 'order_line_extract' AS table_name, 'UnitPrice' AS column_name, "SalesOrderDetailID" AS row_key, "UnitPrice" AS value FROM order_line_extract
+WHERE "UnitPrice" IS NOT NULL AND TRY_CAST(trim("UnitPrice") AS DECIMAL(10, 4)) IS NULL
+UNION ALL
+SELECT 'order_line_extract' AS table_name, 'UnitPriceDiscount' AS column_name, "SalesOrderDetailID" AS row_key, "UnitPriceDiscount" AS value FROM order_line_extract
+WHERE "UnitPriceDiscount" IS NOT NULL AND TRY_CAST(trim("UnitPriceDiscount") AS DECIMAL(5, 4)) IS NULL

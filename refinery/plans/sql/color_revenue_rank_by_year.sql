@@ -1,0 +1,3 @@
+-- with: typed_layers
+SELECT year, color, revenue, CAST(rank() OVER (PARTITION BY year ORDER BY revenue DESC) AS INTEGER) AS rk
+FROM revenue_by_year_and_color

@@ -1,0 +1,13 @@
+-- with: typed_layers
+, marked AS (
+    SELECT src_order, "ProductID", "ProductCategoryName", "ProductSubCategoryName",
+        row_number() OVER (
+            PARTITION BY "ProductID"
+            ORDER BY CASE WHEN nullif(trim("ProductCategoryName"), '') IS NULL THEN 1 ELSE 0 END, src_order
+        ) = 1 AS kept,
+        count(*) OVER (PARTITION BY "ProductID") AS n
+    FROM raw_products
+)
+SELECT src_order, "ProductID", "ProductCategoryName", "ProductSubCategoryName", kept
+FROM marked
+WHERE n > 1 AND "ProductID" <> ''

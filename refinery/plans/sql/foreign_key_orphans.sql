@@ -1,0 +1,8 @@
+-- with: typed_layers
+SELECT l.sales_order_detail_id, 'fk_detail_to_header' AS constraint_name, l.sales_order_id AS missing_key
+FROM store_lines AS l
+WHERE l.sales_order_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM store_headers AS h WHERE h.sales_order_id = l.sales_order_id)
+UNION ALL
+SELECT l.sales_order_detail_id, 'fk_detail_to_product', l.product_id
+FROM store_lines AS l
+WHERE l.product_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM store_products AS p WHERE p.product_id = l.product_id)

@@ -1,0 +1,4 @@
+-- with: typed_layers
+SELECT product_id, 'Shirt' AS old_value, 'Jerseys' AS new_value
+FROM typed_products
+WHERE product_id IN (713, 714, 715, 716, 881, 882, 883, 884) AND product_sub_category_name = 'Shirt'

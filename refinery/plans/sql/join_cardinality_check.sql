@@ -1,0 +1,12 @@
+-- with: typed_layers
+SELECT 'lines_to_headers' AS join_name,
+       (SELECT count(*) FROM order_line_extract) AS left_rows,
+       (SELECT count(*) FROM order_line_extract AS l LEFT JOIN order_header_extract AS h ON l."SalesOrderID" = h."SalesOrderID") AS joined_rows,
+       (SELECT count(*) FROM order_line_extract AS l LEFT JOIN order_header_extract AS h ON l."SalesOrderID" = h."SalesOrderID")
+         > (SELECT count(*) FROM order_line_extract) AS fanned_out
+UNION ALL
+SELECT 'lines_to_products',
+       (SELECT count(*) FROM order_line_extract),
+       (SELECT count(*) FROM order_line_extract AS l LEFT JOIN store_products AS p ON TRY_CAST(l."ProductID" AS INTEGER) = p.product_id),
+       (SELECT count(*) FROM order_line_extract AS l LEFT JOIN store_products AS p ON TRY_CAST(l."ProductID" AS INTEGER) = p.product_id)
+         > (SELECT count(*) FROM order_line_extract)

@@ -1,0 +1,2 @@
+-- with: typed_layers
+SELECT * FROM publish_orders

@@ -1,0 +1,34 @@
+-- with: typed_layers
+, product_text AS (
+    SELECT "ProductID", "ProductDesc" AS product_desc, "ProductNumber" AS product_number, nullif(trim("Color"), '') AS color,
+           nullif(trim("Size"), '') AS size, nullif(trim("SizeUnitMeasureCode"), '') AS size_unit_measure_code,
+           nullif(trim("WeightUnitMeasureCode"), '') AS weight_unit_measure_code,
+           nullif(trim("ProductCategoryName"), '') AS product_category_name, "ProductSubCategoryName" AS product_sub_category_name
+    FROM product_survivors
+)
+SELECT 'store_products' AS table_name, 'product_desc' AS column_name, s."ProductID" AS row_key, product_desc AS value, CAST(length(product_desc) AS INTEGER) AS length
+FROM product_text AS s WHERE length(rtrim(product_desc)) > 50
+UNION ALL
+SELECT 'store_products' AS table_name, 'product_number' AS column_name, s."ProductID" AS row_key, product_number AS value, CAST(length(product_number) AS INTEGER) AS length
+FROM product_text AS s WHERE length(rtrim(product_number)) > 15
+UNION ALL
+SELECT 'store_products' AS table_name, 'color' AS column_name, s."ProductID" AS row_key, color AS value, CAST(length(color) AS INTEGER) AS length
+FROM product_text AS s WHERE length(rtrim(color)) > 50
+UNION ALL
+SELECT 'store_products' AS table_name, 'size' AS column_name, s."ProductID" AS row_key, size AS value, CAST(length(size) AS INTEGER) AS length
+FROM product_text AS s WHERE length(rtrim(size)) > 5
+UNION ALL
+SELECT 'store_products' AS table_name, 'size_unit_measure_code' AS column_name, s."ProductID" AS row_key, size_unit_measure_code AS value, CAST(length(size_unit_measure_code) AS INTEGER) AS length
+FROM product_text AS s WHERE length(rtrim(size_unit_measure_code)) > 5
+UNION ALL
+SELECT 'store_products' AS table_name, 'weight_unit_measure_code' AS column_name, s."ProductID" AS row_key, weight_unit_measure_code AS value, CAST(length(weight_unit_measure_code) AS INTEGER) AS length
+FROM product_text AS s WHERE length(rtrim(weight_unit_measure_code)) > 5
+UNION ALL
+SELECT 'store_products' AS table_name, 'product_category_name' AS column_name, s."ProductID" AS row_key, product_category_name AS value, CAST(length(product_category_name) AS INTEGER) AS length
+FROM product_text AS s WHERE length(rtrim(product_category_name)) > 50
+UNION ALL
+SELECT 'store_products' AS table_name, 'product_sub_category_name' AS column_name, s."ProductID" AS row_key, product_sub_category_name AS value, CAST(length(product_sub_category_name) AS INTEGER) AS length
+FROM product_text AS s WHERE length(rtrim(product_sub_category_name)) > 50
+UNION ALL
+SELECT 'store_sales_order_header', 'account_number', "SalesOrderID", "AccountNumber", CAST(length("AccountNumber") AS INTEGER)
+FROM order_header_extract WHERE length(rtrim("AccountNumber")) > 20

@@ -1,0 +1,5 @@
+-- with: typed_layers
+SELECT sales_order_detail_id, order_qty, unit_price, unit_price_discount,
+       CAST(order_qty * (unit_price - unit_price_discount) AS DECIMAL(12, 4)) AS total_line_extended_price
+FROM store_lines
+WHERE order_qty * (unit_price - unit_price_discount) < 0

@@ -1,0 +1,92 @@
+-- with: typed_layers
+SELECT 'store_products' AS table_name, 'product_id' AS column_name, count(*) FILTER (WHERE product_id IS NULL) AS null_rows FROM store_products
+UNION ALL
+SELECT 'store_products' AS table_name, 'product_desc' AS column_name, count(*) FILTER (WHERE product_desc IS NULL) AS null_rows FROM store_products
+UNION ALL
+SELECT 'store_products' AS table_name, 'product_number' AS column_name, count(*) FILTER (WHERE product_number IS NULL) AS null_rows FROM store_products
+UNION ALL
+SELECT 'store_products' AS table_name, 'make_flag' AS column_name, count(*) FILTER (WHERE make_flag IS NULL) AS null_rows FROM store_products
+UNION ALL
+SELECT 'store_products' AS table_name, 'safety_stock_level' AS column_name, count(*) FILTER (WHERE safety_stock_level IS NULL) AS null_rows FROM store_products
+UNION ALL
+SELECT 'store_products' AS table_name, 'reorder_point' AS column_name, count(*) FILTER (WHERE reorder_point IS NULL) AS null_rows FROM store_products
+UNION ALL
+SELECT 'store_products' AS table_name, 'standard_cost' AS column_name, count(*) FILTER (WHERE standard_cost IS NULL) AS null_rows FROM store_products
+UNION ALL
+SELECT 'store_products' AS table_name, 'list_price' AS column_name, count(*) FILTER (WHERE list_price IS NULL) AS null_rows FROM store_products
+UNION ALL
+SELECT 'store_products' AS table_name, 'product_sub_category_name' AS column_name, count(*) FILTER (WHERE product_sub_category_name IS NULL) AS null_rows FROM store_products
+UNION ALL
+SELECT 'store_sales_order_header' AS table_name, 'sales_order_id' AS column_name, count(*) FILTER (WHERE sales_order_id IS NULL) AS null_rows FROM store_headers
+UNION ALL
+SELECT 'store_sales_order_header' AS table_name, 'order_date' AS column_name, count(*) FILTER (WHERE order_date IS NULL) AS null_rows FROM store_headers
+UNION ALL
+SELECT 'store_sales_order_header' AS table_name, 'ship_date' AS column_name, count(*) FILTER (WHERE ship_date IS NULL) AS null_rows FROM store_headers
+UNION ALL
+SELECT 'store_sales_order_header' AS table_name, 'online_order_flag' AS column_name, count(*) FILTER (WHERE online_order_flag IS NULL) AS null_rows FROM store_headers
+UNION ALL
+SELECT 'store_sales_order_header' AS table_name, 'account_number' AS column_name, count(*) FILTER (WHERE account_number IS NULL) AS null_rows FROM store_headers
+UNION ALL
+SELECT 'store_sales_order_header' AS table_name, 'customer_id' AS column_name, count(*) FILTER (WHERE customer_id IS NULL) AS null_rows FROM store_headers
+UNION ALL
+SELECT 'store_sales_order_header' AS table_name, 'freight' AS column_name, count(*) FILTER (WHERE freight IS NULL) AS null_rows FROM store_headers
+UNION ALL
+SELECT 'store_sales_order_detail' AS table_name, 'sales_order_id' AS column_name, count(*) FILTER (WHERE sales_order_id IS NULL) AS null_rows FROM store_lines
+UNION ALL
+SELECT 'store_sales_order_detail' AS table_name, 'sales_order_detail_id' AS column_name, count(*) FILTER (WHERE sales_order_detail_id IS NULL) AS null_rows FROM store_lines
+UNION ALL
+SELECT 'store_sales_order_detail' AS table_name, 'order_qty' AS column_name, count(*) FILTER (WHERE order_qty IS NULL) AS null_rows FROM store_lines
+UNION ALL
+SELECT 'store_sales_order_detail' AS table_name, 'product_id' AS column_name, count(*) FILTER (WHERE product_id IS NULL) AS null_rows FROM store_lines
+UNION ALL
+SELECT 'store_sales_order_detail' AS table_name, 'unit_price' AS column_name, count(*) FILTER (WHERE unit_price IS NULL) AS null_rows FROM store_lines
+UNION ALL
+SELECT 'store_sales_order_detail' AS table_name, 'unit_price_discount' AS column_name, count(*) FILTER (WHERE unit_price_discount IS NULL) AS null_rows FROM store_lines
+UNION ALL
+SELECT 'publish_product' AS table_name, 'product_id' AS column_name, count(*) FILTER (WHERE product_id IS NULL) AS null_rows FROM publish_product
+UNION ALL
+SELECT 'publish_product' AS table_name, 'product_desc' AS column_name, count(*) FILTER (WHERE product_desc IS NULL) AS null_rows FROM publish_product
+UNION ALL
+SELECT 'publish_product' AS table_name, 'product_number' AS column_name, count(*) FILTER (WHERE product_number IS NULL) AS null_rows FROM publish_product
+UNION ALL
+SELECT 'publish_product' AS table_name, 'make_flag' AS column_name, count(*) FILTER (WHERE make_flag IS NULL) AS null_rows FROM publish_product
+UNION ALL
+SELECT 'publish_product' AS table_name, 'color' AS column_name, count(*) FILTER (WHERE color IS NULL) AS null_rows FROM publish_product
+UNION ALL
+SELECT 'publish_product' AS table_name, 'safety_stock_level' AS column_name, count(*) FILTER (WHERE safety_stock_level IS NULL) AS null_rows FROM publish_product
+UNION ALL
+SELECT 'publish_product' AS table_name, 'reorder_point' AS column_name, count(*) FILTER (WHERE reorder_point IS NULL) AS null_rows FROM publish_product
+UNION ALL
+SELECT 'publish_product' AS table_name, 'standard_cost' AS column_name, count(*) FILTER (WHERE standard_cost IS NULL) AS null_rows FROM publish_product
+UNION ALL
+SELECT 'publish_product' AS table_name, 'list_price' AS column_name, count(*) FILTER (WHERE list_price IS NULL) AS null_rows FROM publish_product
+UNION ALL
+SELECT 'publish_product' AS table_name, 'product_sub_category_name' AS column_name, count(*) FILTER (WHERE product_sub_category_name IS NULL) AS null_rows FROM publish_product
+UNION ALL
+SELECT 'publish_orders' AS table_name, 'sales_order_detail_id' AS column_name, count(*) FILTER (WHERE sales_order_detail_id IS NULL) AS null_rows FROM publish_orders
+UNION ALL
+SELECT 'publish_orders' AS table_name, 'sales_order_id' AS column_name, count(*) FILTER (WHERE sales_order_id IS NULL) AS null_rows FROM publish_orders
+UNION ALL
+SELECT 'publish_orders' AS table_name, 'order_qty' AS column_name, count(*) FILTER (WHERE order_qty IS NULL) AS null_rows FROM publish_orders
+UNION ALL
+SELECT 'publish_orders' AS table_name, 'product_id' AS column_name, count(*) FILTER (WHERE product_id IS NULL) AS null_rows FROM publish_orders
+UNION ALL
+SELECT 'publish_orders' AS table_name, 'unit_price' AS column_name, count(*) FILTER (WHERE unit_price IS NULL) AS null_rows FROM publish_orders
+UNION ALL
+SELECT 'publish_orders' AS table_name, 'unit_price_discount' AS column_name, count(*) FILTER (WHERE unit_price_discount IS NULL) AS null_rows FROM publish_orders
+UNION ALL
+SELECT 'publish_orders' AS table_name, 'order_date' AS column_name, count(*) FILTER (WHERE order_date IS NULL) AS null_rows FROM publish_orders
+UNION ALL
+SELECT 'publish_orders' AS table_name, 'ship_date' AS column_name, count(*) FILTER (WHERE ship_date IS NULL) AS null_rows FROM publish_orders
+UNION ALL
+SELECT 'publish_orders' AS table_name, 'online_order_flag' AS column_name, count(*) FILTER (WHERE online_order_flag IS NULL) AS null_rows FROM publish_orders
+UNION ALL
+SELECT 'publish_orders' AS table_name, 'account_number' AS column_name, count(*) FILTER (WHERE account_number IS NULL) AS null_rows FROM publish_orders
+UNION ALL
+SELECT 'publish_orders' AS table_name, 'customer_id' AS column_name, count(*) FILTER (WHERE customer_id IS NULL) AS null_rows FROM publish_orders
+UNION ALL
+SELECT 'publish_orders' AS table_name, 'total_order_freight' AS column_name, count(*) FILTER (WHERE total_order_freight IS NULL) AS null_rows FROM publish_orders
+UNION ALL
+SELECT 'publish_orders' AS table_name, 'lead_time_in_business_days' AS column_name, count(*) FILTER (WHERE lead_time_in_business_days IS NULL) AS null_rows FROM publish_orders
+UNION ALL
+SELECT 'publish_orders' AS table_name, 'total_line_extended_price' AS column_name, count(*) FILTER (WHERE total_line_extended_price IS NULL) AS null_rows FROM publish_orders

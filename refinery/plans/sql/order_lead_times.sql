@@ -1,0 +1,3 @@
+-- with: typed_layers
+SELECT h.sales_order_id, h.order_date, h.ship_date, lt.lead_time_in_business_days
+FROM store_headers AS h JOIN header_lead_times AS lt ON lt.sales_order_id = h.sales_order_id

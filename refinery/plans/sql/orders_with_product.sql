@@ -1,0 +1,4 @@
+-- with: typed_layers
+SELECT o.sales_order_detail_id, o.order_date, o.product_id, o.lead_time_in_business_days, o.total_line_extended_price,
+       p.color, p.product_category_name, p.product_sub_category_name
+FROM publish_orders AS o JOIN publish_product AS p ON o.product_id = p.product_id

@@ -1,0 +1,5 @@
+-- with: typed_layers
+SELECT p.product_sub_category_name, count(*) AS products
+FROM publish_product AS p JOIN store_products AS s ON s.product_id = p.product_id
+WHERE s.product_category_name IS NULL AND p.product_category_name = 'Others'
+GROUP BY 1

@@ -1,0 +1,9 @@
+-- with: typed_layers
+SELECT 'store_products' AS table_name, CAST(product_id AS VARCHAR) AS key_value, count(*) AS rows
+FROM store_products GROUP BY product_id HAVING count(*) > 1 OR product_id IS NULL
+UNION ALL
+SELECT 'store_sales_order_header', CAST(sales_order_id AS VARCHAR), count(*)
+FROM store_headers GROUP BY sales_order_id HAVING count(*) > 1 OR sales_order_id IS NULL
+UNION ALL
+SELECT 'store_sales_order_detail', CAST(sales_order_detail_id AS VARCHAR), count(*)
+FROM store_lines GROUP BY sales_order_detail_id HAVING count(*) > 1 OR sales_order_detail_id IS NULL

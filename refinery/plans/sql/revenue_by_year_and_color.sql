@@ -1,0 +1,2 @@
+-- with: typed_layers
+SELECT year, color, revenue FROM revenue_by_year_and_color

@@ -1,0 +1,6 @@
+-- with: typed_layers
+SELECT 1 AS stage, 'store_products' AS table_name, count(*) AS rows FROM store_products
+UNION ALL SELECT 2, 'store_sales_order_header', count(*) FROM store_headers
+UNION ALL SELECT 3, 'store_sales_order_detail', count(*) FROM store_lines
+UNION ALL SELECT 4, 'publish_product', count(*) FROM publish_product
+UNION ALL SELECT 5, 'publish_orders', count(*) FROM publish_orders

@@ -1,0 +1,5 @@
+-- with: typed_layers
+SELECT year, color, revenue FROM (
+    SELECT *, rank() OVER (PARTITION BY year ORDER BY revenue DESC) AS rk FROM revenue_by_year_and_color
+) WHERE rk = 1
+ORDER BY year

@@ -1,0 +1,5 @@
+SELECT 'negative_unit_price' AS rule, count(*) FILTER (WHERE CAST("UnitPrice" AS DECIMAL(38, 18)) < 0) AS violations FROM order_line_extract
+UNION ALL
+SELECT 'negative_discount', count(*) FILTER (WHERE CAST("UnitPriceDiscount" AS DECIMAL(38, 18)) < 0) FROM order_line_extract
+UNION ALL
+SELECT 'discount_above_price', count(*) FILTER (WHERE CAST("UnitPriceDiscount" AS DECIMAL(38, 18)) > CAST("UnitPrice" AS DECIMAL(38, 18))) FROM order_line_extract
