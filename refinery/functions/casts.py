@@ -5,9 +5,9 @@ of the type.  A NULL input stays NULL.  The loads treat "input not NULL but resu
 cast violation, so no bad value ever silently becomes NULL.  Surrounding whitespace is ignored
 by every cast.
 
-Spark's own casts accept more than a strict loader should (``'2021'`` and ``'2021-06'`` as
-dates, ``'on'`` is not a boolean but ``'1.0'``-style inputs vary), so each parser first checks the
-shape of the text with a regular expression and only then uses Spark's cast.
+Spark's integer cast is already strict (it rejects ``'1.5'``, ``'1e3'`` and out-of-range text).
+Its decimal cast also reads non-ASCII digits, so decimal text must be ASCII; and its date cast
+accepts ``'2021'`` and ``'2021-06'``, so date text must first match the full date shape.
 """
 
 from __future__ import annotations
@@ -21,8 +21,6 @@ from pyspark.sql import types as T
 
 _WHITESPACE = " \t\n\r\f\u000b"
 
-_INT_SHAPE = r"^[+-]?[0-9]+$"
-_DECIMAL_SHAPE = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 # Year-month-day, optionally followed by a time of day; the time is validated, then dropped.
 _DATE_SHAPE = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}([ T][0-9]{1,2}:[0-9]{2}(:[0-9]{2}(\.[0-9]+)?)?)?$"
 
@@ -38,14 +36,13 @@ def _strip(c: Column) -> Column:
 
 def parse_int(c: Column) -> Column:
     """32-bit integer; rejects fractions, exponents, empty text and out-of-range values."""
-    s = _strip(c)
-    return F.when(s.rlike(_INT_SHAPE), s.try_cast(T.IntegerType()))
+    return c.try_cast(T.IntegerType())
 
 
 def parse_decimal(c: Column, precision: int, scale: int) -> Column:
-    """DECIMAL(precision, scale), rounding half away from zero; NULL when it does not fit."""
-    s = _strip(c)
-    return F.when(s.rlike(_DECIMAL_SHAPE), s.try_cast(T.DecimalType(precision, scale)))
+    """DECIMAL(precision, scale), rounding half away from zero; NULL when it does not fit.
+    Text with any non-ASCII character (where byte and character counts differ) is rejected."""
+    return F.when(F.octet_length(c) == F.length(c), c.try_cast(T.DecimalType(precision, scale)))
 
 
 def parse_boolean(c: Column) -> Column:
@@ -81,6 +78,14 @@ class Conversion:
         src = self.source(raw)
         return self.parse(src) if self.parse is not None else src
 
+    def strict_value(self, raw: Column, message: Column) -> Column:
+        """The converted value; raises ``message`` when a present value does not convert.
+        Each value is parsed once."""
+        if self.parse is None:
+            return self.source(raw)
+        src = self.source(raw)
+        return F.coalesce(self.parse(src), F.when(src.isNotNull(), F.raise_error(message)))
+
     def failed(self, raw: Column) -> Column:
         """True when a present value does not convert (a cast violation)."""
         if self.parse is None:

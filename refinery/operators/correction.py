@@ -4,15 +4,19 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def corrected(key: Column, ids: Iterable, value: Column, old, new) -> Column:
+    """``value``, with ``old`` replaced by ``new`` only where ``key`` is one of ``ids``."""
+    return F.when(key.isin(list(ids)) & (value == F.lit(old)), F.lit(new)).otherwise(value)
+
+
 def keyed_correction(df: DataFrame, key: str, ids: Iterable, column: str, old, new) -> DataFrame:
     """Replace ``old`` by ``new`` in ``column`` only on rows whose ``key`` is listed and that
     still hold ``old``; every other row is unchanged."""
-    hit = F.col(key).isin(list(ids)) & (F.col(column) == F.lit(old))
-    return df.withColumn(column, F.when(hit, F.lit(new)).otherwise(F.col(column)))
+    return df.withColumn(column, corrected(F.col(key), ids, F.col(column), old, new))
 
 
 def correction_log(df: DataFrame, key: str, ids: Iterable, column: str, old, new) -> DataFrame:

@@ -28,7 +28,7 @@ from refinery.functions.dates import business_days, repair_partial_date
 from refinery.functions.pricing import line_extended_price
 from refinery.functions.rules import DEFAULT_COLOR, default_fill, fill_category
 from refinery.functions.text import fit_length, is_blank, over_length
-from refinery.operators.correction import correction_log, keyed_correction
+from refinery.operators.correction import corrected, correction_log
 from refinery.operators.dedup import keep_first, mark_first
 
 # Products listed as shirts that are really jerseys; only these IDs are corrected.
@@ -87,19 +87,23 @@ LINE_MAPPING = (
 )
 
 
-def _typed_columns(mapping: tuple[Mapping, ...], contract: TableContract, strict: bool, flags: bool) -> list[Column]:
+def _typed_columns(
+    mapping: tuple[Mapping, ...], contract: TableContract, strict: bool, flags: bool, adjust=None
+) -> list[Column]:
+    """The contract's typed columns from raw text; ``adjust`` maps a column name to a function
+    applied to its typed value (a correction) before it is named."""
     limits = contract.max_lengths
+    adjust = adjust or {}
     cols, extra = [], []
     for m in mapping:
         raw = F.col(m.raw)
-        value = m.conversion.value(raw)
-        if m.conversion.parse is not None:
-            failed = m.conversion.failed(raw)
-            if strict:
-                message = F.concat(F.lit(f"{contract.name}.{m.name}: cannot convert "), raw, F.lit(f" to {m.conversion.type_name}"))
-                value = F.when(failed, F.raise_error(message)).otherwise(value)
-            if flags:
-                extra.append(failed.alias(CAST_FLAG + m.name))
+        if strict:
+            message = F.concat(F.lit(f"{contract.name}.{m.name}: cannot convert '"), raw, F.lit(f"' to {m.conversion.type_name}"))
+            value = m.conversion.strict_value(raw, message)
+        else:
+            value = m.conversion.value(raw)
+        if flags and m.conversion.parse is not None:
+            extra.append(m.conversion.failed(raw).alias(CAST_FLAG + m.name))
         if m.name in limits:
             n = limits[m.name]
             if flags:
@@ -108,6 +112,8 @@ def _typed_columns(mapping: tuple[Mapping, ...], contract: TableContract, strict
                 message = F.concat(F.lit(f"{contract.name}.{m.name}: longer than {n} characters: "), value)
                 value = F.when(over_length(value, n), F.raise_error(message)).otherwise(value)
             value = fit_length(value, n)
+        if m.name in adjust:
+            value = adjust[m.name](value)
         cols.append(value.alias(m.name))
     return cols + extra
 
@@ -128,9 +134,12 @@ def mark_product_survivors(raw_products: DataFrame, flag: str = "kept") -> DataF
 
 
 def store_products(raw_products: DataFrame, strict: bool = True, flags: bool = False) -> DataFrame:
-    """Deduplicate, type and clean the product extract, then correct the jerseys' subcategory."""
-    typed = product_survivors(raw_products).select(*_typed_columns(PRODUCT_MAPPING, STORE_PRODUCTS, strict, flags))
-    return keyed_correction(typed, "product_id", JERSEY_IDS, *JERSEY_FIX)
+    """Deduplicate, type and clean the product extract, then correct the jerseys' subcategory
+    (in the same projection, so the table is built in one pass)."""
+    column, old, new = JERSEY_FIX
+    product_id = PRODUCT_MAPPING[0].conversion.value(F.col(PRODUCT_MAPPING[0].raw))
+    fix = {column: lambda value: corrected(product_id, JERSEY_IDS, value, old, new)}
+    return product_survivors(raw_products).select(*_typed_columns(PRODUCT_MAPPING, STORE_PRODUCTS, strict, flags, fix))
 
 
 def jersey_corrections(raw_products: DataFrame) -> DataFrame:

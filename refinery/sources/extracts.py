@@ -27,15 +27,19 @@ class RawTables:
     lines: DataFrame
 
 
-def read_extract(spark: SparkSession, path: str, contract: TableContract, load_order: bool = False) -> DataFrame:
+def read_extract(
+    spark: SparkSession, path: str, contract: TableContract, load_order: bool = False
+) -> DataFrame:
     """Read one extract with the raw contract's text columns, in contract order.
 
-    Columns are cast to text so a typed export still lands as raw text.  With ``load_order``
-    the 1-based position of each row in export order is added as ``src_order``."""
-    df = spark.read.parquet(path)
+    The contract's schema is given to the reader, so planning does not open the files to
+    infer one.  With ``load_order``
+    the 1-based position of each row in export order is added as ``src_order`` (taken at scan
+    time, before any shuffle)."""
+    df = spark.read.schema(contract.schema).parquet(path)
     if load_order:
         df = parquet_load_order(df, LOAD_ORDER)
-    cols = [F.col(c).cast("string").alias(c) for c in contract.columns]
+    cols = [F.col(c) for c in contract.columns]
     if load_order:
         cols.append(F.col(LOAD_ORDER))
     return df.select(*cols)
