@@ -50,6 +50,10 @@ def orders_with_product(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.orders_with_product(*_published(spark, source_dir))
 
 
+def order_freight_by_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.order_freight_by_year(stages.store_headers(_raw(spark, source_dir).headers))
+
+
 def order_lead_times(spark: SparkSession, source_dir: str) -> DataFrame:
     return exploration.order_lead_times(stages.store_headers(_raw(spark, source_dir).headers))
 

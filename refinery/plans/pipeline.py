@@ -25,6 +25,7 @@ from refinery.contracts import (
     STORE_HEADERS,
     STORE_LINES,
     STORE_PRODUCTS,
+    TYPED_TABLES,
     TableContract,
 )
 from refinery.operators.checks import foreign_key_orphans, primary_key_violations
@@ -181,10 +182,12 @@ def audit_frame(spark: SparkSession, results: list[StageResult]) -> DataFrame:
 
 
 def run_transform_load(spark: SparkSession, warehouse: Warehouse, raw: RawTables) -> DataFrame:
-    """Run the five loads as one all-or-nothing unit and publish them together.
+    """Run the five loads as one all-or-nothing unit and publish them together.  Tables that
+    do not exist yet are first declared empty with their contract's schema.
 
     A rerun, or a run after an interrupted one, starts in a fresh run folder and replaces all
     five tables in one commit, so it gives the same tables as a single clean run."""
+    warehouse.declare(TYPED_TABLES)
     run = warehouse.new_run()
     results = transform(spark, raw, run)
     warehouse.commit([TableEntry(r.contract.layer, r.contract.name, r.location, r.rows) for r in results])
@@ -201,13 +204,15 @@ def raw_from_warehouse(warehouse: Warehouse) -> RawTables:
 
 
 def run_extract(spark: SparkSession, warehouse: Warehouse, csv_paths: Mapping[str, str], multi_line: bool = False) -> DataFrame:
-    """Reset the three layers, then load each CSV export into its raw table.
+    """Reset the three layers, declare the three all-text raw tables (empty), then load each
+    CSV export into its raw table.
 
     ``csv_paths`` maps raw table names (raw_products, raw_sales_order_header,
     raw_sales_order_detail) to CSV files or folders.  Each table is published as soon as it has
     loaded, so a ragged line in a later file leaves the earlier tables loaded.  Returns
     (table_name, rows)."""
     warehouse.reset_layers()
+    warehouse.declare([RAW_PRODUCTS, RAW_HEADERS, RAW_LINES], only_absent=False)
     run = warehouse.new_run()
     loaded = []
     for contract in (RAW_PRODUCTS, RAW_HEADERS, RAW_LINES):

@@ -72,6 +72,16 @@ def orders_with_product(orders: DataFrame, product: DataFrame, product_rows: int
     )
 
 
+def order_freight_by_year(headers: DataFrame) -> DataFrame:
+    """Orders and total freight per order year, summed at order grain.
+
+    The fact repeats each order's freight on every one of its lines, so freight must be summed
+    over orders, never over fact lines."""
+    return headers.groupBy(year_of(F.col("order_date")).alias("year")).agg(
+        F.count(F.lit(1)).alias("orders"), F.sum("freight").alias("freight")
+    )
+
+
 def others_subcategories(store_products: DataFrame) -> DataFrame:
     """Subcategories whose products had no category and fell to the default 'Others', with
     product counts (exact subcategory text)."""

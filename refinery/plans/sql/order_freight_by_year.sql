@@ -1,0 +1,4 @@
+-- with: typed_layers
+SELECT CAST(year(order_date) AS INTEGER) AS year, count(*) AS orders, CAST(sum(freight) AS DECIMAL(20, 4)) AS freight
+FROM store_headers
+GROUP BY 1

@@ -114,6 +114,22 @@ class Warehouse:
         )
         return commit_id
 
+    def declare(self, contracts, only_absent: bool = True) -> list[TableEntry]:
+        """Publish an empty table with each contract's schema, unless one of that name is
+        already published (with ``only_absent``).  Returns the tables declared."""
+        current = self.catalog()
+        run = self.new_run()
+        declared = []
+        for c in contracts:
+            if only_absent and (c.layer, c.name) in current:
+                continue
+            location = run.location(c.layer, c.name)
+            self.spark.createDataFrame([], c.schema).write.mode("errorifexists").parquet(location)
+            declared.append(TableEntry(c.layer, c.name, location, 0))
+        if declared:
+            self.commit(declared)
+        return declared
+
     def reset_layers(self, layers: tuple[str, ...] = LAYERS) -> str:
         """Drop every table of the given layers from the catalog (files are kept)."""
         return self.commit([], drop_layers=layers)

@@ -83,7 +83,6 @@ def test_ragged_csv_line_fails_the_extract(spark, scratch, ragged):
     wh = Warehouse(spark, f"{scratch}/warehouse")
     with pytest.raises(Exception):
         pipeline.run_extract(spark, wh, paths)
-    catalog = wh.catalog()
-    # Files loaded before the ragged one stay loaded; the bad table is not published.
-    assert ("raw", "raw_products") in catalog and ("raw", "raw_sales_order_header") in catalog
-    assert ("raw", RAW_LINES.name) not in catalog
+    # Files loaded before the ragged one stay loaded; the bad table stays declared and empty.
+    assert wh.rows("raw", "raw_products") == 12 and wh.rows("raw", "raw_sales_order_header") == 8
+    assert wh.rows("raw", RAW_LINES.name) == 0 and wh.table("raw", RAW_LINES.name).count() == 0
