@@ -11,6 +11,7 @@ previous tables.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -89,8 +90,9 @@ def _check_key(spark: SparkSession, contract: TableContract, location: str) -> l
     return [f"repeated or NULL key: {x}" for x in found]
 
 
-class _Stages:
-    """The five loads of one transform run, writing into ``run``."""
+class LoadRun:
+    """The five loads of one transform run, each writing into ``run`` and checking what it
+    wrote; ``results`` collects the loads that passed."""
 
     def __init__(self, spark: SparkSession, raw: RawTables, run: Run):
         self.spark, self.raw, self.run = spark, raw, run
@@ -125,15 +127,20 @@ class _Stages:
         problems = problems or _check_key(self.spark, STORE_HEADERS, loc)
         return self._finish(2, STORE_HEADERS, loc, rows, problems)
 
-    def store_lines(self, products: DataFrame, product_rows: int) -> DataFrame:
+    def write_lines(self) -> tuple[str, int, list[str]]:
+        """Write the typed lines and check their own key; references are checked later."""
         from refinery.plans.checks import line_cast_violations
 
         df = stages.store_lines(self.raw.lines, strict=False, flags=True)
         loc, rows, problems = self._load(3, STORE_LINES, df, lambda: line_cast_violations(self.raw.lines))
-        problems = problems or _check_key(self.spark, STORE_LINES, loc)
+        return loc, rows, problems or _check_key(self.spark, STORE_LINES, loc)
+
+    def finish_lines(self, written: tuple[str, int, list[str]], products: DataFrame, product_rows: int) -> DataFrame:
+        """Check the written lines' product references and record the load."""
+        loc, rows, problems = written
         if not problems:
             # The catalog is small, so this anti join streams the lines past a broadcast of the
-            # product keys.  The header reference is verified by the fact join in stage 5.
+            # product keys.  The order reference is verified by the fact join in stage 5.
             lines = self.spark.read.parquet(loc)
             orphans = foreign_key_orphans(
                 lines, "sales_order_detail_id", "product_id", products, "product_id", "fk_detail_to_product", product_rows
@@ -141,6 +148,12 @@ class _Stages:
             problems = [f"unknown product: {x}" for x in _examples(orphans)]
         return self._finish(3, STORE_LINES, loc, rows, problems)
 
+    def store_lines(self, products: DataFrame, product_rows: int) -> DataFrame:
+        return self.finish_lines(self.write_lines(), products, product_rows)
+
+    def rows_of(self, stage: int) -> int:
+        return next(r.rows for r in self.results if r.stage == stage)
+
     def publish_product(self, products: DataFrame) -> DataFrame:
         loc, rows, problems = self._load(4, PUBLISH_PRODUCT, stages.publish_product(products))
         return self._finish(4, PUBLISH_PRODUCT, loc, rows, problems)
@@ -161,17 +174,39 @@ class _Stages:
         return self._finish(5, PUBLISH_ORDERS, loc, rows, problems)
 
 
+def _gather(futures) -> list:
+    """Wait for every future; raise the first failure in the order given."""
+    results, errors = [], []
+    for f in futures:
+        try:
+            results.append(f.result())
+        except BaseException as e:  # re-raised below, after all loads have stopped
+            errors.append(e)
+    if errors:
+        raise errors[0]
+    return results
+
+
 def transform(spark: SparkSession, raw: RawTables, run: Run) -> list[StageResult]:
-    """Write and check the five typed tables of one run, in order; publish nothing.
-
-    Raises ``ContractViolation`` at the first stage whose checks fail."""
-    s = _Stages(spark, raw, run)
-    products = s.store_products()
-    headers = s.store_headers()
-    lines = s.store_lines(products, s.results[0].rows)
-    s.publish_product(products)
-    s.publish_orders(lines, headers, s.results[2].rows)
-    return s.results
+    """Write and check the five typed tables of one run; publish nothing.
+
+    Loads that do not depend on each other run as concurrent Spark jobs: products, headers and
+    the lines (written and key-checked) first, then the product dimension and the fact.  Spark
+    schedules their tasks side by side, so one load's last tasks overlap the next load's work.
+    Raises ``ContractViolation`` naming the violations of the earliest failing stage."""
+    s = LoadRun(spark, raw, run)
+    with ThreadPoolExecutor(max_workers=3) as pool:
+        products, headers, written = _gather(
+            [pool.submit(s.store_products), pool.submit(s.store_headers), pool.submit(s.write_lines)]
+        )
+        lines = s.finish_lines(written, products, s.rows_of(1))
+        _gather(
+            [
+                pool.submit(s.publish_product, products),
+                pool.submit(s.publish_orders, lines, headers, s.rows_of(3)),
+            ]
+        )
+    return sorted(s.results, key=lambda r: r.stage)
 
 
 def audit_frame(spark: SparkSession, results: list[StageResult]) -> DataFrame:
