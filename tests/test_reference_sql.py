@@ -1,4 +1,5 @@
-"""Every query that has reference SQL returns exactly the rows the SQL states."""
+"""Every query that has reference SQL returns exactly the rows the SQL states, on the regular
+sample and on the sample with nulls, repeated rows and repeated keys."""
 
 import pytest
 
@@ -8,15 +9,8 @@ from tests.conftest import assert_same_rows, data_dir
 
 
 @pytest.mark.parametrize("name", reference_names())
-@pytest.mark.parametrize("scale", ["sf0.01"])
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_query_matches_reference(spark, name, scale):
     source = data_dir(scale)
     df = getattr(jobs, name)(spark, source)
     assert_same_rows(df, reference_sql(name), source)
-
-
-@pytest.mark.parametrize("name", ["top_color_by_year", "avg_lead_time_by_category", "load_publish_orders"])
-def test_reports_match_on_odd_rows(spark, name):
-    """The sample with nulls, repeated rows and repeated keys gives the same answers too."""
-    source = data_dir("odd")
-    assert_same_rows(getattr(jobs, name)(spark, source), reference_sql(name), source)
