@@ -119,8 +119,15 @@ def foreign_key_orphans(raw: RawTables) -> DataFrame:
     typed = Typed(raw)
     return _union(
         [
+            # Headers grow with the lines, so they are joined by shuffle without being counted.
             ops.foreign_key_orphans(
-                typed.lines, "sales_order_detail_id", "sales_order_id", typed.headers, "sales_order_id", "fk_detail_to_header"
+                typed.lines,
+                "sales_order_detail_id",
+                "sales_order_id",
+                typed.headers,
+                "sales_order_id",
+                "fk_detail_to_header",
+                broadcast_parent=False,
             ),
             ops.foreign_key_orphans(
                 typed.lines, "sales_order_detail_id", "product_id", typed.products, "product_id", "fk_detail_to_product"

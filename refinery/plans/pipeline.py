@@ -166,7 +166,8 @@ class LoadRun:
             # once unless its order is missing: a row count below the line count means
             # orphans.  This reuses the join instead of shuffling the lines a second time.
             orphans = foreign_key_orphans(
-                lines, "sales_order_detail_id", "sales_order_id", headers, "sales_order_id", "fk_detail_to_header"
+                lines, "sales_order_detail_id", "sales_order_id", headers, "sales_order_id", "fk_detail_to_header",
+                broadcast_parent=False,
             )
             problems = [f"unknown order: {x}" for x in _examples(orphans)] or [
                 f"fact has {rows} rows for {line_rows} lines"
