@@ -30,7 +30,8 @@ from refinery.contracts import (
     TableContract,
 )
 from refinery.operators.checks import foreign_key_orphans, primary_key_violations
-from refinery.plans import stages
+from refinery.plans import reports, stages
+from refinery.plans.checks import header_cast_violations, line_cast_violations, product_cast_violations
 from refinery.sources.csv import ingest_csv
 from refinery.sources.extracts import RawTables
 from refinery.sources.warehouse import Run, TableEntry, Warehouse
@@ -112,16 +113,12 @@ class LoadRun:
         return location, rows, problems
 
     def store_products(self) -> DataFrame:
-        from refinery.plans.checks import product_cast_violations
-
         df = stages.store_products(self.raw.products, strict=False, flags=True)
         loc, rows, problems = self._load(1, STORE_PRODUCTS, df, lambda: product_cast_violations(self.raw.products))
         problems = problems or _check_key(self.spark, STORE_PRODUCTS, loc)
         return self._finish(1, STORE_PRODUCTS, loc, rows, problems)
 
     def store_headers(self) -> DataFrame:
-        from refinery.plans.checks import header_cast_violations
-
         df = stages.store_headers(self.raw.headers, strict=False, flags=True)
         loc, rows, problems = self._load(2, STORE_HEADERS, df, lambda: header_cast_violations(self.raw.headers, repaired=True))
         problems = problems or _check_key(self.spark, STORE_HEADERS, loc)
@@ -129,8 +126,6 @@ class LoadRun:
 
     def write_lines(self) -> tuple[str, int, list[str]]:
         """Write the typed lines and check their own key; references are checked later."""
-        from refinery.plans.checks import line_cast_violations
-
         df = stages.store_lines(self.raw.lines, strict=False, flags=True)
         loc, rows, problems = self._load(3, STORE_LINES, df, lambda: line_cast_violations(self.raw.lines))
         return loc, rows, problems or _check_key(self.spark, STORE_LINES, loc)
@@ -271,8 +266,6 @@ class EndToEnd:
 def run_end_to_end(spark: SparkSession, warehouse: Warehouse, csv_paths: Mapping[str, str]) -> EndToEnd:
     """Extract the three CSV exports, run the transform load, and build both reports from the
     published tables.  ``tables`` lists every table written: (layer, table_name, rows)."""
-    from refinery.plans import reports
-
     extracted = run_extract(spark, warehouse, csv_paths)
     audit = run_transform_load(spark, warehouse, raw_from_warehouse(warehouse))
     tables = extracted.select(F.lit("raw").alias("layer"), "table_name", "rows").unionByName(
