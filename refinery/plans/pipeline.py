@@ -14,6 +14,7 @@ from collections.abc import Mapping
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -191,15 +192,22 @@ def transform(spark: SparkSession, raw: RawTables, run: Run) -> list[StageResult
     schedules their tasks side by side, so one load's last tasks overlap the next load's work.
     Raises ``ContractViolation`` naming the violations of the earliest failing stage."""
     s = LoadRun(spark, raw, run)
+    # Worker threads carry the caller's Spark properties (job group, scheduler pool), so the
+    # caller can still cancel or schedule the whole run.
+    inherit = inheritable_thread_target
     with ThreadPoolExecutor(max_workers=3) as pool:
         products, headers, written = _gather(
-            [pool.submit(s.store_products), pool.submit(s.store_headers), pool.submit(s.write_lines)]
+            [
+                pool.submit(inherit(s.store_products)),
+                pool.submit(inherit(s.store_headers)),
+                pool.submit(inherit(s.write_lines)),
+            ]
         )
         lines = s.finish_lines(written, products, s.rows_of(1))
         _gather(
             [
-                pool.submit(s.publish_product, products),
-                pool.submit(s.publish_orders, lines, headers, s.rows_of(3)),
+                pool.submit(inherit(s.publish_product), products),
+                pool.submit(inherit(s.publish_orders), lines, headers, s.rows_of(3)),
             ]
         )
     return sorted(s.results, key=lambda r: r.stage)
