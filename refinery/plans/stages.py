@@ -143,8 +143,9 @@ def store_products(raw_products: DataFrame, strict: bool = True, flags: bool = F
 
 
 def jersey_corrections(raw_products: DataFrame) -> DataFrame:
-    """Products the jersey correction changes: (product_id, old_value, new_value)."""
-    typed = product_survivors(raw_products).select(*_typed_columns(PRODUCT_MAPPING, STORE_PRODUCTS, True, False))
+    """Products the jersey correction changes: (product_id, old_value, new_value).  A listing,
+    so values that would fail the load elsewhere in a row do not stop it."""
+    typed = product_survivors(raw_products).select(*_typed_columns(PRODUCT_MAPPING, STORE_PRODUCTS, False, False))
     return correction_log(typed, "product_id", JERSEY_IDS, *JERSEY_FIX)
 
 
