@@ -42,6 +42,14 @@ def revenue_by_year_and_color(spark: SparkSession, source_dir: str) -> DataFrame
     return reports.revenue_by_year_and_color(*_published(spark, source_dir))
 
 
+def revenue_by_year_and_category(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.revenue_by_year_and_category(*_published(spark, source_dir))
+
+
+def order_date_quality_by_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    return exploration.order_date_quality_by_year(_raw(spark, source_dir).headers)
+
+
 def color_revenue_rank_by_year(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.color_revenue_rank_by_year(*_published(spark, source_dir))
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from refinery.contracts import LOAD_ORDER, RAW_HEADERS, RAW_LINES, RAW_PRODUCTS
-from refinery.functions.casts import parse_int
+from refinery.functions.casts import parse_date, parse_int
 from refinery.functions.dates import business_days, repair_partial_date
 from refinery.functions.pricing import line_extended_price
 from refinery.operators import profiling
@@ -102,6 +102,24 @@ def partial_order_dates(raw_headers: DataFrame) -> DataFrame:
     )
 
 
+def order_date_quality_by_year(raw_headers: DataFrame) -> DataFrame:
+    """Per order year: orders, order dates that were month-only and repaired to the first of the
+    month, and orders shipped before they were ordered (lead time 0).  Both distort lead times,
+    so this sizes their effect on the lead-time report."""
+    t = F.trim(F.col("OrderDate"))
+    order_date = repair_partial_date(F.col("OrderDate"))
+    ship_date = parse_date(F.col("ShipDate"))
+    return (
+        raw_headers.select(order_date.alias("order_date"), ship_date.alias("ship_date"), (F.length(t) == 7).alias("month_only"))
+        .groupBy(F.year("order_date").alias("year"))
+        .agg(
+            F.count(F.lit(1)).alias("orders"),
+            F.count_if(F.col("month_only")).alias("month_only_dates"),
+            F.count_if(F.col("ship_date") < F.col("order_date")).alias("shipped_before_order"),
+        )
+    )
+
+
 def order_lead_times(headers: DataFrame) -> DataFrame:
     """Lead time in business days of every order."""
     return headers.select(

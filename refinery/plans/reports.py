@@ -31,6 +31,16 @@ def revenue_by_year_and_color(orders: DataFrame, product: DataFrame, product_row
     )
 
 
+def revenue_by_year_and_category(orders: DataFrame, product: DataFrame, product_rows: int | None = None) -> DataFrame:
+    """Exact revenue per order year and published product category."""
+    lines = orders.select("product_id", "order_date", "total_line_extended_price")
+    return (
+        _with_product(lines, product, ["product_category_name"], product_rows)
+        .groupBy(year_of(F.col("order_date")).alias("year"), F.col("product_category_name"))
+        .agg(F.sum("total_line_extended_price").alias("revenue"))
+    )
+
+
 def color_revenue_rank_by_year(orders: DataFrame, product: DataFrame, product_rows: int | None = None) -> DataFrame:
     """Every color ranked within its year by revenue, highest first; ties share a rank."""
     return rank_within(revenue_by_year_and_color(orders, product, product_rows), ["year"], "revenue", "rk")

@@ -1,0 +1,8 @@
+-- with: typed_layers
+SELECT CAST(year(h.order_date) AS INTEGER) AS year, count(*) AS orders,
+       count(*) FILTER (WHERE length(trim(x."OrderDate")) = 7) AS month_only_dates,
+       count(*) FILTER (WHERE h.ship_date < h.order_date) AS shipped_before_order
+FROM store_headers AS h
+JOIN order_header_extract AS x
+  ON CASE WHEN regexp_full_match(trim(x."SalesOrderID"), '[+-]?[0-9]+') THEN TRY_CAST(trim(x."SalesOrderID") AS INTEGER) END = h.sales_order_id
+GROUP BY 1

@@ -1,0 +1,5 @@
+-- with: typed_layers
+SELECT CAST(year(o.order_date) AS INTEGER) AS year, p.product_category_name,
+       CAST(sum(o.total_line_extended_price) AS DECIMAL(22, 4)) AS revenue
+FROM publish_orders AS o JOIN publish_product AS p ON o.product_id = p.product_id
+GROUP BY 1, 2
