@@ -104,3 +104,36 @@ def test_approx_profile_is_close_on_a_large_column(spark):
 def test_duplicate_keys_ignore_null_and_empty_but_keep_spaces(spark):
     df = spark.createDataFrame([(v,) for v in ["a", "a", "b", None, None, "", "", "  ", "  ", "  "]], "k string")
     assert [(r.k, r.qt) for r in duplicate_keys(df, "k").collect()] == [("  ", 3), ("a", 2)]
+
+
+def test_load_order_is_exact_when_one_file_is_read_in_many_splits(spark, scratch):
+    # Made-up rows: the value of ProductDesc records the line's position, so order is checkable.
+    rows = [
+        (str(i % 97), f"line {i}", "P", "1", None, "1", "1", "1.0", "2.0", None, None, None, None, None, "Sub")
+        for i in range(1, 5001)
+    ]
+    fixtures.write_csv(f"{scratch}/one/products.csv", RAW_PRODUCTS.columns, rows)
+    key = "spark.sql.files.maxPartitionBytes"
+    old = spark.conf.get(key)
+    spark.conf.set(key, "16k")
+    try:
+        from refinery.sources.csv import read_csv_text
+        from refinery.sources.loadorder import split_load_order
+
+        df = split_load_order(read_csv_text(spark, f"{scratch}/one", RAW_PRODUCTS), "src_order")
+        assert read_csv_text(spark, f"{scratch}/one", RAW_PRODUCTS).rdd.getNumPartitions() > 4
+        got = df.select("src_order", "ProductDesc").collect()
+    finally:
+        spark.conf.set(key, old)
+    assert sorted((r.src_order, r.ProductDesc) for r in got) == [(i, f"line {i}") for i in range(1, 5001)]
+
+
+def test_load_order_is_exact_across_parquet_files(spark, scratch):
+    from refinery.sources.extracts import read_extract
+
+    rows = [(str(i), f"line {i}") + ("x",) * 13 for i in range(1, 3001)]
+    df = spark.createDataFrame(rows, ", ".join(f"{c} string" for c in RAW_PRODUCTS.columns))
+    ordered = df.withColumn("n", F.col("ProductID").cast("int")).repartitionByRange(5, "n").sortWithinPartitions("n").drop("n")
+    ordered.write.parquet(f"{scratch}/pq")
+    back = read_extract(spark, f"{scratch}/pq", RAW_PRODUCTS, load_order=True).select("src_order", "ProductDesc").collect()
+    assert sorted((r.src_order, r.ProductDesc) for r in back) == [(i, f"line {i}") for i in range(1, 3001)]
