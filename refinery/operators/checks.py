@@ -8,6 +8,7 @@ most a handful of rows; key checks shuffle only the key column.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -67,22 +68,23 @@ def foreign_key_orphans(
     )
 
 
-def _explode_flagged(df: DataFrame, row_key: Column, items: list[Column]) -> DataFrame:
+def _explode_flagged(df: DataFrame, row_key: Column, items: list[Column], flags: list[Column]) -> DataFrame:
+    """One row per flagged item.  Rows are first filtered on any flag, so the common clean row
+    is checked once and never builds the item array."""
     flagged = F.filter(F.array(*items), lambda x: x.isNotNull())
-    return df.select(row_key.alias("row_key"), F.explode(flagged).alias("__v"))
+    any_flag = reduce(lambda a, b: a | b, flags)
+    return df.where(any_flag).select(row_key.alias("row_key"), F.explode(flagged).alias("__v"))
 
 
 def length_violations(df: DataFrame, table_name: str, limits: Mapping[str, int], row_key: Column) -> DataFrame:
     """Text values that do not fit their declared length (trailing spaces beyond the limit are
     allowed): (table_name, column_name, row_key, value, length), length in characters."""
+    flags = [over_length(F.col(c), n) for c, n in limits.items()]
     items = [
-        F.when(
-            over_length(F.col(c), n),
-            F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value"), F.length(F.col(c)).alias("length")),
-        )
-        for c, n in limits.items()
+        F.when(flag, F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value"), F.length(F.col(c)).alias("length")))
+        for flag, c in zip(flags, limits)
     ]
-    return _explode_flagged(df, row_key, items).select(
+    return _explode_flagged(df, row_key, items, flags).select(
         F.lit(table_name).alias("table_name"), "__v.column_name", "row_key", "__v.value", "__v.length"
     )
 
@@ -92,12 +94,9 @@ def castability_violations(
 ) -> DataFrame:
     """Raw values a strict cast would reject: (table_name, column_name, row_key, value).
     NULL is never a violation here; NOT NULL is checked separately."""
-    items = [
-        F.when(conv.failed(F.col(c)), F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value")))
-        for c, conv in conversions.items()
-        if conv.parse is not None
-    ]
-    return _explode_flagged(df, row_key, items).select(
+    checked = [(c, conv.failed(F.col(c))) for c, conv in conversions.items() if conv.parse is not None]
+    items = [F.when(flag, F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value"))) for c, flag in checked]
+    return _explode_flagged(df, row_key, items, [flag for _, flag in checked]).select(
         F.lit(table_name).alias("table_name"), "__v.column_name", "row_key", "__v.value"
     )
 
