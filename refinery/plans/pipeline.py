@@ -192,9 +192,9 @@ def transform(spark: SparkSession, raw: RawTables, run: Run) -> list[StageResult
     schedules their tasks side by side, so one load's last tasks overlap the next load's work.
     Raises ``ContractViolation`` naming the violations of the earliest failing stage."""
     s = LoadRun(spark, raw, run)
-    # Worker threads carry the caller's Spark properties (job group, scheduler pool), so the
+    # Worker threads carry the caller's Spark properties and tags (job group, scheduler pool), so the
     # caller can still cancel or schedule the whole run.
-    inherit = inheritable_thread_target
+    inherit = inheritable_thread_target(spark)
     with ThreadPoolExecutor(max_workers=3) as pool:
         products, headers, written = _gather(
             [
