@@ -16,4 +16,9 @@ def line_extended_price(qty: Column, unit_price: Column, discount: Column, stric
     otherwise (the loads then report it as a NOT NULL violation).
     """
     exact = qty * (unit_price - discount)
-    return exact.cast(LINE_PRICE) if strict else exact.try_cast(LINE_PRICE)
+    fitted = exact.try_cast(LINE_PRICE)
+    if not strict:
+        return fitted
+    # Raise explicitly, so an overflow fails whatever the session's ANSI setting is.
+    message = F.concat(F.lit("line price out of DECIMAL(12,4) range: "), exact.cast("string"))
+    return F.coalesce(fitted, F.when(exact.isNotNull(), F.raise_error(message)))
