@@ -58,6 +58,7 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._known: dict[tuple[str, str], TableEntry] | None = None
 
     @classmethod
     def in_work_root(cls, spark: SparkSession, name: str | None = None) -> "Warehouse":
@@ -65,8 +66,16 @@ class Warehouse:
         return cls(spark, f"{work_root(spark)}/refinery/{name or _new_id()}")
 
     # -- catalog -----------------------------------------------------------------------------
-    def catalog(self) -> dict[tuple[str, str], TableEntry]:
-        """Current tables by (layer, table_name), from the newest commit record."""
+    def catalog(self, refresh: bool = False) -> dict[tuple[str, str], TableEntry]:
+        """Current tables by (layer, table_name), from the newest commit record.
+
+        The catalog this object last read or committed is kept, since it is the only writer;
+        ``refresh`` reads the records again (to see another process's commits)."""
+        if self._known is None or refresh:
+            self._known = self._read_catalog()
+        return dict(self._known)
+
+    def _read_catalog(self) -> dict[tuple[str, str], TableEntry]:
         try:
             records = self.spark.read.schema(_CATALOG_SCHEMA).option("recursiveFileLookup", True).json(
                 f"{self.root}/_commits"
@@ -112,6 +121,7 @@ class Warehouse:
             .write.mode("errorifexists")
             .json(f"{self.root}/_commits/{commit_id}")
         )
+        self._known = current
         return commit_id
 
     def declare(self, contracts, only_absent: bool = True) -> list[TableEntry]:

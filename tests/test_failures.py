@@ -64,7 +64,7 @@ def test_bad_input_fails_and_publishes_nothing(spark, published, case):
     with pytest.raises(pipeline.ContractViolation) as err:
         pipeline.run_transform_load(spark, published, fixtures.raw_frames(spark, **CASES[case]))
     assert err.value.problems
-    assert published.catalog() == before
+    assert published.catalog(refresh=True) == before
 
 
 def test_a_dropped_duplicate_is_never_cast(spark, scratch):

@@ -21,9 +21,10 @@ def test_commit_replaces_tables_together_and_reset_drops_them(spark, scratch):
     a.write.parquet(run.location("store", "t1"))
     a.write.parquet(run.location("store", "t2"))
     wh.commit([TableEntry("store", "t1", run.location("store", "t1"), 1), TableEntry("store", "t2", run.location("store", "t2"), 1)])
-    assert set(wh.catalog()) == {("store", "t1"), ("store", "t2")}
+    assert set(wh.catalog(refresh=True)) == {("store", "t1"), ("store", "t2")}
     wh.reset_layers(("store",))
-    assert wh.catalog() == {}
+    assert wh.catalog(refresh=True) == {}
+    assert Warehouse(spark, scratch).catalog() == {}
 
 
 def test_rerun_gives_the_same_tables(spark, scratch):
