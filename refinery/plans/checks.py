@@ -23,7 +23,12 @@ from refinery.contracts import (
     STORE_PRODUCTS,
     TYPED_TABLES,
 )
-from refinery.functions.casts import as_date
+from refinery.functions.casts import as_date, parse_int
+from refinery.functions.dates import business_days
+from refinery.functions.pricing import line_extended_price
+from refinery.functions.rules import DEFAULT_COLOR, default_fill
+from refinery.functions.text import over_length
+from refinery.operators.joins import broadcast_if_small
 from refinery.operators import checks as ops
 from refinery.plans import stages
 from refinery.sources.extracts import EXTRACT_NAMES, RawTables
@@ -169,49 +174,119 @@ def value_rule_violations(raw_lines: DataFrame) -> DataFrame:
     )
 
 
+CHECKS = (
+    "not_null_violations",
+    "primary_key_violations",
+    "foreign_key_orphans",
+    "max_length_violations",
+    "castability_violations",
+)
+
+
+def _count(flags: list[Column]) -> Column:
+    """Number of true flags over all rows (0 for an empty list or table)."""
+    if not flags:
+        return F.lit(0).cast("bigint")
+    per_row = reduce(lambda a, b: a + b, [F.when(f, 1).otherwise(0) for f in flags])
+    return F.coalesce(F.sum(per_row), F.lit(0)).cast("bigint")
+
+
+def _typed_values(mapping) -> dict[str, Column]:
+    return {m.name: m.conversion.value(F.col(m.raw)) for m in mapping}
+
+
+def _cast_flags(mapping, overrides=None) -> list[Column]:
+    return [conv.failed(F.col(c)) for c, conv in _conversions(mapping, overrides).items() if conv.parse is not None]
+
+
+def _length_flags(typed: dict[str, Column], contract) -> list[Column]:
+    return [over_length(typed[c], n) for c, n in contract.max_lengths.items()]
+
+
+def _as_rows(one_row: DataFrame, cells: list[tuple[str, str, str]]) -> DataFrame:
+    """(check_name, table_name, violations) rows from named columns of a one-row DataFrame."""
+    items = [
+        F.struct(F.lit(check).alias("check_name"), F.lit(table).alias("table_name"), F.col(col).alias("violations"))
+        for check, table, col in cells
+    ]
+    return one_row.select(F.inline(F.array(*items)))
+
+
 def store_constraint_report(raw: RawTables) -> DataFrame:
     """Every constraint check summarised per (check_name, table_name) over the five typed
-    tables: violations (rows the check lists; for NOT NULL the NULL cells) and passed."""
-    nn = not_null_violations(raw).groupBy("table_name").agg(F.sum("null_rows").alias("violations"))
-    pk = primary_key_violations(raw).groupBy("table_name").agg(F.count(F.lit(1)).alias("violations"))
-    fk = foreign_key_orphans(raw).groupBy(F.lit(STORE_LINES.name).alias("table_name")).agg(F.count(F.lit(1)).alias("violations"))
-    ml = max_length_violations(raw).groupBy("table_name").agg(F.count(F.lit(1)).alias("violations"))
-    source_map = F.create_map(*[x for kv in SOURCE_TO_STORE.items() for x in map(F.lit, kv)])
-    cv = (
-        castability_violations(raw)
-        .groupBy(source_map[F.col("table_name")].alias("table_name"))
-        .agg(F.count(F.lit(1)).alias("violations"))
+    tables: violations (rows the check lists; for NOT NULL the NULL cells) and passed.
+
+    Built to read each extract as few times as possible: the NULL, cast and length checks of a
+    table are one aggregate over its rows; the lines' product references are counted in the
+    same pass against a broadcast of the catalog keys; the order references and the fact's NULL
+    checks share one pass of the lines left-joined to the headers; each key check aggregates
+    only its key column."""
+    survivors = stages.product_survivors(raw.products)
+    p_typed = _typed_values(stages.PRODUCT_MAPPING)
+    p_filled = dict(p_typed)
+    p_filled["color"] = default_fill(p_typed["color"], DEFAULT_COLOR)
+    products = survivors.agg(
+        _count([p_typed[c].isNull() for c in STORE_PRODUCTS.required]).alias("store_nulls"),
+        _count([p_filled[c].isNull() for c in PUBLISH_PRODUCT.required]).alias("publish_nulls"),
+        _count(_cast_flags(stages.PRODUCT_MAPPING)).alias("casts"),
+        _count(_length_flags(p_typed, STORE_PRODUCTS)).alias("lengths"),
     )
+
+    h_typed = _typed_values(stages.HEADER_MAPPING)
+    headers = raw.headers.agg(
+        _count([h_typed[c].isNull() for c in STORE_HEADERS.required]).alias("nulls"),
+        _count(_cast_flags(stages.HEADER_MAPPING, {"OrderDate": as_date()})).alias("casts"),
+        _count(_length_flags(h_typed, STORE_HEADERS)).alias("lengths"),
+    )
+
+    typed = Typed(raw)
+    product_keys = broadcast_if_small(typed.products.select(F.col("product_id").alias("__p")).distinct())
+    l_typed = _typed_values(stages.LINE_MAPPING)
+    lines_checked = raw.lines.join(product_keys, parse_int(F.col("ProductID")) == product_keys["__p"], "left")
+    lines = lines_checked.agg(
+        _count([l_typed[c].isNull() for c in STORE_LINES.required]).alias("nulls"),
+        _count(_cast_flags(stages.LINE_MAPPING)).alias("casts"),
+        _count([l_typed["product_id"].isNotNull() & F.col("__p").isNull()]).alias("product_orphans"),
+    )
+
+    # Lines left-joined to headers: unmatched lines are order orphans; matched rows are the fact.
+    matched_headers = typed.headers.withColumn("__matched", F.lit(True))
+    joined = typed.lines.join(matched_headers, "sales_order_id", "left")
+    matched = F.col("__matched").isNotNull()
+    fact_values = {c: F.col(c) for c in PUBLISH_ORDERS.columns[:-3]}
+    fact_values["total_order_freight"] = F.col("freight")
+    fact_values["lead_time_in_business_days"] = business_days(F.col("order_date"), F.col("ship_date"))
+    fact_values["total_line_extended_price"] = line_extended_price(
+        F.col("order_qty"), F.col("unit_price"), F.col("unit_price_discount"), strict=False
+    )
+    fact = joined.agg(
+        _count([F.col("sales_order_id").isNotNull() & ~matched]).alias("order_orphans"),
+        _count([matched & fact_values[c].isNull() for c in PUBLISH_ORDERS.required]).alias("nulls"),
+    )
+
+    def key_groups(df: DataFrame, key: str) -> DataFrame:
+        return ops.primary_key_violations(df, "", key).agg(F.count(F.lit(1)).alias("groups"))
+
+    P, H, L, PP, PO = STORE_PRODUCTS.name, STORE_HEADERS.name, STORE_LINES.name, PUBLISH_PRODUCT.name, PUBLISH_ORDERS.name
     found = _union(
         [
-            df.select(F.lit(name).alias("check_name"), "table_name", F.col("violations").cast("bigint").alias("violations"))
-            for name, df in [
-                ("not_null_violations", nn),
-                ("primary_key_violations", pk),
-                ("foreign_key_orphans", fk),
-                ("max_length_violations", ml),
-                ("castability_violations", cv),
-            ]
+            _as_rows(products, [("not_null_violations", P, "store_nulls"), ("not_null_violations", PP, "publish_nulls"),
+                                ("castability_violations", P, "casts"), ("max_length_violations", P, "lengths")]),
+            _as_rows(headers, [("not_null_violations", H, "nulls"), ("castability_violations", H, "casts"),
+                               ("max_length_violations", H, "lengths")]),
+            _as_rows(lines, [("not_null_violations", L, "nulls"), ("castability_violations", L, "casts"),
+                             ("foreign_key_orphans", L, "product_orphans")]),
+            _as_rows(fact, [("foreign_key_orphans", L, "order_orphans"), ("not_null_violations", PO, "nulls")]),
+            _as_rows(key_groups(typed.products, "product_id"), [("primary_key_violations", P, "groups")]),
+            _as_rows(key_groups(typed.headers, "sales_order_id"), [("primary_key_violations", H, "groups")]),
+            _as_rows(key_groups(typed.lines, "sales_order_detail_id"), [("primary_key_violations", L, "groups")]),
         ]
-    )
+    ).groupBy("check_name", "table_name").agg(F.sum("violations").alias("violations"))
     spark = raw.lines.sparkSession
     grid = spark.createDataFrame(
-        [
-            (check, table.name)
-            for check in (
-                "not_null_violations",
-                "primary_key_violations",
-                "foreign_key_orphans",
-                "max_length_violations",
-                "castability_violations",
-            )
-            for table in TYPED_TABLES
-        ],
-        "check_name string, table_name string",
+        [(check, table.name) for check in CHECKS for table in TYPED_TABLES], "check_name string, table_name string"
     )
+    violations = F.coalesce(F.col("violations"), F.lit(0)).cast("bigint")
     return grid.join(found, ["check_name", "table_name"], "left").select(
-        "check_name",
-        "table_name",
-        F.coalesce(F.col("violations"), F.lit(0)).cast("bigint").alias("violations"),
-        (F.coalesce(F.col("violations"), F.lit(0)) == 0).alias("passed"),
+        "check_name", "table_name", violations.alias("violations"), (violations == 0).alias("passed")
     )
