@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -118,9 +118,9 @@ def publish_report_snapshots(
         entries = []
         for name, build in reports.items():
             location = run.location("publish", name)
-            out = build(batch)
-            out.write.mode("errorifexists").parquet(location)
-            entries.append(TableEntry("publish", name, location, warehouse.spark.read.parquet(location).count()))
+            obs = Observation(f"{name}-{batch_id}")
+            build(batch).observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(location)
+            entries.append(TableEntry("publish", name, location, int(obs.get["rows"])))
         warehouse.commit(entries)
 
     writer = aggregate.writeStream.outputMode("complete").option("checkpointLocation", checkpoint).foreachBatch(publish)

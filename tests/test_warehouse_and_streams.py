@@ -85,3 +85,15 @@ def test_streamed_fact_and_reports_equal_the_batch_results(spark, scratch):
     ).awaitTermination()
     lead = {r[0]: r[1] for r in lead_wh.table("publish", "lead").collect()}
     assert lead["Components"] == 1.5 and lead["Others"] == 1.0
+
+
+def test_a_ragged_line_stops_the_stream(spark, scratch):
+    import pytest
+
+    watched = f"{scratch}/in"
+    _line_files(watched, [fixtures.LINES[:3]])
+    with open(os.path.join(watched, "lines-0.csv"), "a", encoding="utf-8") as f:
+        f.write("1,77,1,1\n")  # made up: a line with two fields missing
+    query = streaming.ingest_line_files(spark, watched, f"{scratch}/raw", f"{scratch}/ckpt")
+    with pytest.raises(Exception):
+        query.awaitTermination()
