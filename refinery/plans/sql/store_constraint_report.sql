@@ -1,0 +1,243 @@
+-- with: typed_layers
+, product_text AS (
+    SELECT "ProductID", "ProductDesc" AS product_desc, "ProductNumber" AS product_number, nullif(trim("Color"), '') AS color,
+           nullif(trim("Size"), '') AS size, nullif(trim("SizeUnitMeasureCode"), '') AS size_unit_measure_code,
+           nullif(trim("WeightUnitMeasureCode"), '') AS weight_unit_measure_code,
+           nullif(trim("ProductCategoryName"), '') AS product_category_name, "ProductSubCategoryName" AS product_sub_category_name
+    FROM product_survivors
+)
+, found AS (
+    SELECT 'not_null_violations' AS check_name, table_name, sum(null_rows) AS violations
+    FROM (SELECT 'store_products' AS table_name, 'product_id' AS column_name, count(*) FILTER (WHERE product_id IS NULL) AS null_rows FROM store_products
+UNION ALL
+SELECT 'store_products' AS table_name, 'product_desc' AS column_name, count(*) FILTER (WHERE product_desc IS NULL) AS null_rows FROM store_products
+UNION ALL
+SELECT 'store_products' AS table_name, 'product_number' AS column_name, count(*) FILTER (WHERE product_number IS NULL) AS null_rows FROM store_products
+UNION ALL
+SELECT 'store_products' AS table_name, 'make_flag' AS column_name, count(*) FILTER (WHERE make_flag IS NULL) AS null_rows FROM store_products
+UNION ALL
+SELECT 'store_products' AS table_name, 'safety_stock_level' AS column_name, count(*) FILTER (WHERE safety_stock_level IS NULL) AS null_rows FROM store_products
+UNION ALL
+SELECT 'store_products' AS table_name, 'reorder_point' AS column_name, count(*) FILTER (WHERE reorder_point IS NULL) AS null_rows FROM store_products
+UNION ALL
+SELECT 'store_products' AS table_name, 'standard_cost' AS column_name, count(*) FILTER (WHERE standard_cost IS NULL) AS null_rows FROM store_products
+UNION ALL
+SELECT 'store_products' AS table_name, 'list_price' AS column_name, count(*) FILTER (WHERE list_price IS NULL) AS null_rows FROM store_products
+UNION ALL
+SELECT 'store_products' AS table_name, 'product_sub_category_name' AS column_name, count(*) FILTER (WHERE product_sub_category_name IS NULL) AS null_rows FROM store_products
+UNION ALL
+SELECT 'store_sales_order_header' AS table_name, 'sales_order_id' AS column_name, count(*) FILTER (WHERE sales_order_id IS NULL) AS null_rows FROM store_headers
+UNION ALL
+SELECT 'store_sales_order_header' AS table_name, 'order_date' AS column_name, count(*) FILTER (WHERE order_date IS NULL) AS null_rows FROM store_headers
+UNION ALL
+SELECT 'store_sales_order_header' AS table_name, 'ship_date' AS column_name, count(*) FILTER (WHERE ship_date IS NULL) AS null_rows FROM store_headers
+UNION ALL
+SELECT 'store_sales_order_header' AS table_name, 'online_order_flag' AS column_name, count(*) FILTER (WHERE online_order_flag IS NULL) AS null_rows FROM store_headers
+UNION ALL
+SELECT 'store_sales_order_header' AS table_name, 'account_number' AS column_name, count(*) FILTER (WHERE account_number IS NULL) AS null_rows FROM store_headers
+UNION ALL
+SELECT 'store_sales_order_header' AS table_name, 'customer_id' AS column_name, count(*) FILTER (WHERE customer_id IS NULL) AS null_rows FROM store_headers
+UNION ALL
+SELECT 'store_sales_order_header' AS table_name, 'freight' AS column_name, count(*) FILTER (WHERE freight IS NULL) AS null_rows FROM store_headers
+UNION ALL
+SELECT 'store_sales_order_detail' AS table_name, 'sales_order_id' AS column_name, count(*) FILTER (WHERE sales_order_id IS NULL) AS null_rows FROM store_lines
+UNION ALL
+SELECT 'store_sales_order_detail' AS table_name, 'sales_order_detail_id' AS column_name, count(*) FILTER (WHERE sales_order_detail_id IS NULL) AS null_rows FROM store_lines
+UNION ALL
+SELECT 'store_sales_order_detail' AS table_name, 'order_qty' AS column_name, count(*) FILTER (WHERE order_qty IS NULL) AS null_rows FROM store_lines
+UNION ALL
+SELECT 'store_sales_order_detail' AS table_name, 'product_id' AS column_name, count(*) FILTER (WHERE product_id IS NULL) AS null_rows FROM store_lines
+UNION ALL
+SELECT 'store_sales_order_detail' AS table_name, 'unit_price' AS column_name, count(*) FILTER (WHERE unit_price IS NULL) AS null_rows FROM store_lines
+UNION ALL
+SELECT 'store_sales_order_detail' AS table_name, 'unit_price_discount' AS column_name, count(*) FILTER (WHERE unit_price_discount IS NULL) AS null_rows FROM store_lines
+UNION ALL
+SELECT 'publish_product' AS table_name, 'product_id' AS column_name, count(*) FILTER (WHERE product_id IS NULL) AS null_rows FROM publish_product
+UNION ALL
+SELECT 'publish_product' AS table_name, 'product_desc' AS column_name, count(*) FILTER (WHERE product_desc IS NULL) AS null_rows FROM publish_product
+UNION ALL
+SELECT 'publish_product' AS table_name, 'product_number' AS column_name, count(*) FILTER (WHERE product_number IS NULL) AS null_rows FROM publish_product
+UNION ALL
+SELECT 'publish_product' AS table_name, 'make_flag' AS column_name, count(*) FILTER (WHERE make_flag IS NULL) AS null_rows FROM publish_product
+UNION ALL
+SELECT 'publish_product' AS table_name, 'color' AS column_name, count(*) FILTER (WHERE color IS NULL) AS null_rows FROM publish_product
+UNION ALL
+SELECT 'publish_product' AS table_name, 'safety_stock_level' AS column_name, count(*) FILTER (WHERE safety_stock_level IS NULL) AS null_rows FROM publish_product
+UNION ALL
+SELECT 'publish_product' AS table_name, 'reorder_point' AS column_name, count(*) FILTER (WHERE reorder_point IS NULL) AS null_rows FROM publish_product
+UNION ALL
+SELECT 'publish_product' AS table_name, 'standard_cost' AS column_name, count(*) FILTER (WHERE standard_cost IS NULL) AS null_rows FROM publish_product
+UNION ALL
+SELECT 'publish_product' AS table_name, 'list_price' AS column_name, count(*) FILTER (WHERE list_price IS NULL) AS null_rows FROM publish_product
+UNION ALL
+SELECT 'publish_product' AS table_name, 'product_sub_category_name' AS column_name, count(*) FILTER (WHERE product_sub_category_name IS NULL) AS null_rows FROM publish_product
+UNION ALL
+SELECT 'publish_orders' AS table_name, 'sales_order_detail_id' AS column_name, count(*) FILTER (WHERE sales_order_detail_id IS NULL) AS null_rows FROM publish_orders
+UNION ALL
+SELECT 'publish_orders' AS table_name, 'sales_order_id' AS column_name, count(*) FILTER (WHERE sales_order_id IS NULL) AS null_rows FROM publish_orders
+UNION ALL
+SELECT 'publish_orders' AS table_name, 'order_qty' AS column_name, count(*) FILTER (WHERE order_qty IS NULL) AS null_rows FROM publish_orders
+UNION ALL
+SELECT 'publish_orders' AS table_name, 'product_id' AS column_name, count(*) FILTER (WHERE product_id IS NULL) AS null_rows FROM publish_orders
+UNION ALL
+SELECT 'publish_orders' AS table_name, 'unit_price' AS column_name, count(*) FILTER (WHERE unit_price IS NULL) AS null_rows FROM publish_orders
+UNION ALL
+SELECT 'publish_orders' AS table_name, 'unit_price_discount' AS column_name, count(*) FILTER (WHERE unit_price_discount IS NULL) AS null_rows FROM publish_orders
+UNION ALL
+SELECT 'publish_orders' AS table_name, 'order_date' AS column_name, count(*) FILTER (WHERE order_date IS NULL) AS null_rows FROM publish_orders
+UNION ALL
+SELECT 'publish_orders' AS table_name, 'ship_date' AS column_name, count(*) FILTER (WHERE ship_date IS NULL) AS null_rows FROM publish_orders
+UNION ALL
+SELECT 'publish_orders' AS table_name, 'online_order_flag' AS column_name, count(*) FILTER (WHERE online_order_flag IS NULL) AS null_rows FROM publish_orders
+UNION ALL
+SELECT 'publish_orders' AS table_name, 'account_number' AS column_name, count(*) FILTER (WHERE account_number IS NULL) AS null_rows FROM publish_orders
+UNION ALL
+SELECT 'publish_orders' AS table_name, 'customer_id' AS column_name, count(*) FILTER (WHERE customer_id IS NULL) AS null_rows FROM publish_orders
+UNION ALL
+SELECT 'publish_orders' AS table_name, 'total_order_freight' AS column_name, count(*) FILTER (WHERE total_order_freight IS NULL) AS null_rows FROM publish_orders
+UNION ALL
+SELECT 'publish_orders' AS table_name, 'lead_time_in_business_days' AS column_name, count(*) FILTER (WHERE lead_time_in_business_days IS NULL) AS null_rows FROM publish_orders
+UNION ALL
+SELECT 'publish_orders' AS table_name, 'total_line_extended_price' AS column_name, count(*) FILTER (WHERE total_line_extended_price IS NULL) AS null_rows FROM publish_orders) GROUP BY table_name
+    UNION ALL
+    SELECT 'primary_key_violations', table_name, count(*) FROM (SELECT 'store_products' AS table_name, CAST(product_id AS VARCHAR) AS key_value, count(*) AS rows
+FROM store_products GROUP BY product_id HAVING count(*) > 1 OR product_id IS NULL
+UNION ALL
+SELECT 'store_sales_order_header', CAST(sales_order_id AS VARCHAR), count(*)
+FROM store_headers GROUP BY sales_order_id HAVING count(*) > 1 OR sales_order_id IS NULL
+UNION ALL
+SELECT 'store_sales_order_detail', CAST(sales_order_detail_id AS VARCHAR), count(*)
+FROM store_lines GROUP BY sales_order_detail_id HAVING count(*) > 1 OR sales_order_detail_id IS NULL) GROUP BY table_name
+    UNION ALL
+    SELECT 'foreign_key_orphans', 'store_sales_order_detail', count(*) FROM (SELECT l.sales_order_detail_id, 'fk_detail_to_header' AS constraint_name, l.sales_order_id AS missing_key
+FROM store_lines AS l
+WHERE l.sales_order_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM store_headers AS h WHERE h.sales_order_id = l.sales_order_id)
+UNION ALL
+SELECT l.sales_order_detail_id, 'fk_detail_to_product', l.product_id
+FROM store_lines AS l
+WHERE l.product_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM store_products AS p WHERE p.product_id = l.product_id))
+    UNION ALL
+    SELECT 'max_length_violations', table_name, count(*) FROM (SELECT 'store_products' AS table_name, 'product_desc' AS column_name, s."ProductID" AS row_key, product_desc AS value, CAST(length(product_desc) AS INTEGER) AS length
+FROM product_text AS s WHERE length(rtrim(product_desc)) > 50
+UNION ALL
+SELECT 'store_products' AS table_name, 'product_number' AS column_name, s."ProductID" AS row_key, product_number AS value, CAST(length(product_number) AS INTEGER) AS length
+FROM product_text AS s WHERE length(rtrim(product_number)) > 15
+UNION ALL
+SELECT 'store_products' AS table_name, 'color' AS column_name, s."ProductID" AS row_key, color AS value, CAST(length(color) AS INTEGER) AS length
+FROM product_text AS s WHERE length(rtrim(color)) > 50
+UNION ALL
+SELECT 'store_products' AS table_name, 'size' AS column_name, s."ProductID" AS row_key, size AS value, CAST(length(size) AS INTEGER) AS length
+FROM product_text AS s WHERE length(rtrim(size)) > 5
+UNION ALL
+SELECT 'store_products' AS table_name, 'size_unit_measure_code' AS column_name, s."ProductID" AS row_key, size_unit_measure_code AS value, CAST(length(size_unit_measure_code) AS INTEGER) AS length
+FROM product_text AS s WHERE length(rtrim(size_unit_measure_code)) > 5
+UNION ALL
+SELECT 'store_products' AS table_name, 'weight_unit_measure_code' AS column_name, s."ProductID" AS row_key, weight_unit_measure_code AS value, CAST(length(weight_unit_measure_code) AS INTEGER) AS length
+FROM product_text AS s WHERE length(rtrim(weight_unit_measure_code)) > 5
+UNION ALL
+SELECT 'store_products' AS table_name, 'product_category_name' AS column_name, s."ProductID" AS row_key, product_category_name AS value, CAST(length(product_category_name) AS INTEGER) AS length
+FROM product_text AS s WHERE length(rtrim(product_category_name)) > 50
+UNION ALL
+SELECT 'store_products' AS table_name, 'product_sub_category_name' AS column_name, s."ProductID" AS row_key, product_sub_category_name AS value, CAST(length(product_sub_category_name) AS INTEGER) AS length
+FROM product_text AS s WHERE length(rtrim(product_sub_category_name)) > 50
+UNION ALL
+SELECT 'store_sales_order_header', 'account_number', "SalesOrderID", "AccountNumber", CAST(length("AccountNumber") AS INTEGER)
+FROM order_header_extract WHERE length(rtrim("AccountNumber")) > 20) GROUP BY table_name
+    UNION ALL
+    SELECT 'castability_violations',
+           CASE table_name WHEN 'product_extract' THEN 'store_products'
+                           WHEN 'order_header_extract' THEN 'store_sales_order_header'
+                           ELSE 'store_sales_order_detail' END,
+           count(*)
+    FROM (SELECT 'product_extract' AS table_name, 'ProductID' AS column_name, "ProductID" AS row_key, "ProductID" AS value FROM product_survivors
+WHERE "ProductID" IS NOT NULL AND NOT coalesce(regexp_full_match(trim("ProductID"), '[+-]?[0-9]+') AND TRY_CAST(trim("ProductID") AS INTEGER) IS NOT NULL, false)
+UNION ALL
+SELECT 'product_extract' AS table_name, 'MakeFlag' AS column_name, "ProductID" AS row_key, "MakeFlag" AS value FROM product_survivors
+WHERE "MakeFlag" IS NOT NULL AND lower(trim("MakeFlag")) NOT IN ('t', 'tr', 'tru', 'true', 'y', 'ye', 'yes', 'on', '1', 'f', 'fa', 'fal', 'fals', 'false', 'n', 'no', 'of', 'off', '0')
+UNION ALL
+SELECT 'product_extract' AS table_name, 'SafetyStockLevel' AS column_name, "ProductID" AS row_key, "SafetyStockLevel" AS value FROM product_survivors
+WHERE "SafetyStockLevel" IS NOT NULL AND NOT coalesce(regexp_full_match(trim("SafetyStockLevel"), '[+-]?[0-9]+') AND TRY_CAST(trim("SafetyStockLevel") AS INTEGER) IS NOT NULL, false)
+UNION ALL
+SELECT 'product_extract' AS table_name, 'ReorderPoint' AS column_name, "ProductID" AS row_key, "ReorderPoint" AS value FROM product_survivors
+WHERE "ReorderPoint" IS NOT NULL AND NOT coalesce(regexp_full_match(trim("ReorderPoint"), '[+-]?[0-9]+') AND TRY_CAST(trim("ReorderPoint") AS INTEGER) IS NOT NULL, false)
+UNION ALL
+SELECT 'product_extract' AS table_name, 'StandardCost' AS column_name, "ProductID" AS row_key, "StandardCost" AS value FROM product_survivors
+WHERE "StandardCost" IS NOT NULL AND TRY_CAST(trim("StandardCost") AS DECIMAL(10, 4)) IS NULL
+UNION ALL
+SELECT 'product_extract' AS table_name, 'ListPrice' AS column_name, "ProductID" AS row_key, "ListPrice" AS value FROM product_survivors
+WHERE "ListPrice" IS NOT NULL AND TRY_CAST(trim("ListPrice") AS DECIMAL(10, 4)) IS NULL
+UNION ALL
+SELECT 'product_extract' AS table_name, 'Weight' AS column_name, "ProductID" AS row_key, "Weight" AS value FROM product_survivors
+WHERE nullif(trim("Weight"), '') IS NOT NULL AND TRY_CAST(trim("Weight") AS DECIMAL(8, 2)) IS NULL
+UNION ALL
+SELECT 'order_header_extract' AS table_name, 'SalesOrderID' AS column_name, "SalesOrderID" AS row_key, "SalesOrderID" AS value FROM order_header_extract
+WHERE "SalesOrderID" IS NOT NULL AND NOT coalesce(regexp_full_match(trim("SalesOrderID"), '[+-]?[0-9]+') AND TRY_CAST(trim("SalesOrderID") AS INTEGER) IS NOT NULL, false)
+UNION ALL
+SELECT 'order_header_extract' AS table_name, 'OrderDate' AS column_name, "SalesOrderID" AS row_key, "OrderDate" AS value FROM order_header_extract
+WHERE "OrderDate" IS NOT NULL AND NOT coalesce(regexp_full_match(trim("OrderDate"), '[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}([ T][0-9]{1,2}:[0-9]{2}(:[0-9]{2}(\.[0-9]+)?)?)?') AND TRY_CAST(trim("OrderDate") AS TIMESTAMP) IS NOT NULL, false)
+UNION ALL
+SELECT 'order_header_extract' AS table_name, 'ShipDate' AS column_name, "SalesOrderID" AS row_key, "ShipDate" AS value FROM order_header_extract
+WHERE "ShipDate" IS NOT NULL AND NOT coalesce(regexp_full_match(trim("ShipDate"), '[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}([ T][0-9]{1,2}:[0-9]{2}(:[0-9]{2}(\.[0-9]+)?)?)?') AND TRY_CAST(trim("ShipDate") AS TIMESTAMP) IS NOT NULL, false)
+UNION ALL
+SELECT 'order_header_extract' AS table_name, 'OnlineOrderFlag' AS column_name, "SalesOrderID" AS row_key, "OnlineOrderFlag" AS value FROM order_header_extract
+WHERE "OnlineOrderFlag" IS NOT NULL AND lower(trim("OnlineOrderFlag")) NOT IN ('t', 'tr', 'tru', 'true', 'y', 'ye', 'yes', 'on', '1', 'f', 'fa', 'fal', 'fals', 'false', 'n', 'no', 'of', 'off', '0')
+UNION ALL
+SELECT 'order_header_extract' AS table_name, 'CustomerID' AS column_name, "SalesOrderID" AS row_key, "CustomerID" AS value FROM order_header_extract
+WHERE "CustomerID" IS NOT NULL AND NOT coalesce(regexp_full_match(trim("CustomerID"), '[+-]?[0-9]+') AND TRY_CAST(trim("CustomerID") AS INTEGER) IS NOT NULL, false)
+UNION ALL
+SELECT 'order_header_extract' AS table_name, 'SalesPersonID' AS column_name, "SalesOrderID" AS row_key, "SalesPersonID" AS value FROM order_header_extract
+WHERE nullif(trim("SalesPersonID"), '') IS NOT NULL AND NOT coalesce(regexp_full_match(trim("SalesPersonID"), '[+-]?[0-9]+') AND TRY_CAST(trim("SalesPersonID") AS INTEGER) IS NOT NULL, false)
+UNION ALL
+SELECT 'order_header_extract' AS table_name, 'Freight' AS column_name, "SalesOrderID" AS row_key, "Freight" AS value FROM order_header_extract
+WHERE "Freight" IS NOT NULL AND TRY_CAST(trim("Freight") AS DECIMAL(10, 4)) IS NULL
+UNION ALL
+SELECT 'order_line_extract' AS table_name, 'SalesOrderID' AS column_name, "SalesOrderDetailID" AS row_key, "SalesOrderID" AS value FROM order_line_extract
+WHERE "SalesOrderID" IS NOT NULL AND NOT coalesce(regexp_full_match(trim("SalesOrderID"), '[+-]?[0-9]+') AND TRY_CAST(trim("SalesOrderID") AS INTEGER) IS NOT NULL, false)
+UNION ALL
+SELECT 'order_line_extract' AS table_name, 'SalesOrderDetailID' AS column_name, "SalesOrderDetailID" AS row_key, "SalesOrderDetailID" AS value FROM order_line_extract
+WHERE "SalesOrderDetailID" IS NOT NULL AND NOT coalesce(regexp_full_match(trim("SalesOrderDetailID"), '[+-]?[0-9]+') AND TRY_CAST(trim("SalesOrderDetailID") AS INTEGER) IS NOT NULL, false)
+UNION ALL
+SELECT 'order_line_extract' AS table_name, 'OrderQty' AS column_name, "SalesOrderDetailID" AS row_key, "OrderQty" AS value FROM order_line_extract
+WHERE "OrderQty" IS NOT NULL AND NOT coalesce(regexp_full_match(trim("OrderQty"), '[+-]?[0-9]+') AND TRY_CAST(trim("OrderQty") AS INTEGER) IS NOT NULL, false)
+UNION ALL
+SELECT 'order_line_extract' AS table_name, 'ProductID' AS column_name, "SalesOrderDetailID" AS row_key, "ProductID" AS value FROM order_line_extract
+WHERE "ProductID" IS NOT NULL AND NOT coalesce(regexp_full_match(trim("ProductID"), '[+-]?[0-9]+') AND TRY_CAST(trim("ProductID") AS INTEGER) IS NOT NULL, false)
+UNION ALL
+SELECT 'order_line_extract' AS table_name, 'UnitPrice' AS column_name, "SalesOrderDetailID" AS row_key, "UnitPrice" AS value FROM order_line_extract
+WHERE "UnitPrice" IS NOT NULL AND TRY_CAST(trim("UnitPrice") AS DECIMAL(10, 4)) IS NULL
+UNION ALL
+SELECT 'order_line_extract' AS table_name, 'UnitPriceDiscount' AS column_name, "SalesOrderDetailID" AS row_key, "UnitPriceDiscount" AS value FROM order_line_extract
+WHERE "UnitPriceDiscount" IS NOT NULL AND TRY_CAST(trim("UnitPriceDiscount") AS DECIMAL(5, 4)) IS NULL) GROUP BY 2
+),
+grid(check_name, table_name) AS (
+    VALUES
+        ('not_null_violations', 'store_products'),
+        ('not_null_violations', 'store_sales_order_header'),
+        ('not_null_violations', 'store_sales_order_detail'),
+        ('not_null_violations', 'publish_product'),
+        ('not_null_violations', 'publish_orders'),
+        ('primary_key_violations', 'store_products'),
+        ('primary_key_violations', 'store_sales_order_header'),
+        ('primary_key_violations', 'store_sales_order_detail'),
+        ('primary_key_violations', 'publish_product'),
+        ('primary_key_violations', 'publish_orders'),
+        ('foreign_key_orphans', 'store_products'),
+        ('foreign_key_orphans', 'store_sales_order_header'),
+        ('foreign_key_orphans', 'store_sales_order_detail'),
+        ('foreign_key_orphans', 'publish_product'),
+        ('foreign_key_orphans', 'publish_orders'),
+        ('max_length_violations', 'store_products'),
+        ('max_length_violations', 'store_sales_order_header'),
+        ('max_length_violations', 'store_sales_order_detail'),
+        ('max_length_violations', 'publish_product'),
+        ('max_length_violations', 'publish_orders'),
+        ('castability_violations', 'store_products'),
+        ('castability_violations', 'store_sales_order_header'),
+        ('castability_violations', 'store_sales_order_detail'),
+        ('castability_violations', 'publish_product'),
+        ('castability_violations', 'publish_orders')
+)
+SELECT g.check_name, g.table_name, CAST(coalesce(sum(f.violations), 0) AS BIGINT) AS violations,
+       coalesce(sum(f.violations), 0) = 0 AS passed
+FROM grid AS g LEFT JOIN found AS f ON f.check_name = g.check_name AND f.table_name = g.table_name
+GROUP BY g.check_name, g.table_name
