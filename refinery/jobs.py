@@ -161,30 +161,12 @@ def lines_left_join_headers(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 # -- loads ---------------------------------------------------------------------------------------
-# The stages each published table needs, in run order.
-_NEEDS = {
-    STORE_PRODUCTS.name: ("store_products",),
-    STORE_HEADERS.name: ("store_headers",),
-    STORE_LINES.name: ("store_products", "store_headers", "store_lines"),
-    PUBLISH_PRODUCT.name: ("store_products", "publish_product"),
-    PUBLISH_ORDERS.name: ("store_products", "store_headers", "store_lines", "publish_orders"),
-}
-
-
 def load_tables(spark: SparkSession, warehouse: Warehouse, raw: RawTables, table_name: str) -> DataFrame:
     """Run the loads ``table_name`` depends on, check them, publish them together and return
     the published table."""
-    s = pipeline.LoadRun(spark, raw, warehouse.new_run())
-    needs = _NEEDS[table_name]
-    products = s.store_products()
-    headers = s.store_headers() if "store_headers" in needs else None
-    lines = s.store_lines(products, s.rows_of(1)) if "store_lines" in needs else None
-    if "publish_product" in needs:
-        s.publish_product(products)
-    if "publish_orders" in needs:
-        s.publish_orders(lines, headers, s.rows_of(3))
-    warehouse.commit([TableEntry(r.contract.layer, r.contract.name, r.location, r.rows) for r in s.results])
-    layer = next(r.contract.layer for r in s.results if r.contract.name == table_name)
+    results = pipeline.transform(spark, raw, warehouse.new_run(), {table_name})
+    warehouse.commit([TableEntry(r.contract.layer, r.contract.name, r.location, r.rows) for r in results])
+    layer = next(r.contract.layer for r in results if r.contract.name == table_name)
     return warehouse.table(layer, table_name)
 
 

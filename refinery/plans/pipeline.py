@@ -184,32 +184,45 @@ def _gather(futures) -> list:
     return results
 
 
-def transform(spark: SparkSession, raw: RawTables, run: Run) -> list[StageResult]:
-    """Write and check the five typed tables of one run; publish nothing.
+# The loads each table needs, itself included.
+NEEDS = {
+    STORE_PRODUCTS.name: {STORE_PRODUCTS.name},
+    STORE_HEADERS.name: {STORE_HEADERS.name},
+    STORE_LINES.name: {STORE_PRODUCTS.name, STORE_HEADERS.name, STORE_LINES.name},
+    PUBLISH_PRODUCT.name: {STORE_PRODUCTS.name, PUBLISH_PRODUCT.name},
+    PUBLISH_ORDERS.name: {STORE_PRODUCTS.name, STORE_HEADERS.name, STORE_LINES.name, PUBLISH_ORDERS.name},
+}
+
+
+def transform(spark: SparkSession, raw: RawTables, run: Run, tables: set[str] | None = None) -> list[StageResult]:
+    """Write and check the typed tables of one run (all five, or ``tables`` and the loads they
+    need); publish nothing.
 
     Loads that do not depend on each other run as concurrent Spark jobs: products, headers and
     the lines (written and key-checked) first, then the product dimension and the fact.  Spark
     schedules their tasks side by side, so one load's last tasks overlap the next load's work.
     Raises ``ContractViolation`` naming the violations of the earliest failing stage."""
+    wanted = set().union(*(NEEDS[t] for t in tables)) if tables else {c.name for c in TYPED_TABLES}
     s = LoadRun(spark, raw, run)
-    # Worker threads carry the caller's Spark properties and tags (job group, scheduler pool), so the
-    # caller can still cancel or schedule the whole run.
+    # Worker threads carry the caller's Spark properties and tags (job group, scheduler pool), so
+    # the caller can still cancel or schedule the whole run.
     inherit = inheritable_thread_target(spark)
     with ThreadPoolExecutor(max_workers=3) as pool:
-        products, headers, written = _gather(
-            [
-                pool.submit(inherit(s.store_products)),
-                pool.submit(inherit(s.store_headers)),
-                pool.submit(inherit(s.write_lines)),
-            ]
-        )
-        lines = s.finish_lines(written, products, s.rows_of(1))
-        _gather(
-            [
-                pool.submit(inherit(s.publish_product), products),
-                pool.submit(inherit(s.publish_orders), lines, headers, s.rows_of(3)),
-            ]
-        )
+        first = [pool.submit(inherit(s.store_products))]
+        if STORE_HEADERS.name in wanted:
+            first.append(pool.submit(inherit(s.store_headers)))
+        if STORE_LINES.name in wanted:
+            first.append(pool.submit(inherit(s.write_lines)))
+        done = _gather(first)
+        products = done[0]
+        headers = done[1] if STORE_HEADERS.name in wanted else None
+        lines = s.finish_lines(done[-1], products, s.rows_of(1)) if STORE_LINES.name in wanted else None
+        second = []
+        if PUBLISH_PRODUCT.name in wanted:
+            second.append(pool.submit(inherit(s.publish_product), products))
+        if PUBLISH_ORDERS.name in wanted:
+            second.append(pool.submit(inherit(s.publish_orders), lines, headers, s.rows_of(3)))
+        _gather(second)
     return sorted(s.results, key=lambda r: r.stage)
 
 
