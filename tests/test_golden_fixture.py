@@ -65,3 +65,20 @@ def test_fact_values(spark, scratch):
     assert headers[1].sales_person_id is None and headers[2].sales_person_id is None
     assert headers[3].sales_person_id == 275
     assert headers[7].online_order_flag is True and headers[4].online_order_flag is False
+
+
+def test_repartitioning_the_inputs_changes_nothing(spark, scratch):
+    """Load order is captured before any shuffle, so partitioning cannot change a survivor."""
+    from refinery.plans import stages
+    from refinery.sources.extracts import RawTables, read_extracts
+    from tests.conftest import data_dir
+
+    raw = read_extracts(spark, data_dir("odd"))
+    spread = RawTables(raw.products.repartition(7), raw.headers.repartition(5, "CustomerID"), raw.lines.repartition(9))
+
+    def tables(r):
+        product = stages.publish_product(stages.store_products(r.products))
+        fact = stages.publish_orders(stages.store_lines(r.lines), stages.store_headers(r.headers))
+        return sorted(map(tuple, product.collect()), key=repr), sorted(map(tuple, fact.collect()), key=repr)
+
+    assert tables(raw) == tables(spread)
