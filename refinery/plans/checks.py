@@ -101,9 +101,32 @@ class Typed:
 
 
 def not_null_violations(raw: RawTables) -> DataFrame:
-    """NULLs per required column of the five typed tables: (table_name, column_name, null_rows)."""
-    typed = Typed(raw).by_name()
-    return _union([ops.not_null_counts(typed[c.name], c.name, c.required) for c in TYPED_TABLES])
+    """NULLs per required column of the five typed tables: (table_name, column_name, null_rows).
+
+    One aggregate per extract: the published product differs from the store product only by
+    its filled color and category, so both are counted over the same surviving rows; the fact
+    is counted over the lines joined to the headers."""
+    p_typed = _typed_values(stages.PRODUCT_MAPPING)
+    p_filled = dict(p_typed)
+    p_filled["color"] = default_fill(p_typed["color"], DEFAULT_COLOR)
+    counted = [
+        (stages.product_survivors(raw.products), [(STORE_PRODUCTS, p_typed), (PUBLISH_PRODUCT, p_filled)]),
+        (raw.headers, [(STORE_HEADERS, _typed_values(stages.HEADER_MAPPING))]),
+        (raw.lines, [(STORE_LINES, _typed_values(stages.LINE_MAPPING))]),
+    ]
+    typed = Typed(raw)
+    fact = {c: F.col(c) for c in typed.orders.columns}
+    counted.append((typed.orders, [(PUBLISH_ORDERS, fact)]))
+    frames = []
+    for df, tables in counted:
+        cells = [(t.name, c, values[c]) for t, values in tables for c in t.required]
+        one = df.agg(*[_count([v.isNull()]).alias(f"n{i}") for i, (_, _, v) in enumerate(cells)])
+        items = [
+            F.struct(F.lit(t).alias("table_name"), F.lit(c).alias("column_name"), F.col(f"n{i}").alias("null_rows"))
+            for i, (t, c, _) in enumerate(cells)
+        ]
+        frames.append(one.select(F.inline(F.array(*items))))
+    return _union(frames)
 
 
 def primary_key_violations(raw: RawTables) -> DataFrame:
