@@ -86,3 +86,33 @@ def test_ragged_csv_line_fails_the_extract(spark, scratch, ragged):
     # Files loaded before the ragged one stay loaded; the bad table stays declared and empty.
     assert wh.rows("raw", "raw_products") == 12 and wh.rows("raw", "raw_sales_order_header") == 8
     assert wh.rows("raw", RAW_LINES.name) == 0 and wh.table("raw", RAW_LINES.name).count() == 0
+
+
+@pytest.mark.parametrize(
+    "line",
+    [
+        '1,1,2,1,100,"0.10\n',  # made up: unterminated quote in the last field
+        '1,1,2,1,1"00,0.10\n',  # made up: quote inside an unquoted field
+        '1,1,2,1,"100"x,0.10\n',  # made up: text after a closing quote
+    ],
+)
+def test_malformed_quoting_fails_the_ingest_and_writes_nothing(spark, scratch, line):
+    from refinery.sources.csv import MalformedCsv, ingest_csv
+
+    paths = fixtures.write_fixture_csv(f"{scratch}/csv")
+    with open(os.path.join(paths[RAW_LINES.name], "lines.csv"), "a", encoding="utf-8") as f:
+        f.write(line)
+    with pytest.raises(MalformedCsv):
+        ingest_csv(spark, paths[RAW_LINES.name], RAW_LINES, f"{scratch}/raw")
+    assert not os.path.exists(f"{scratch}/raw")
+
+
+def test_well_quoted_lines_pass_the_quoting_check(spark, scratch):
+    from refinery.sources.csv import quoting_errors
+
+    folder = f"{scratch}/ok"
+    os.makedirs(folder)
+    with open(os.path.join(folder, "a.csv"), "w", encoding="utf-8") as f:
+        # made up: quoted commas, doubled quotes, empty quoted and unquoted fields, padding
+        f.write('a,b,c\n1,"x, y","say ""hi"""\n2,,""\n3, padded ," q "\n\n')
+    assert quoting_errors(spark, folder) == []
