@@ -18,7 +18,7 @@ from refinery.functions.casts import (
 from refinery.functions.dates import business_days, date_series, day_of_week, repair_partial_date, year_of
 from refinery.functions.pricing import line_extended_price
 from refinery.functions.rules import category_from_subcategory, default_fill, fill_category
-from refinery.functions.text import blank_to_null, fit_length, is_blank, over_length, trim_spaces
+from refinery.functions.text import blank_to_null, fit_length, is_blank, over_length
 
 __all__ = [
     "Conversion",
@@ -42,6 +42,5 @@ __all__ = [
     "parse_decimal",
     "parse_int",
     "repair_partial_date",
-    "trim_spaces",
     "year_of",
 ]

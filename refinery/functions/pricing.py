@@ -22,3 +22,29 @@ def line_extended_price(qty: Column, unit_price: Column, discount: Column, stric
     # Raise explicitly, so an overflow fails whatever the session's ANSI setting is.
     message = F.concat(F.lit("line price out of DECIMAL(12,4) range: "), exact.cast("string"))
     return F.coalesce(fitted, F.when(exact.isNotNull(), F.raise_error(message)))
+
+
+def _digits(text: Column) -> Column:
+    """A number's text as (sign, exponent, digits): the value is sign * 0.digits * 10**exponent, with
+    no zero at either end of the digits.  NULL for text that is no number."""
+    plain = F.btrim(text, F.lit(" \t\n\r\f\u000b"))
+    part = lambda i: F.regexp_extract(plain, r"^([+-]?)([0-9]*)\.?([0-9]*)(?:[eE]([+-]?[0-9]+))?$", i)
+    given = F.concat(part(2), part(3))
+    significant = F.regexp_replace(given, "^0+", "")
+    exponent = F.length(part(2)) - (F.length(given) - F.length(significant)) + F.coalesce(part(4).try_cast("decimal(38,0)"), F.lit(0))
+    sign = F.when(significant == "", 0).when(part(1) == "-", -1).otherwise(1)
+    found = F.struct(sign.alias("sign"), exponent.alias("exponent"), F.regexp_replace(significant, "0+$", "").alias("digits"))
+    return F.when(given != "", found)
+
+
+def is_negative(text: Column) -> Column:
+    """Whether a number given as text is below zero, whatever its size and precision."""
+    return _digits(text)["sign"] < 0
+
+
+def is_above(text: Column, other: Column) -> Column:
+    """Whether one number given as text is above another, whatever their size and precision."""
+    a, b = _digits(text), _digits(other)
+    size = lambda x: F.struct(x["exponent"], x["digits"])
+    same_sign = F.when(a["sign"] > 0, size(a) > size(b)).when(a["sign"] < 0, size(a) < size(b)).otherwise(False)
+    return F.when(a["sign"] != b["sign"], a["sign"] > b["sign"]).otherwise(same_sign)

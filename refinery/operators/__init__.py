@@ -4,7 +4,6 @@ from refinery.operators.checks import (
     castability_violations,
     foreign_key_orphans,
     length_violations,
-    not_null_counts,
     primary_key_violations,
     value_rule_counts,
 )
@@ -15,8 +14,6 @@ from refinery.operators.profiling import (
     distinct_values,
     duplicate_keys,
     max_lengths,
-    profile_columns,
-    profile_columns_approx,
     profile_tables,
     profile_tables_approx,
     row_counts,
@@ -34,10 +31,7 @@ __all__ = [
     "length_violations",
     "mark_first",
     "max_lengths",
-    "not_null_counts",
     "primary_key_violations",
-    "profile_columns",
-    "profile_columns_approx",
     "profile_tables",
     "profile_tables_approx",
     "rank_within",

@@ -22,15 +22,6 @@ def _unpivot_one_row(one_row: DataFrame, names: Sequence[str], name_col: str, va
     return one_row.unpivot([], list(names), name_col, value_col)
 
 
-def not_null_counts(df: DataFrame, table_name: str, columns: Sequence[str]) -> DataFrame:
-    """Rows holding NULL in each required column: (table_name, column_name, null_rows), one row
-    per column, zeros included.  One aggregate pass over the table."""
-    one = df.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in columns])
-    return _unpivot_one_row(one, columns, "column_name", "null_rows").select(
-        F.lit(table_name).alias("table_name"), "column_name", "null_rows"
-    )
-
-
 def primary_key_violations(df: DataFrame, table_name: str, key: str) -> DataFrame:
     """Key values that repeat, plus one row for NULL keys: (table_name, key_value, rows).
 

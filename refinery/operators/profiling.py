@@ -3,14 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Columns whose estimated distinct count is below this are recounted exactly.  The estimate's
-# relative error is under 1%, so every column with fewer than 1,000 distinct values lands here.
-EXACT_RECOUNT_BELOW = 2_000
-
 
 def _nonempty(c) -> F.Column:
     return c.isNotNull() & (c != F.lit(""))
@@ -74,53 +71,32 @@ def profile_tables(sources: Sequence[Source]) -> DataFrame:
     return _exact_stats(_pairs(sources))
 
 
-def profile_columns(df: DataFrame, table_name: str, columns: Sequence[str]) -> DataFrame:
-    """``profile_tables`` for one table."""
-    return profile_tables([(table_name, df, columns)])
-
-
-def profile_tables_approx(sources: Sequence[Source], lg_config_k: int = 14) -> DataFrame:
+def profile_tables_approx(sources: Sequence[Source], lg_entries: int = 13) -> DataFrame:
     """As ``profile_tables`` but with estimated distinct counts, for very large extracts.
 
-    One pass aggregates per column (map-side partials, so only one row per column and task is
-    shuffled) the row and empty counts, the longest value and a HyperLogLog sketch of the
-    non-empty values (2^lg_config_k buckets, under 1% relative error at the default); values
-    themselves are never shuffled.  Columns estimated below ``EXACT_RECOUNT_BELOW`` distinct
-    values are then recounted exactly (cheap: their values collapse map-side), and no estimate
-    exceeds the number of non-empty values.  Only the per-column summary, one row per column,
-    reaches the driver."""
-    value = F.col("value")
-    summary = (
-        _pairs(sources)
-        .groupBy("table_name", "column_name")
-        .agg(
-            F.count(F.lit(1)).alias("rows"),
-            F.sum(F.when(~_nonempty(value), 1).otherwise(0)).alias("empty"),
-            F.hll_sketch_estimate(F.hll_sketch_agg(F.when(_nonempty(value), value), lg_config_k)).alias("estimate"),
-            F.max(F.when(_nonempty(value), F.length(value))).alias("max_len"),
-        )
-        .collect()
-    )
-    low = {(r.table_name, r.column_name) for r in summary if (r.estimate or 0) < EXACT_RECOUNT_BELOW}
-    spark = sources[0][1].sparkSession
-    out = spark.createDataFrame(
-        [
-            (r.table_name, r.column_name, r.rows, r.empty, min(int(r.estimate or 0), r.rows - r.empty), r.max_len)
-            for r in summary
-            if (r.table_name, r.column_name) not in low
-        ],
-        "table_name string, column_name string, rows bigint, empty bigint, distinct_nonempty bigint, max_len int",
-    )
-    recount = [(t, df, [c for c in cols if (t, c) in low]) for t, df, cols in sources]
-    recount = [x for x in recount if x[2]]
-    if recount:
-        out = out.unionByName(_exact_stats(_pairs(recount)))
-    return out
-
-
-def profile_columns_approx(df: DataFrame, table_name: str, columns: Sequence[str], lg_config_k: int = 14) -> DataFrame:
-    """``profile_tables_approx`` for one table."""
-    return profile_tables_approx([(table_name, df, columns)], lg_config_k)
+    One aggregate per table holds a theta sketch for each column, so one row per task is shuffled and
+    every table is read once.  A sketch is exact while it holds all distinct values (2**``lg_entries``
+    of them) and off by about 1% beyond; no estimate exceeds the number of non-empty values."""
+    frames = []
+    for table_name, df, columns in sources:
+        metrics = [F.count(F.lit(1)).alias("rows")]
+        for i, c in enumerate(columns):
+            value = F.when(_nonempty(F.col(c).cast("string")), F.col(c).cast("string"))
+            metrics += [F.count(value).alias(f"n{i}"), F.theta_sketch_agg(value, lg_entries).alias(f"s{i}"), F.max(F.length(value)).alias(f"m{i}")]
+        stats = [
+            F.struct(
+                F.lit(table_name).alias("table_name"),
+                F.lit(c).alias("column_name"),
+                F.col("rows"),
+                (F.col("rows") - F.col(f"n{i}")).alias("empty"),
+                F.least(F.coalesce(F.theta_sketch_estimate(f"s{i}"), F.lit(0)), F.col(f"n{i}")).alias("distinct_nonempty"),
+                F.col(f"m{i}").alias("max_len"),
+            )
+            for i, c in enumerate(columns)
+        ]
+        # A table without rows has no profile, as in the exact one.
+        frames.append(_typed_profile(df.agg(*metrics).where("rows > 0").select(F.inline(F.array(*stats)))))
+    return reduce(DataFrame.unionByName, frames)
 
 
 def distinct_values(df: DataFrame, table_name: str, columns: Sequence[str]) -> DataFrame:

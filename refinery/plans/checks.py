@@ -25,7 +25,7 @@ from refinery.contracts import (
 )
 from refinery.functions.casts import as_date, parse_int
 from refinery.functions.dates import business_days
-from refinery.functions.pricing import line_extended_price
+from refinery.functions.pricing import is_above, is_negative, line_extended_price
 from refinery.functions.rules import DEFAULT_COLOR, default_fill
 from refinery.functions.text import over_length
 from refinery.operators.joins import broadcast_if_small
@@ -39,9 +39,6 @@ HEADER_SOURCE = EXTRACT_NAMES[RAW_HEADERS.name]
 LINE_SOURCE = EXTRACT_NAMES[RAW_LINES.name]
 SOURCE_TO_STORE = {PRODUCT_SOURCE: STORE_PRODUCTS.name, HEADER_SOURCE: STORE_HEADERS.name, LINE_SOURCE: STORE_LINES.name}
 
-# Exact decimals for the price sanity rules; wide enough for any price the loads accept.
-_EXACT = "decimal(38,18)"
-
 
 def _union(frames: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)
@@ -90,15 +87,6 @@ class Typed:
         self.product = stages.publish_product(self.products)
         self.orders = stages.publish_orders(self.lines, self.headers, strict=False)
 
-    def by_name(self) -> dict[str, DataFrame]:
-        return {
-            STORE_PRODUCTS.name: self.products,
-            STORE_HEADERS.name: self.headers,
-            STORE_LINES.name: self.lines,
-            PUBLISH_PRODUCT.name: self.product,
-            PUBLISH_ORDERS.name: self.orders,
-        }
-
 
 def not_null_violations(raw: RawTables) -> DataFrame:
     """NULLs per required column of the five typed tables: (table_name, column_name, null_rows).
@@ -184,15 +172,15 @@ def max_length_violations(raw: RawTables) -> DataFrame:
 
 
 def value_rule_violations(raw_lines: DataFrame) -> DataFrame:
-    """Lines breaking the price sanity rules, read as exact decimals: (rule, violations)."""
-    price = F.col("UnitPrice").try_cast(_EXACT)
-    discount = F.col("UnitPriceDiscount").try_cast(_EXACT)
+    """Lines breaking the price sanity rules, read as exact decimals of any size and precision:
+    (rule, violations)."""
+    price, discount = F.col("UnitPrice"), F.col("UnitPriceDiscount")
     return ops.value_rule_counts(
         raw_lines,
         {
-            "negative_unit_price": price < 0,
-            "negative_discount": discount < 0,
-            "discount_above_price": discount > price,
+            "negative_unit_price": is_negative(price),
+            "negative_discount": is_negative(discount),
+            "discount_above_price": is_above(discount, price),
         },
     )
 

@@ -35,7 +35,7 @@ from refinery.plans import reports, stages
 from refinery.plans.checks import header_cast_violations, line_cast_violations, product_cast_violations
 from refinery.sources.csv import ingest_csv
 from refinery.sources.extracts import RawTables
-from refinery.sources.warehouse import Run, TableEntry, Warehouse
+from refinery.sources.warehouse import LAYERS, Run, TableEntry, Warehouse
 
 # How many example violations an error message lists per check.
 SAMPLE = 10
@@ -131,21 +131,28 @@ class LoadRun:
         loc, rows, problems = self._load(3, STORE_LINES, df, lambda: line_cast_violations(self.raw.lines))
         return loc, rows, problems or _check_key(self.spark, STORE_LINES, loc)
 
-    def finish_lines(self, written: tuple[str, int, list[str]], products: DataFrame, product_rows: int) -> DataFrame:
-        """Check the written lines' product references and record the load."""
+    def finish_lines(
+        self, written: tuple[str, int, list[str]], products: DataFrame, product_rows: int, headers: DataFrame | None
+    ) -> DataFrame:
+        """Check the written lines' references and record the load.  All violations are named, also
+        after a failed cast.  ``headers`` is None if the fact is loaded next: its join proves the
+        order references without a second shuffle of the lines."""
         loc, rows, problems = written
-        if not problems:
-            # The catalog is small, so this anti join streams the lines past a broadcast of the
-            # product keys.  The order reference is verified by the fact join in stage 5.
-            lines = self.spark.read.parquet(loc)
-            orphans = foreign_key_orphans(
-                lines, "sales_order_detail_id", "product_id", products, "product_id", "fk_detail_to_product", product_rows
-            )
-            problems = [f"unknown product: {x}" for x in _examples(orphans)]
+        # The catalog is small, so this anti join streams the lines past a broadcast of its keys.
+        lines = self.spark.read.parquet(loc)
+        orphans = foreign_key_orphans(
+            lines, "sales_order_detail_id", "product_id", products, "product_id", "fk_detail_to_product", product_rows
+        )
+        problems = problems + [f"unknown product: {x}" for x in _examples(orphans)]
+        if headers is not None:
+            problems += self._unknown_orders(lines, headers)
         return self._finish(3, STORE_LINES, loc, rows, problems)
 
-    def store_lines(self, products: DataFrame, product_rows: int) -> DataFrame:
-        return self.finish_lines(self.write_lines(), products, product_rows)
+    def _unknown_orders(self, lines: DataFrame, headers: DataFrame) -> list[str]:
+        orphans = foreign_key_orphans(
+            lines, "sales_order_detail_id", "sales_order_id", headers, "sales_order_id", "fk_detail_to_header", broadcast_parent=False
+        )
+        return [f"unknown order: {x}" for x in _examples(orphans)]
 
     def rows_of(self, stage: int) -> int:
         return next(r.rows for r in self.results if r.stage == stage)
@@ -161,13 +168,7 @@ class LoadRun:
             # Header keys are unique (stage 2), so the inner join keeps every line exactly
             # once unless its order is missing: a row count below the line count means
             # orphans.  This reuses the join instead of shuffling the lines a second time.
-            orphans = foreign_key_orphans(
-                lines, "sales_order_detail_id", "sales_order_id", headers, "sales_order_id", "fk_detail_to_header",
-                broadcast_parent=False,
-            )
-            problems = [f"unknown order: {x}" for x in _examples(orphans)] or [
-                f"fact has {rows} rows for {line_rows} lines"
-            ]
+            problems = self._unknown_orders(lines, headers) or [f"fact has {rows} rows for {line_rows} lines"]
         return self._finish(5, PUBLISH_ORDERS, loc, rows, problems)
 
 
@@ -208,15 +209,13 @@ def transform(spark: SparkSession, raw: RawTables, run: Run, tables: set[str] |
     # the caller can still cancel or schedule the whole run.
     inherit = inheritable_thread_target(spark)
     with ThreadPoolExecutor(max_workers=3) as pool:
-        first = [pool.submit(inherit(s.store_products))]
-        if STORE_HEADERS.name in wanted:
-            first.append(pool.submit(inherit(s.store_headers)))
+        loads = {STORE_PRODUCTS.name: s.store_products, STORE_HEADERS.name: s.store_headers, STORE_LINES.name: s.write_lines}
+        names = [name for name in loads if name in wanted]
+        done = dict(zip(names, _gather([pool.submit(inherit(loads[name])) for name in names]), strict=True))
+        products, headers = done.get(STORE_PRODUCTS.name), done.get(STORE_HEADERS.name)
         if STORE_LINES.name in wanted:
-            first.append(pool.submit(inherit(s.write_lines)))
-        done = _gather(first)
-        products = done[0]
-        headers = done[1] if STORE_HEADERS.name in wanted else None
-        lines = s.finish_lines(done[-1], products, s.rows_of(1)) if STORE_LINES.name in wanted else None
+            proven_later = PUBLISH_ORDERS.name in wanted and not done[STORE_LINES.name][2]
+            lines = s.finish_lines(done[STORE_LINES.name], products, s.rows_of(1), None if proven_later else headers)
         second = []
         if PUBLISH_PRODUCT.name in wanted:
             second.append(pool.submit(inherit(s.publish_product), products))
@@ -233,16 +232,17 @@ def audit_frame(spark: SparkSession, results: list[StageResult]) -> DataFrame:
     )
 
 
+def _entries(results: list[StageResult]) -> list[TableEntry]:
+    return [TableEntry(r.contract.layer, r.contract.name, r.location, r.rows) for r in results]
+
+
 def run_transform_load(spark: SparkSession, warehouse: Warehouse, raw: RawTables) -> DataFrame:
-    """Run the five loads as one all-or-nothing unit and publish them together.  Tables that
-    do not exist yet are first declared empty with their contract's schema.
+    """Run the five loads as one all-or-nothing unit and publish them together.
 
     A rerun, or a run after an interrupted one, starts in a fresh run folder and replaces all
     five tables in one commit, so it gives the same tables as a single clean run."""
-    warehouse.declare(TYPED_TABLES)
-    run = warehouse.new_run()
-    results = transform(spark, raw, run)
-    warehouse.commit([TableEntry(r.contract.layer, r.contract.name, r.location, r.rows) for r in results])
+    results = transform(spark, raw, warehouse.new_run())
+    warehouse.commit(_entries(results))
     return audit_frame(spark, results)
 
 
@@ -268,13 +268,17 @@ def run_extract(spark: SparkSession, warehouse: Warehouse, csv_paths: Mapping[st
     run = warehouse.new_run()
     loaded = []
     for contract in (RAW_PRODUCTS, RAW_HEADERS, RAW_LINES):
-        location = run.location("raw", contract.name)
-        rows = ingest_csv(
-            spark, csv_paths[contract.name], contract, location, load_order=contract is RAW_PRODUCTS, multi_line=multi_line
-        )
-        warehouse.commit([TableEntry("raw", contract.name, location, rows)])
-        loaded.append((contract.name, rows))
-    return spark.createDataFrame(loaded, "table_name string, rows bigint")
+        loaded.append(_ingest(spark, run, contract, csv_paths, multi_line))
+        warehouse.commit(loaded[-1:])
+    return spark.createDataFrame([(t.table_name, t.rows) for t in loaded], "table_name string, rows bigint")
+
+
+def _ingest(spark: SparkSession, run: Run, contract: TableContract, csv_paths: Mapping[str, str], multi_line: bool = False) -> TableEntry:
+    location = run.location("raw", contract.name)
+    rows = ingest_csv(
+        spark, csv_paths[contract.name], contract, location, load_order=contract is RAW_PRODUCTS, multi_line=multi_line
+    )
+    return TableEntry("raw", contract.name, location, rows)
 
 
 @dataclass(frozen=True)
@@ -286,16 +290,15 @@ class EndToEnd:
 
 def run_end_to_end(spark: SparkSession, warehouse: Warehouse, csv_paths: Mapping[str, str]) -> EndToEnd:
     """Extract the three CSV exports, run the transform load, and build both reports from the
-    published tables.  ``tables`` lists every table written: (layer, table_name, rows)."""
-    extracted = run_extract(spark, warehouse, csv_paths)
-    audit = run_transform_load(spark, warehouse, raw_from_warehouse(warehouse))
-    tables = extracted.select(F.lit("raw").alias("layer"), "table_name", "rows").unionByName(
-        audit.select(
-            F.when(F.col("table_name").startswith("publish"), F.lit("publish")).otherwise(F.lit("store")).alias("layer"),
-            "table_name",
-            "rows",
-        )
-    )
+    published tables.  ``tables`` lists every table written: (layer, table_name, rows).
+
+    All eight tables replace what the warehouse holds in one commit at the end, so a run that fails
+    leaves readers every table as it was."""
+    run = warehouse.new_run()
+    extracted = [_ingest(spark, run, contract, csv_paths) for contract in (RAW_PRODUCTS, RAW_HEADERS, RAW_LINES)]
+    entries = extracted + _entries(transform(spark, RawTables(*[spark.read.parquet(t.location) for t in extracted]), run))
+    warehouse.commit(entries, drop_layers=LAYERS)
+    tables = spark.createDataFrame([(t.layer, t.table_name, t.rows) for t in entries], "layer string, table_name string, rows bigint")
     orders = warehouse.table("publish", PUBLISH_ORDERS.name)
     product = warehouse.table("publish", PUBLISH_PRODUCT.name)
     product_rows = warehouse.rows("publish", PUBLISH_PRODUCT.name)

@@ -1,34 +1,18 @@
-"""Reference SQL, in the DuckDB dialect, stating what each batch query returns.
+"""Reference SQL, in the DuckDB dialect, stating what some of the batch queries return.
 
-Tests run these over the same extracts (registered as views named product_extract,
-order_header_extract and order_line_extract) and compare the Spark results with them.  A file
-that starts with the line ``-- with: typed_layers`` continues the shared prelude, which builds
-the store and publish tables as common table expressions.
+Tests run it over the same extracts (registered as views named product_extract,
+order_header_extract and order_line_extract) and compare the Spark results with it.
 """
 
 from __future__ import annotations
 
 from importlib import resources
 
-_PRELUDE_MARK = "-- with: typed_layers"
-
-
-def _read(name: str) -> str:
-    return resources.files(__package__).joinpath(f"{name}.sql").read_text()
-
 
 def reference_sql(name: str) -> str:
-    """The complete reference query for ``name``."""
-    text = _read(name)
-    if text.startswith(_PRELUDE_MARK):
-        text = _read("typed_layers") + "\n" + text
-    return text
+    return resources.files(__package__).joinpath(f"{name}.sql").read_text()
 
 
 def reference_names() -> list[str]:
     """Queries that have reference SQL."""
-    return sorted(
-        p.name[:-4]
-        for p in resources.files(__package__).iterdir()
-        if p.name.endswith(".sql") and p.name != "typed_layers.sql"
-    )
+    return sorted(p.name[:-4] for p in resources.files(__package__).iterdir() if p.name.endswith(".sql"))

@@ -169,13 +169,14 @@ def publish_product(products: DataFrame) -> DataFrame:
     ).select(*PUBLISH_PRODUCT.columns)
 
 
-def publish_orders(lines: DataFrame, headers: DataFrame, strict: bool = True) -> DataFrame:
+def publish_orders(lines: DataFrame, headers: DataFrame, strict: bool = True, how: str = "inner") -> DataFrame:
     """The order-line fact: each line with its header's fields, the order's lead time in
     business days and the extended line price.
 
     Both inputs grow with the data, so this is a shuffle join on sales_order_id; the key is an
-    order number with a handful of lines each, so it does not skew."""
-    joined = lines.join(headers, "sales_order_id", "inner")
+    order number with a handful of lines each, so it does not skew.  With ``how="left"`` a line
+    without an order is kept, its header fields NULL."""
+    joined = lines.join(headers, "sales_order_id", how)
     return joined.select(
         "sales_order_detail_id",
         "sales_order_id",

@@ -1,7 +1,7 @@
 """Sources and sinks: extract readers, strict CSV ingest and the layered warehouse."""
 
 from refinery.sources.csv import ingest_csv, read_csv_text
-from refinery.sources.extracts import RawTables, read_extract, read_extracts, with_load_order
+from refinery.sources.extracts import RawTables, read_extract, read_extracts
 from refinery.sources.warehouse import Warehouse, work_root
 
 __all__ = [
@@ -11,6 +11,5 @@ __all__ = [
     "read_csv_text",
     "read_extract",
     "read_extracts",
-    "with_load_order",
     "work_root",
 ]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -49,15 +50,25 @@ def extract_path(source_dir: str, contract: TableContract) -> str:
     return f"{source_dir.rstrip('/')}/{EXTRACT_NAMES[contract.name]}.parquet"
 
 
-def read_extracts(spark: SparkSession, source_dir: str) -> RawTables:
-    """The three extracts of a source folder (``product_extract.parquet`` and so on)."""
-    return RawTables(
-        products=read_extract(spark, extract_path(source_dir, RAW_PRODUCTS), RAW_PRODUCTS, load_order=True),
-        headers=read_extract(spark, extract_path(source_dir, RAW_HEADERS), RAW_HEADERS),
-        lines=read_extract(spark, extract_path(source_dir, RAW_LINES), RAW_LINES),
-    )
+class SourceFolder:
+    """The extracts of a folder (``product_extract.parquet`` and so on), each opened when first used, so
+    that a job needs only the files it reads."""
 
+    def __init__(self, spark: SparkSession, source_dir: str):
+        self._read = lambda contract, **options: read_extract(spark, extract_path(source_dir, contract), contract, **options)
 
-def with_load_order(df: DataFrame) -> DataFrame:
-    """Add ``src_order`` to a DataFrame read straight from Parquet files."""
-    return parquet_load_order(df, LOAD_ORDER)
+    @cached_property
+    def products(self) -> DataFrame:
+        return self._read(RAW_PRODUCTS, load_order=True)
+
+    @cached_property
+    def headers(self) -> DataFrame:
+        return self._read(RAW_HEADERS)
+
+    @cached_property
+    def lines(self) -> DataFrame:
+        return self._read(RAW_LINES)
+
+
+def read_extracts(spark: SparkSession, source_dir: str) -> SourceFolder:
+    return SourceFolder(spark, source_dir)

@@ -81,7 +81,9 @@ class Warehouse:
                 f"{self.root}/_commits"
             )
             latest = records.agg(F.max("commit_id").alias("c")).collect()[0]["c"]
-        except AnalysisException:
+        except AnalysisException as e:
+            if e.getCondition() != "PATH_NOT_FOUND":
+                raise
             return {}
         if latest is None:
             return {}

@@ -11,11 +11,11 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from refinery.contracts import RAW_LINES
+from refinery.contracts import PUBLISH_ORDERS, RAW_LINES
 from refinery.functions.dates import year_of
 from refinery.operators.joins import broadcast_if_small
 from refinery.plans import stages
@@ -25,8 +25,9 @@ from refinery.sources.warehouse import TableEntry, Warehouse
 
 def read_line_files(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """A stream of raw order lines (six text columns) from CSV files arriving in ``folder``,
-    with the same CSV dialect as the batch ingest.  A ragged line fails the query."""
-    reader = spark.readStream.schema(RAW_LINES.schema).options(**CSV_OPTIONS)
+    with the same CSV dialect as the batch ingest.  A ragged line fails the query: every column is
+    parsed, also those that the query does not use."""
+    reader = spark.readStream.schema(RAW_LINES.schema).options(**CSV_OPTIONS).option("columnPruning", False)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.csv(folder)
@@ -54,16 +55,26 @@ def ingest_line_files(
     return _start(writer, available_now, None)
 
 
-def fact_stream(lines: DataFrame, headers: DataFrame) -> DataFrame:
-    """Typed fact rows for streamed raw lines, joined to the static store headers.  Values
-    that do not convert fail the query rather than becoming NULL."""
-    return stages.publish_orders(stages.store_lines(lines, strict=True), headers, strict=True)
+def fact_stream(lines: DataFrame, headers: DataFrame, product: DataFrame, product_rows: int | None = None) -> DataFrame:
+    """Typed fact rows for streamed raw lines, joined to the static store headers, under the rules of
+    the batch load: a value that does not convert, a NULL in a required column, and a line whose order
+    or product is unknown fail the query."""
+    fact = stages.publish_orders(stages.store_lines(lines, strict=True), headers, strict=True, how="left")
+    known = broadcast_if_small(product.select(F.col("product_id").alias("known_id")), rows=product_rows)
+    checked = fact.join(known, F.col("product_id") == F.col("known_id"), "left").withColumn("product_id", F.col("known_id"))
+
+    def required(column: str) -> Column:
+        message = F.concat(F.lit(f"no {column} for order line "), F.coalesce(F.col("sales_order_detail_id").cast("string"), F.lit("NULL")))
+        return F.coalesce(F.col(column), F.raise_error(message)).alias(column)
+
+    return checked.select(*[required(c) if c in PUBLISH_ORDERS.required else F.col(c) for c in PUBLISH_ORDERS.columns])
 
 
 def publish_fact_stream(
     spark: SparkSession,
     folder: str,
     headers: DataFrame,
+    product: DataFrame,
     target: str,
     checkpoint: str,
     available_now: bool = True,
@@ -71,7 +82,7 @@ def publish_fact_stream(
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Extend the published fact at ``target`` as line files arrive."""
-    fact = fact_stream(read_line_files(spark, folder, max_files_per_trigger), headers)
+    fact = fact_stream(read_line_files(spark, folder, max_files_per_trigger), headers, product)
     writer = fact.writeStream.format("parquet").option("path", target).option("checkpointLocation", checkpoint).outputMode("append")
     return _start(writer, available_now, processing_time)
 
@@ -114,6 +125,7 @@ def publish_report_snapshots(
     snapshot again."""
 
     def publish(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()  # else each report would run the aggregate's last stage again
         run = warehouse.new_run()
         entries = []
         for name, build in reports.items():
@@ -122,6 +134,7 @@ def publish_report_snapshots(
             build(batch).observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(location)
             entries.append(TableEntry("publish", name, location, int(obs.get["rows"])))
         warehouse.commit(entries)
+        batch.unpersist()
 
     writer = aggregate.writeStream.outputMode("complete").option("checkpointLocation", checkpoint).foreachBatch(publish)
     return _start(writer, available_now, processing_time)

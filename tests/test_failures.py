@@ -116,3 +116,39 @@ def test_well_quoted_lines_pass_the_quoting_check(spark, scratch):
         # made up: quoted commas, doubled quotes, empty quoted and unquoted fields, padding
         f.write('a,b,c\n1,"x, y","say ""hi"""\n2,,""\n3, padded ," q "\n\n')
     assert quoting_errors(spark, folder) == []
+
+
+def test_a_quoted_field_may_be_long(spark, scratch):
+    """A made-up field of 100,000 characters with doubled quotes."""
+    from refinery.sources.csv import quoting_errors
+
+    os.makedirs(f"{scratch}/long")
+    with open(f"{scratch}/long/a.csv", "w", encoding="utf-8") as f:
+        f.write('a,b\n1,"' + 'x""' * 33_334 + '"\n')
+    assert quoting_errors(spark, f"{scratch}/long") == []
+
+
+def test_lines_loaded_alone_need_their_orders(spark, scratch):
+    from refinery.jobs import load_tables
+
+    wh = Warehouse(spark, scratch)
+    with pytest.raises(pipeline.ContractViolation, match="unknown order"):
+        load_tables(spark, wh, fixtures.raw_frames(spark, **CASES["unknown order"]), "store_sales_order_detail")
+    assert wh.catalog(refresh=True) == {}
+
+
+def test_headers_load_without_good_products(spark, scratch):
+    from refinery.jobs import load_tables
+
+    wh = Warehouse(spark, scratch)
+    load_tables(spark, wh, fixtures.raw_frames(spark, **CASES["make flag maybe"]), "store_sales_order_header")
+    assert {name for _, name in wh.catalog()} == {"store_sales_order_header"}
+
+
+def test_a_failed_run_from_csv_keeps_the_last_good_tables(spark, scratch):
+    wh = Warehouse(spark, f"{scratch}/warehouse")
+    pipeline.run_end_to_end(spark, wh, fixtures.write_fixture_csv(f"{scratch}/good"))
+    before = wh.catalog()
+    with pytest.raises(pipeline.ContractViolation):
+        pipeline.run_end_to_end(spark, wh, fixtures.write_fixture_csv(f"{scratch}/bad", **CASES["quantity 1.5"]))
+    assert wh.catalog(refresh=True) == before and wh.table("publish", "publish_orders").count() == 8

@@ -5,6 +5,8 @@ import os
 from decimal import Decimal
 
 
+import pytest
+
 from refinery.contracts import RAW_LINES
 from refinery.operators.ranking import top_with_ties
 from refinery.plans import pipeline, reports, stages
@@ -61,11 +63,11 @@ def test_streamed_fact_and_reports_equal_the_batch_results(spark, scratch):
     watched = f"{scratch}/in"
     _line_files(watched, [fixtures.LINES[:2], fixtures.LINES[2:5], fixtures.LINES[5:]])
 
-    streaming.publish_fact_stream(spark, watched, headers, f"{scratch}/fact", f"{scratch}/c1", max_files_per_trigger=1).awaitTermination()
+    streaming.publish_fact_stream(spark, watched, headers, product, f"{scratch}/fact", f"{scratch}/c1", max_files_per_trigger=1).awaitTermination()
     batch = stages.publish_orders(stages.store_lines(raw.lines), headers)
     assert sorted(map(tuple, spark.read.parquet(f"{scratch}/fact").select(*batch.columns).collect())) == sorted(map(tuple, batch.collect()))
 
-    fact = streaming.fact_stream(streaming.read_line_files(spark, watched, 1), headers)
+    fact = streaming.fact_stream(streaming.read_line_files(spark, watched, 1), headers, product)
     wh = Warehouse(spark, f"{scratch}/reports")
     streaming.publish_report_snapshots(
         streaming.revenue_stream(fact, product),
@@ -79,7 +81,7 @@ def test_streamed_fact_and_reports_equal_the_batch_results(spark, scratch):
     assert sorted(map(tuple, wh.table("publish", "revenue").collect())) == sorted(map(tuple, want))
 
     lead_wh = Warehouse(spark, f"{scratch}/lead")
-    fact2 = streaming.fact_stream(streaming.read_line_files(spark, watched, 2), headers)
+    fact2 = streaming.fact_stream(streaming.read_line_files(spark, watched, 2), headers, product)
     streaming.publish_report_snapshots(
         streaming.lead_time_stream(fact2, product), lead_wh, {"lead": lambda b: b}, f"{scratch}/c3"
     ).awaitTermination()
@@ -88,8 +90,6 @@ def test_streamed_fact_and_reports_equal_the_batch_results(spark, scratch):
 
 
 def test_a_ragged_line_stops_the_stream(spark, scratch):
-    import pytest
-
     watched = f"{scratch}/in"
     _line_files(watched, [fixtures.LINES[:3]])
     with open(os.path.join(watched, "lines-0.csv"), "a", encoding="utf-8") as f:
@@ -97,3 +97,28 @@ def test_a_ragged_line_stops_the_stream(spark, scratch):
     query = streaming.ingest_line_files(spark, watched, f"{scratch}/raw", f"{scratch}/ckpt")
     with pytest.raises(Exception):
         query.awaitTermination()
+
+
+# Lines made up for the test, each breaking one rule of the batch load.
+BAD_LINES = {
+    "unknown order": "99,77,1,1,1,0",
+    "unknown product": "1,77,1,12345,1,0",
+    "no quantity": "1,77,,1,1,0",
+    "field missing": "1,77,1,1,1",
+    "field too many": "1,77,1,1,1,0,9",
+}
+
+
+@pytest.mark.parametrize("case", sorted(BAD_LINES))
+def test_a_bad_line_stops_the_report_and_publishes_nothing(spark, scratch, case):
+    raw = fixtures.raw_frames(spark)
+    headers, product = stages.store_headers(raw.headers), stages.publish_product(stages.store_products(raw.products))
+    _line_files(f"{scratch}/in", [fixtures.LINES[:3]])
+    with open(f"{scratch}/in/lines-0.csv", "a", encoding="utf-8") as f:
+        f.write(BAD_LINES[case] + "\n")
+    fact = streaming.fact_stream(streaming.read_line_files(spark, f"{scratch}/in"), headers, product)
+    warehouse = Warehouse(spark, f"{scratch}/reports")
+    query = streaming.publish_report_snapshots(streaming.revenue_stream(fact, product), warehouse, {"revenue": lambda b: b}, f"{scratch}/c")
+    with pytest.raises(Exception):
+        query.awaitTermination()
+    assert warehouse.catalog(refresh=True) == {}
