@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from refinery.llm.textarrays import text_slices
 
 #: Words and pieces whose ids a worker remembers before it starts anew; about 150 bytes each.
-CACHED = 1_000_000
+CACHED = 500_000
 #: No id has such bytes, as ids stay below 2**24.
 _SEPARATOR = b"\xff\xff\xff\xff"
 _NO_RANK = np.int64(1) << 40

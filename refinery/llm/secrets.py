@@ -72,11 +72,16 @@ def _pair(text: Column, i: Column) -> Column:
 
 
 def log_ratios(random: dict[int, int], ordinary: dict[int, int]) -> list[float]:
-    """log P(next | previous, random) / P(next | previous, ordinary) for each pair, add-one smoothed."""
+    """log P(next | previous, random) / P(next | previous, ordinary) for each pair.  A pair's frequency is
+    smoothed with ``CHARS`` pairs that follow the frequency of the next character alone."""
 
     def model(counts: dict[int, int]) -> list[float]:
-        sums = [CHARS + sum(counts.get(a * CHARS + b, 0) for b in range(CHARS)) for a in range(CHARS)]
-        return [log((counts.get(p, 0) + 1) / sums[p // CHARS]) for p in range(CHARS * CHARS)]
+        before, after, chars = [0] * CHARS, [1] * CHARS, range(CHARS)
+        for pair, n in counts.items():
+            before[pair // CHARS] += n
+            after[pair % CHARS] += n
+        share = [n / sum(after) for n in after]
+        return [log((counts.get(a * CHARS + b, 0) + CHARS * share[b]) / (before[a] + CHARS)) for a in chars for b in chars]
 
     return [r - o for r, o in zip(model(random), model(ordinary), strict=True)]
 

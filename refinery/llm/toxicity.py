@@ -92,8 +92,8 @@ def fit(toxic: pa.Array, unlabelled: pa.Array, prior: float, steps: int = 400, r
 
 
 def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> ToxicityModel | None:
-    """Fit on at most ``TOXIC_TEXTS`` texts labelled toxic and ``UNLABELLED_TEXTS`` others, chosen by a
-    hash of the id; the prior is the toxic share of all labels.  None without a toxic example."""
+    """Fit on at most ``TOXIC_TEXTS`` texts labelled toxic and ``UNLABELLED_TEXTS`` of all, chosen by a hash
+    of the id; the prior is the toxic share of all labels.  None without a toxic example."""
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where("text IS NOT NULL")
     known = labels.select(F.col("doc_id").alias("label_id"), "toxic").where("toxic IS NOT NULL")
     prior = known.agg(F.avg(F.col("toxic").cast("double"))).collect()[0][0]
@@ -101,13 +101,13 @@ def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
         return None
     draw = F.xxhash64(F.col("id"), F.lit("toxicity sample"))
     toxic = known.where("toxic = 1").select(F.col("label_id").alias("id")).distinct()
-    others = texts.select("id").join(toxic, "id", "left_anti")
 
     def read(ids: DataFrame, most: int) -> pa.Array:
         few = F.broadcast(ids.orderBy(draw, "id").limit(most))  # at most ``most`` ids
         return texts.join(few, "id", "left_semi").toArrow().sort_by([("id", "ascending"), ("text", "ascending")])["text"].combine_chunks()
 
-    examples, unlabelled = read(toxic, TOXIC_TEXTS), read(others, UNLABELLED_TEXTS)
+    # Unlabelled text is drawn from all texts, so that its hidden toxic share is the prior.
+    examples, unlabelled = read(toxic, TOXIC_TEXTS), read(texts.select("id"), UNLABELLED_TEXTS)
     if not len(examples) or not len(unlabelled):
         return None
     return fit(examples, unlabelled, min(prior, 0.99))
