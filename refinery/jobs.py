@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from refinery.contracts import PUBLISH_ORDERS, PUBLISH_PRODUCT, STORE_HEADERS, STORE_LINES, STORE_PRODUCTS
-from refinery.plans import checks, exploration, pipeline, reports, stages
+from refinery.plans import checks, customers, exploration, pipeline, reports, stages
 from refinery.sources.extracts import RawTables, read_extracts
 from refinery.sources.warehouse import TableEntry, Warehouse
 
@@ -78,6 +78,31 @@ def jersey_corrections(spark: SparkSession, source_dir: str) -> DataFrame:
     return stages.jersey_corrections(_raw(spark, source_dir).products)
 
 
+def lead_time_by_salesperson(spark: SparkSession, source_dir: str) -> DataFrame:
+    return customers.lead_time_by_salesperson(stages.store_headers(_raw(spark, source_dir).headers))
+
+
+def margin_by_product(spark: SparkSession, source_dir: str) -> DataFrame:
+    return customers.margin_by_product(*_published(spark, source_dir))
+
+
+def customer_retention_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    return customers.customer_retention_by_month(stages.store_headers(_raw(spark, source_dir).headers))
+
+
+def open_orders_by_day(spark: SparkSession, source_dir: str) -> DataFrame:
+    return customers.open_orders_by_day(stages.store_headers(_raw(spark, source_dir).headers))
+
+
+def returns_with_purchase(spark: SparkSession, source_dir: str) -> DataFrame:
+    raw = _raw(spark, source_dir)
+    return customers.returns_with_purchase(stages.store_headers(raw.headers), stages.store_lines(raw.lines))
+
+
+def products_bought_together(spark: SparkSession, source_dir: str) -> DataFrame:
+    return customers.products_bought_together(stages.store_lines(_raw(spark, source_dir).lines))
+
+
 # -- constraint checks ---------------------------------------------------------------------------
 def not_null_violations(spark: SparkSession, source_dir: str) -> DataFrame:
     return checks.not_null_violations(_raw(spark, source_dir))
@@ -165,7 +190,7 @@ def load_tables(spark: SparkSession, warehouse: Warehouse, raw: RawTables, table
     """Run the loads ``table_name`` depends on, check them, publish them together and return
     the published table."""
     results = pipeline.transform(spark, raw, warehouse.new_run(), {table_name})
-    warehouse.commit([TableEntry(r.contract.layer, r.contract.name, r.location, r.rows) for r in results])
+    warehouse.commit(pipeline.table_entries(results))
     layer = next(r.contract.layer for r in results if r.contract.name == table_name)
     return warehouse.table(layer, table_name)
 
@@ -194,6 +219,19 @@ def load_publish_orders(spark: SparkSession, source_dir: str) -> DataFrame:
     return _load(spark, source_dir, PUBLISH_ORDERS.name)
 
 
+def publish_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load the orders and publish the customer dimension built from them in the same commit."""
+    warehouse = Warehouse.in_work_root(spark)
+    run = warehouse.new_run()
+    results = pipeline.transform(spark, _raw(spark, source_dir), run, {PUBLISH_ORDERS.name})
+    written = {r.contract.name: spark.read.parquet(r.location) for r in results}
+    location = run.location("publish", "publish_customers")
+    customers.customers(written[STORE_HEADERS.name], written[PUBLISH_ORDERS.name]).write.parquet(location)
+    rows = spark.read.parquet(location).count()
+    warehouse.commit([*pipeline.table_entries(results), TableEntry("publish", "publish_customers", location, rows)])
+    return warehouse.table("publish", "publish_customers")
+
+
 def run_transform_load(spark: SparkSession, source_dir: str) -> DataFrame:
     """The five loads as one all-or-nothing run; returns rows written per load."""
     return pipeline.run_transform_load(spark, Warehouse.in_work_root(spark), _raw(spark, source_dir))

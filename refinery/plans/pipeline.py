@@ -58,7 +58,7 @@ class StageResult:
     rows: int
 
 
-def _write_observed(df: DataFrame, contract: TableContract, location: str) -> tuple[int, list[str]]:
+def write_checked(df: DataFrame, contract: TableContract, location: str) -> tuple[int, list[str]]:
     """Write the contract's columns of ``df`` and return (rows, problems found on the way)."""
     metrics: list[Column] = [F.count(F.lit(1)).alias("rows")]
     for c in contract.required:
@@ -108,7 +108,7 @@ class LoadRun:
 
     def _load(self, stage: int, contract: TableContract, df: DataFrame, raw_examples=None) -> tuple[str, int, list[str]]:
         location = self.run.location(contract.layer, contract.name)
-        rows, problems = _write_observed(df, contract, location)
+        rows, problems = write_checked(df, contract, location)
         if problems and raw_examples is not None:
             problems += [f"example: {x}" for x in _examples(raw_examples())]
         return location, rows, problems
@@ -232,7 +232,7 @@ def audit_frame(spark: SparkSession, results: list[StageResult]) -> DataFrame:
     )
 
 
-def _entries(results: list[StageResult]) -> list[TableEntry]:
+def table_entries(results: list[StageResult]) -> list[TableEntry]:
     return [TableEntry(r.contract.layer, r.contract.name, r.location, r.rows) for r in results]
 
 
@@ -242,7 +242,7 @@ def run_transform_load(spark: SparkSession, warehouse: Warehouse, raw: RawTables
     A rerun, or a run after an interrupted one, starts in a fresh run folder and replaces all
     five tables in one commit, so it gives the same tables as a single clean run."""
     results = transform(spark, raw, warehouse.new_run())
-    warehouse.commit(_entries(results))
+    warehouse.commit(table_entries(results))
     return audit_frame(spark, results)
 
 
@@ -296,7 +296,7 @@ def run_end_to_end(spark: SparkSession, warehouse: Warehouse, csv_paths: Mapping
     leaves readers every table as it was."""
     run = warehouse.new_run()
     extracted = [_ingest(spark, run, contract, csv_paths) for contract in (RAW_PRODUCTS, RAW_HEADERS, RAW_LINES)]
-    entries = extracted + _entries(transform(spark, RawTables(*[spark.read.parquet(t.location) for t in extracted]), run))
+    entries = extracted + table_entries(transform(spark, RawTables(*[spark.read.parquet(t.location) for t in extracted]), run))
     warehouse.commit(entries, drop_layers=LAYERS)
     tables = spark.createDataFrame([(t.layer, t.table_name, t.rows) for t in entries], "layer string, table_name string, rows bigint")
     orders = warehouse.table("publish", PUBLISH_ORDERS.name)

@@ -4,11 +4,12 @@ Each stage is a pure function of its input DataFrames.  With ``strict`` a value
 convert raises when the row is computed, so a bad value can never silently become NULL.  With
 ``flags`` the stage instead returns NULL for such values and adds boolean columns that mark
 every cast failure and over-length text; the pipeline counts those flags while it writes, so the
-checks cost no extra pass.
+checks cost no extra pass.  ``keep`` names further columns of the raw table to carry along.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -133,13 +134,13 @@ def mark_product_survivors(raw_products: DataFrame, flag: str = "kept") -> DataF
     return mark_first(raw_products, ["ProductID"], _survivor_order(), flag)
 
 
-def store_products(raw_products: DataFrame, strict: bool = True, flags: bool = False) -> DataFrame:
+def store_products(raw_products: DataFrame, strict: bool = True, flags: bool = False, keep: Sequence[Column] = ()) -> DataFrame:
     """Deduplicate, type and clean the product extract, then correct the jerseys' subcategory
     (in the same projection, so the table is built in one pass)."""
     column, old, new = JERSEY_FIX
     product_id = PRODUCT_MAPPING[0].conversion.value(F.col(PRODUCT_MAPPING[0].raw))
     fix = {column: lambda value: corrected(product_id, JERSEY_IDS, value, old, new)}
-    return product_survivors(raw_products).select(*_typed_columns(PRODUCT_MAPPING, STORE_PRODUCTS, strict, flags, fix))
+    return product_survivors(raw_products).select(*_typed_columns(PRODUCT_MAPPING, STORE_PRODUCTS, strict, flags, fix), *keep)
 
 
 def jersey_corrections(raw_products: DataFrame) -> DataFrame:
@@ -149,14 +150,14 @@ def jersey_corrections(raw_products: DataFrame) -> DataFrame:
     return correction_log(typed, "product_id", JERSEY_IDS, *JERSEY_FIX)
 
 
-def store_headers(raw_headers: DataFrame, strict: bool = True, flags: bool = False) -> DataFrame:
+def store_headers(raw_headers: DataFrame, strict: bool = True, flags: bool = False, keep: Sequence[Column] = ()) -> DataFrame:
     """Type the order headers, repairing month-only order dates; no deduplication."""
-    return raw_headers.select(*_typed_columns(HEADER_MAPPING, STORE_HEADERS, strict, flags))
+    return raw_headers.select(*_typed_columns(HEADER_MAPPING, STORE_HEADERS, strict, flags), *keep)
 
 
-def store_lines(raw_lines: DataFrame, strict: bool = True, flags: bool = False) -> DataFrame:
+def store_lines(raw_lines: DataFrame, strict: bool = True, flags: bool = False, keep: Sequence[Column] = ()) -> DataFrame:
     """Type the order lines; negative (return) quantities are kept."""
-    return raw_lines.select(*_typed_columns(LINE_MAPPING, STORE_LINES, strict, flags))
+    return raw_lines.select(*_typed_columns(LINE_MAPPING, STORE_LINES, strict, flags), *keep)
 
 
 def publish_product(products: DataFrame) -> DataFrame:
