@@ -1,7 +1,7 @@
 """Connected components of a link table by alternating large-star and small-star steps.
 
-Each step is a map-side combined aggregate and a join on the node, so a hub with a large share of
-all links never gathers in one task, and the number of steps grows with the logarithm of the
+Each step is a map-side combined aggregate and a join on the node that broadcasts hubs, so a hub with a large
+share of all links never gathers in one task, and the number of steps grows with the logarithm of the
 longest chain.
 """
 
@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from refinery.llm.skew import join_groups
 from refinery.llm.storage import stored
 
 
@@ -27,8 +28,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     before, now = None, _fingerprint(edges)
     while now != before and now[0]:
         both = edges.union(edges.select("root", "node")).toDF("node", "other")
-        least = both.groupBy("node").agg(F.least("node", F.min("other")).alias("root"))
-        large = both.where("other > node").join(least, "node").select(F.col("other").alias("node"), "root").distinct()
+        least = both.groupBy("node").agg(F.least("node", F.min("other")).alias("root"), F.count("*").alias("links"))
+        large = join_groups(both.where("other > node"), least, "node", "links", 2 * now[0]).select(F.col("other").alias("node"), "root").distinct()
         lowest = large.groupBy("node").agg(F.min("root").alias("lowest"))
         moved = large.join(lowest, "node").where("root <> lowest").select(F.col("root").alias("node"), F.col("lowest").alias("root"))
         edges = stored(moved.union(lowest).distinct(), "links")

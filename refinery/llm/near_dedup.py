@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from refinery.llm.components import connected_components
 from refinery.llm.shingles import shingle_sets
+from refinery.llm.skew import join_groups
 from refinery.llm.storage import stored
 from refinery.operators.joins import broadcast_if_small
 
@@ -154,7 +155,7 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     nodes = (
         sets.where("n_shingles > 0 AND doc_id IS NOT NULL")
         .groupBy("set_key", "n_shingles", "signature")
-        .agg(F.min("doc_id").alias("node_id"))
+        .agg(F.min("doc_id").alias("node_id"), F.count("*").alias("copies"))
     )
     forest = nodes.select("node_id", "n_shingles", "signature").mapInArrow(
         _plant, "tree int, key binary, doc_id long, n_shingles long, sketch binary"
@@ -175,10 +176,11 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
         .mapInArrow(_confirmed(width, percent), "a long, b long")
     )
     roots = connected_components(links)
-    members = nodes.join(roots, F.col("node_id") == F.col("node"), "left").select(
-        F.col("set_key").alias("member_key"), F.coalesce("root", "node_id").alias("root")
-    )
+    members = nodes.join(roots, F.col("node_id") == F.col("node"), "left").select("set_key", "copies", F.coalesce("root", "node_id").alias("root"))
+    # Texts without words all have one key but no group, so they take no part in the join.
+    own = sets.select("doc_id", "n_shingles", "set_key")
+    grouped = join_groups(own.where("n_shingles > 0"), stored(members, "members"), "set_key", "copies", sets.count(), "left")
     component = F.coalesce("root", "doc_id")
-    return sets.join(members, F.col("set_key") == F.col("member_key"), "left").select(
+    return grouped.unionByName(own.where("n_shingles = 0"), allowMissingColumns=True).select(
         "doc_id", "n_shingles", component.alias("component_id"), F.coalesce(F.col("doc_id") == component, F.lit(False)).alias("kept")
     )
