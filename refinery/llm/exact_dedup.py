@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from refinery.llm import golomb
+from refinery.llm.skew import join_groups
 from refinery.llm.storage import stored
 from refinery.operators.joins import broadcast_if_small
 
@@ -103,9 +104,9 @@ def exact_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
         .agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size"), F.min("text").alias("first"), F.max("text").alias("last"))
         # Equal digests of different texts would be a broken hash, not a duplicate.
         .where(F.when(F.col("first") == F.col("last"), F.lit(True)).otherwise(F.raise_error(F.lit("texts differ under one digest")).cast("boolean")))
-        .select("group_digest", "keep_id", "group_size")
+        .select(F.col("group_digest").alias("digest"), "keep_id", "group_size")
     )
-    return digests.join(compared, F.col("digest") == F.col("group_digest"), "left").select(
+    return join_groups(digests, stored(compared, "groups"), "digest", "group_size", n, "left").select(
         "doc_id",
         F.coalesce("keep_id", "doc_id").alias("keep_id"),
         F.coalesce("group_size", F.lit(1)).cast("long").alias("group_size"),
