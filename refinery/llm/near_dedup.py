@@ -15,9 +15,12 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -33,6 +36,8 @@ TREES = 32
 KEY_DEPTH, LEAST_DEPTH = 8, 3
 #: Most central nodes of a region that all its nodes are compared with.
 LEADERS = 3
+#: Most central nodes that a partition proposes as leaders of a region it shares with others.
+PROPOSED = 16
 #: Candidates whose signatures agree less than this below the threshold are not confirmed; the
 #: estimate's standard error is about 0.055, so a true link is lost with odds below 1 in 5,000.
 ESTIMATE_SLACK = 0.2
@@ -40,6 +45,11 @@ ESTIMATE_SLACK = 0.2
 _SEEDS = np.random.default_rng(5).integers(1, 2**63, COMPONENTS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _ORDERS = np.array([np.random.default_rng([7, tree]).permutation(COMPONENTS)[:KEY_DEPTH] for tree in range(TREES)])
 
+_BLOBS = [("ids", pa.binary()), ("sizes", pa.binary()), ("sketches", pa.binary())]
+#: Candidate pairs, and with ``region`` the sections of regions, whose first and last node are a and b.
+_FOUND = pa.schema([("a", pa.int64()), ("b", pa.int64()), ("region", pa.int64()), ("start", pa.binary()), ("counts", pa.binary()), *_BLOBS])
+_LEADERS = pa.schema([("region", pa.int64()), ("bounds", pa.list_(pa.struct([("a", pa.int64()), ("b", pa.int64())]))), *_BLOBS])
+
 
 def signature(shingles: np.ndarray) -> np.ndarray:
     """The minimum of each hash function over a set of shingle hashes."""
@@ -84,8 +94,50 @@ def _plant(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
+class _Nodes(NamedTuple):
+    ids: np.ndarray
+    sizes: np.ndarray
+    sketches: np.ndarray
+
+    def at(self, rows: np.ndarray) -> _Nodes:
+        return _Nodes(*(column[rows] for column in self))
+
+
+def _unpacked(packed: np.ndarray) -> np.ndarray:
+    return np.stack([packed >> 4, packed & 15], axis=2).reshape(len(packed), COMPONENTS)
+
+
+def _close_pairs(threshold: float, x: _Nodes, y: _Nodes) -> np.ndarray:
+    """The pairs of x and y, row by row, that may be linked, as ids with the smaller first."""
+    close = (x.ids != y.ids) & ((x.sketches == y.sketches).mean(axis=1) >= threshold - ESTIMATE_SLACK)
+    close &= np.minimum(x.sizes, y.sizes) >= threshold * np.maximum(x.sizes, y.sizes) - 1e-9
+    return np.sort(np.stack([x.ids[close], y.ids[close]], axis=1), axis=1)
+
+
+def _region_names(tree: np.ndarray, prefix: np.ndarray) -> np.ndarray:
+    """A 64-bit name for each tree and prefix; the prefix's components are the last axis."""
+    name = tree.astype(np.uint64) + np.uint64(1)
+    for c in range(prefix.shape[-1]):
+        name = (name ^ prefix[..., c].astype(np.uint64)) * np.uint64(0x9E3779B97F4A7C15)
+        name ^= name >> np.uint64(32)
+    return name.view(np.int64)
+
+
+def _agreement(counts: np.ndarray, sketches: np.ndarray) -> np.ndarray:
+    """How often the nodes counted by component and value agree with each sketch."""
+    return sum(counts[c][sketches[:, c]] for c in range(COMPONENTS))
+
+
+def _section(name: int, start: bytes, nodes: _Nodes) -> dict:
+    """What one partition knows of a region that may go on in others."""
+    counts = np.stack([np.bincount(nodes.sketches[:, c], minlength=16) for c in range(COMPONENTS)])
+    best = nodes.at(np.lexsort((nodes.ids, -_agreement(counts, nodes.sketches)))[:PROPOSED])
+    blobs = {"counts": counts, "ids": best.ids, "sizes": best.sizes, "sketches": best.sketches}
+    return {"a": nodes.ids[0], "b": nodes.ids[-1], "region": name, "start": start} | {k: v.tobytes() for k, v in blobs.items()}
+
+
 def _neighbours(threshold: float):
-    """Candidate pairs among nodes sorted by tree and key."""
+    """Candidate pairs among nodes sorted by tree and key, and the sections of regions at both ends."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts = [b for b in batches if len(b)]
@@ -93,40 +145,103 @@ def _neighbours(threshold: float):
             return
         rows = pa.Table.from_batches(parts)
         wide = lambda name, kind: np.frombuffer(b"".join(rows[name].to_pylist()), kind).reshape(len(rows), -1)
-        tree, keys, ids, sizes = rows["tree"].to_numpy(), wide("key", ">u2"), rows["doc_id"].to_numpy(), rows["n_shingles"].to_numpy()
-        packed = wide("sketch", np.uint8)
-        sketch = np.stack([packed >> 4, packed & 15], axis=2).reshape(len(rows), COMPONENTS)
+        tree, keys = rows["tree"].to_numpy(), wide("key", ">u2")
+        nodes = _Nodes(rows["doc_id"].to_numpy(), rows["n_shingles"].to_numpy(), _unpacked(wide("sketch", np.uint8)))
         common = np.cumprod(keys[1:] == keys[:-1], axis=1).sum(axis=1) * (tree[1:] == tree[:-1])
-        found = []
-
-        def compare(x: np.ndarray, y: np.ndarray) -> None:
-            agree = (sketch[x] == sketch[y]).mean(axis=1)
-            close = (ids[x] != ids[y]) & (agree >= threshold - ESTIMATE_SLACK)
-            close &= np.minimum(sizes[x], sizes[y]) >= threshold * np.maximum(sizes[x], sizes[y]) - 1e-9
-            found.append(np.sort(np.stack([ids[x[close]], ids[y[close]]], axis=1), axis=1))
-
         near = np.flatnonzero(common >= LEAST_DEPTH)
-        compare(near, near + 1)
+        found = [_close_pairs(threshold, nodes.at(near), nodes.at(near + 1))]
         region = np.concatenate([[0], np.cumsum(common < LEAST_DEPTH)])
         crowded = np.flatnonzero(np.bincount(region)[region] > 2)
         if len(crowded):
-            _, region = np.unique(region[crowded], return_inverse=True)
+            _, of = np.unique(region[crowded], return_inverse=True)
             central = np.zeros(len(crowded), np.int64)
             for c in range(COMPONENTS):  # how many nodes of the region have the same value
-                value = region * 16 + sketch[crowded, c]
+                value = of * 16 + nodes.sketches[crowded, c]
                 central += np.bincount(value)[value]
-            order = np.lexsort((ids[crowded], -central, region))
-            starts = np.flatnonzero(np.diff(region[order], prepend=-1))
+            order = np.lexsort((nodes.ids[crowded], -central, of))
+            starts = np.flatnonzero(np.diff(of[order], prepend=-1))
             members = np.diff(starts, append=len(order))
             for rank in range(LEADERS):
                 leader = crowded[order[starts + np.minimum(rank, members - 1)]]
-                compare(crowded, leader[region])
+                found.append(_close_pairs(threshold, nodes.at(crowded), nodes.at(leader[of])))
         pairs = np.unique(np.concatenate(found), axis=0)
-        yield pa.record_batch([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], names=["a", "b"])
+        yield pa.RecordBatch.from_pydict({"a": pairs[:, 0], "b": pairs[:, 1]} | {f.name: pa.nulls(len(pairs), f.type) for f in list(_FOUND)[2:]}, _FOUND)
+        sections = []
+        for end in {0, int(region[-1])}:
+            own = np.flatnonzero(region == end)
+            name = _region_names(tree[own[:1]], keys[own[:1], :LEAST_DEPTH])[0]
+            sections.append(_section(name, keys[own[0]].tobytes(), nodes.at(own)))
+        yield pa.RecordBatch.from_pylist(sections, _FOUND)
+
+    return run
+
+
+def _leaders(sections: pa.Table) -> pa.Table:
+    """The most central nodes of a region that several partitions share, and the pairs next to each other across their bounds."""
+    parts = sorted(sections.to_pylist(), key=lambda s: (s["start"], s["a"]))
+    if len(parts) == 1:
+        return _LEADERS.empty_table()
+    joined = lambda name, kind: np.frombuffer(b"".join(s[name] for s in parts), kind)
+    nodes = _Nodes(joined("ids", np.int64), joined("sizes", np.int64), joined("sketches", np.uint8).reshape(-1, COMPONENTS))
+    counts = joined("counts", np.int64).reshape(len(parts), COMPONENTS, 16).sum(axis=0)
+    best = nodes.at(np.resize(np.lexsort((nodes.ids, -_agreement(counts, nodes.sketches)))[:LEADERS], LEADERS))
+    blobs = {k: v.tobytes() for k, v in best._asdict().items()}
+    bounds = [{"a": min(x["b"], y["a"]), "b": max(x["b"], y["a"])} for x, y in pairwise(parts)]
+    return pa.Table.from_pylist([{"region": parts[0]["region"], "bounds": bounds} | blobs], _LEADERS)
+
+
+def _meetings(threshold: float, shared: Broadcast):
+    """Candidate pairs of every node with the leaders of its regions that several partitions share."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        regions, leaders = shared.value
+        for batch in batches:
+            for rows in (batch.slice(i, 1000) for i in range(0, len(batch), 1000)):
+                full = np.frombuffer(b"".join(rows.column(2).to_pylist()), np.uint32).reshape(len(rows), COMPONENTS)
+                nodes = _Nodes(rows.column(0).to_numpy(), rows.column(1).to_numpy(), (full & 15).astype(np.uint8))
+                names = _region_names(np.arange(TREES), full[:, _ORDERS[:, :LEAST_DEPTH]] >> 16)
+                at = np.minimum(np.searchsorted(regions, names), len(regions) - 1)
+                node, tree = np.nonzero(regions[at] == names)
+                first = at[node, tree] * LEADERS
+                found = [_close_pairs(threshold, nodes.at(node), leaders.at(first + rank)) for rank in range(LEADERS)]
+                pairs = np.unique(np.concatenate(found), axis=0)
+                yield pa.record_batch([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], names=["a", "b"])
 
     return run
 
 
+def _candidates(nodes: DataFrame, threshold: float) -> DataFrame:
+    """Distinct pairs of nodes that may be linked.
+
+    A region may lie in several partitions of the sorted forest.  Each of them then proposes its most
+    central nodes, the region's leaders are chosen among all proposals, and all its nodes meet them."""
+    forest = nodes.mapInArrow(_plant, "tree int, key binary, doc_id long, n_shingles long, sketch binary")
+    found = stored(
+        forest.repartitionByRange("tree", "key", "doc_id")
+        .sortWithinPartitions("tree", "key", "doc_id")
+        .mapInArrow(
+            _neighbours(threshold),
+            "a long, b long, region long, start binary, counts binary, ids binary, sizes binary, sketches binary",
+        ),
+        "neighbours",
+    )
+    leaders = stored(
+        found.where("region IS NOT NULL")
+        .groupBy("region")
+        .applyInArrow(_leaders, "region long, bounds array<struct<a:long,b:long>>, ids binary, sizes binary, sketches binary"),
+        "leaders",
+    )
+    pairs = found.where("region IS NULL").select("a", "b").union(leaders.select(F.inline("bounds")))
+    # A few rows per partition of the forest.
+    chosen = leaders.drop("bounds").orderBy("region").toArrow()
+    if len(chosen):
+        joined = lambda name, kind: np.frombuffer(b"".join(chosen[name].to_pylist()), kind)
+        best = _Nodes(joined("ids", np.int64), joined("sizes", np.int64), joined("sketches", np.uint8).reshape(-1, COMPONENTS))
+        shared = nodes.sparkSession.sparkContext.broadcast((chosen["region"].to_numpy(), best))
+        pairs = pairs.union(nodes.mapInArrow(_meetings(threshold, shared), "a long, b long"))
+    return stored(pairs.distinct(), "candidates")
+
+
 def _confirmed(width: int, percent: int):
     """Pairs whose full shingle sets reach the threshold."""
 
@@ -152,21 +267,13 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     """
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
     sets = stored(rows.mapInArrow(_signatures(width), "doc_id long, n_shingles long, set_key binary, signature binary"), "signatures")
-    nodes = (
+    nodes = stored(
         sets.where("n_shingles > 0 AND doc_id IS NOT NULL")
         .groupBy("set_key", "n_shingles", "signature")
-        .agg(F.min("doc_id").alias("node_id"), F.count("*").alias("copies"))
-    )
-    forest = nodes.select("node_id", "n_shingles", "signature").mapInArrow(
-        _plant, "tree int, key binary, doc_id long, n_shingles long, sketch binary"
-    )
-    pairs = stored(
-        forest.repartitionByRange("tree", "key", "doc_id")
-        .sortWithinPartitions("tree", "key", "doc_id")
-        .mapInArrow(_neighbours(percent / 100), "a long, b long")
-        .distinct(),
-        "candidates",
+        .agg(F.min("doc_id").alias("node_id"), F.count("*").alias("copies")),
+        "nodes",
     )
+    pairs = _candidates(nodes.select("node_id", "n_shingles", "signature"), percent / 100)
     wanted = stored(pairs.select(F.col("a").alias("wanted")).union(pairs.select("b")).distinct(), "compared")
     texts = rows.join(broadcast_if_small(wanted), F.col("doc_id") == F.col("wanted"), "left_semi")
     links = (

@@ -126,6 +126,23 @@ def test_mixture_follows_the_weights(spark):
     assert mixing.mix_sources(docs.limit(0)).count() == 0
 
 
+def test_near_copies_meet_their_original_in_any_partition(spark):
+    """Made-up copies that reach the threshold only with their original, spread over many partitions."""
+    words = [f"w{i}" for i in range(400)]
+    edits = [set(random.Random(n).sample(range(400), 11)) for n in range(400)]
+    copies = [" ".join(f"edit{n}" if i in edited else w for i, w in enumerate(words)) for n, edited in enumerate(edits)]
+    docs = table(spark, [" ".join(words), *copies])
+    kept = {k: spark.conf.get(k) for k in ("spark.sql.shuffle.partitions", "spark.sql.adaptive.coalescePartitions.enabled")}
+    try:
+        spark.conf.set("spark.sql.shuffle.partitions", "400")
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+        got = near_duplicate_groups(docs).where("component_id <> 0").count()
+    finally:
+        for k, v in kept.items():
+            spark.conf.set(k, v)
+    assert got == 0
+
+
 def test_language(spark):
     pick = random.Random(2)
     make = lambda parts: " ".join("".join(pick.choices(parts, k=3)) for _ in range(60))
