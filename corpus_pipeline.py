@@ -19,30 +19,43 @@ from refinery.llm.storage import stored
 from refinery.operators.joins import broadcast_if_small
 
 
-def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """Rows of ``docs`` whose id is not in ``dropped``.  Few ids are broadcast; else both sides shuffle."""
-    ids = stored(dropped.select(F.col("doc_id").alias("dropped_id")).distinct(), "dropped")
-    return docs.join(broadcast_if_small(ids), docs["doc_id"].eqNullSafe(ids["dropped_id"]), "left_anti")
+def _keyed(docs: DataFrame) -> DataFrame:
+    """Every row as one struct with a key of its own, as ids may be missing or repeated.  The table is
+    stored, so that a row has the same key whenever it is read."""
+    return stored(docs.select(F.monotonically_increasing_id().alias("key"), F.struct("*").alias("row")), "keyed")
+
+
+def _without(rows: DataFrame, dropped: DataFrame) -> DataFrame:
+    """Keyed rows whose key is not a ``doc_id`` of ``dropped``.  Few keys are broadcast; else both sides shuffle."""
+    keys = stored(dropped.select(F.col("doc_id").alias("dropped_key")), "dropped")
+    return rows.join(broadcast_if_small(keys), F.col("key") == F.col("dropped_key"), "left_anti").select("row.*")
 
 
 def known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents in a language that the model recognises with confidence."""
-    return _without(docs, language.identify(docs, language.train(docs)).where("rejected"))
+    rows = _keyed(docs)
+    model = language.train(rows, "key", "row.text", "row.lang")
+    return _without(rows, language.identify(rows, model, "key", "row.text").where("rejected"))
 
 
 def distinct_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of equal texts."""
-    return _without(docs, exact_groups(docs).where("NOT kept"))
+    rows = _keyed(docs)
+    return _without(rows, exact_groups(rows, "key", "row.text").where("NOT kept"))
 
 
 def distinct_contents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near copies."""
-    return _without(docs, near_duplicate_groups(docs).where("NOT kept"))
+    rows = _keyed(docs)
+    return _without(rows, near_duplicate_groups(rows, "key", "row.text").where("NOT kept"))
 
 
 def balanced_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents repeated or left out so that large sources weigh less, in random order."""
-    return mix_sources(docs)
+    """Documents repeated or left out so that large sources weigh less, in random order.
+
+    The text takes part in the draw, so that documents without an id are not all left out together."""
+    rows = docs.select(F.xxhash64("doc_id", "text").alias("key"), F.struct("*").alias("row"))
+    return mix_sources(rows, id_col="key", source_col="row.source").select("row.*")
 
 
 def token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
