@@ -19,8 +19,11 @@ from pyspark.sql import functions as F
 from refinery.llm.grams import gram_ids, gram_means
 from refinery.llm.textarrays import utf8_blocks
 
-#: Texts per language that training reads, on average, and the most languages it learns.
-TEXTS_PER_LANGUAGE, MOST_LANGUAGES = 1000, 200
+#: Texts per language that training reads, on average.  Beyond 200 languages they share
+#: ``TRAINING_TEXTS``, but each has ``LEAST_TEXTS`` if it occurs so often.
+TEXTS_PER_LANGUAGE, TRAINING_TEXTS, LEAST_TEXTS = 1000, 200_000, 20
+#: Probabilities that are computed at once.
+CELLS = 4_000_000
 WIDTH, BITS, DIMENSIONS = 3, 14, 16
 UNKNOWN = "und"
 #: Least calibrated probability of a prediction that is not rejected.
@@ -55,7 +58,10 @@ def fit(texts: pa.Array, languages: list[str], epochs: int = 12, rate: float = 4
         counts += [np.unique(ids[a:b], return_counts=True) for a, b in zip(block.offsets[:-1], block.offsets[1:], strict=True)]
     random = np.random.default_rng(3)
     order = random.permutation(len(y))
-    calibration, training = order[: len(y) // 5], order[len(y) // 5 :]
+    _, first = np.unique(y[order], return_index=True)  # one text of every language always trains
+    order = np.concatenate([np.delete(order, first), order[first]])
+    calibrating = min(len(y) // 5, len(y) - len(names))
+    calibration, training = order[:calibrating], order[calibrating:]
     embeddings = random.normal(0, 0.1, ((1 << BITS) + 1, DIMENSIONS)).astype(np.float32)
     weights, bias = random.normal(0, 0.1, (DIMENSIONS, len(names))).astype(np.float32), np.zeros(len(names), np.float32)
 
@@ -88,15 +94,16 @@ def fit(texts: pa.Array, languages: list[str], epochs: int = 12, rate: float = 4
 
 
 def train(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> LanguageModel | None:
-    """Fit a model on the labelled rows, about ``TEXTS_PER_LANGUAGE`` for each of the most frequent
-    ``MOST_LANGUAGES`` languages, chosen by a hash of the id.  None if no row has text and label."""
+    """Fit a model on the labelled rows, about ``TEXTS_PER_LANGUAGE`` for each language that occurs,
+    chosen by a hash of the id.  None if no row has text and label."""
     labelled = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(lang_col).cast("string").alias("lang")).where(
         "lang IS NOT NULL AND text IS NOT NULL"
     )
-    rows = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(MOST_LANGUAGES).collect()
+    rows = labelled.groupBy("lang").count().collect()
     if not rows:
         return None
-    share = F.create_map(*[F.lit(v) for r in rows for v in (r["lang"], TEXTS_PER_LANGUAGE / r["count"])])
+    texts = max(LEAST_TEXTS, min(TEXTS_PER_LANGUAGE, TRAINING_TEXTS / len(rows)))
+    share = F.create_map(*[F.lit(v) for r in rows for v in (r["lang"], texts / r["count"])])
     draw = F.pmod(F.xxhash64(F.col("id"), F.lit("language sample")), F.lit(1 << 30)) / float(1 << 30)
     sample = labelled.where(draw < share[F.col("lang")]).toArrow().sort_by([("id", "ascending"), ("text", "ascending")])
     return fit(sample["text"].combine_chunks(), sample["lang"].to_pylist()) if len(sample) else None
@@ -112,7 +119,8 @@ def identify(docs: DataFrame, model: LanguageModel | None, id_col: str = "doc_id
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = shared.value
-        for batch in batches:
+        step = max(1, CELLS // len(model.languages)) if model else CELLS
+        for batch in (b.slice(i, step) for b in batches for i in range(0, len(b), step)):
             lettered = np.array([t is not None and _has_letter(t) for t in batch.column(1).to_pylist()], bool)
             if model is None:
                 lettered[:] = False

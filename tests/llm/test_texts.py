@@ -167,3 +167,10 @@ def test_toxicity(spark):
     scores = {r.doc_id: r.score for r in toxicity.score(frame.where("doc_id >= 300").union(spark.createDataFrame([(-1, None)], "doc_id long, text string")), model).collect()}
     assert min(s for i, s in scores.items() if i % 5 == 0) > 0.3 > max(s for i, s in scores.items() if i % 5)
     assert toxicity.train(frame, labels.limit(0)) is None and toxicity.score(frame, None).count() == 400
+
+
+def test_every_language_is_learned(spark):
+    """Made-up languages of one word each, the last of which are no more frequent than the others."""
+    rows = [(10 * n + i, f"{n:03}abc".translate(str.maketrans("0123456789", "klmnopqrst")) * 5, f"l{n:03}") for n in range(230) for i in range(2)]
+    model = language.train(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    assert model.languages == [f"l{n:03}" for n in range(230)]
