@@ -3,12 +3,16 @@
 Documents with the same set of word shingles are one node.  Every node has a signature of minimum
 hashes.  Each tree of the forest sorts the nodes by another order of the signature's components, so
 that similar nodes share a long prefix.  In every tree a node is compared with the neighbour of the
-longest common prefix and with the most central nodes of its region; a region is as deep as
-its prefixes agree, so crowded regions are resolved at greater depth.  Central nodes matter in large
+longest common prefix and with the most central nodes of its region.  Central nodes matter in large
 families of near copies, where most members are linked only through the least edited ones.
 
-The number of comparisons is linear in nodes and trees whatever the size of a family, and every link
-is confirmed on the full shingle sets.
+Nodes of crowded regions, which were not compared with all others there, are searched again until a
+round adds no link.  These rounds split the regions at every depth, compare only nodes of different
+groups, and weigh nodes of small groups most, so that the leaders are those nearest to documents still
+outside a large group.
+
+The number of comparisons in a round is linear in nodes and trees whatever the size of a family, and
+every link is confirmed on the full shingle sets.
 """
 
 from __future__ import annotations
@@ -45,9 +49,9 @@ ESTIMATE_SLACK = 0.2
 _SEEDS = np.random.default_rng(5).integers(1, 2**63, COMPONENTS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _ORDERS = np.array([np.random.default_rng([7, tree]).permutation(COMPONENTS)[:KEY_DEPTH] for tree in range(TREES)])
 
-_BLOBS = [("ids", pa.binary()), ("sizes", pa.binary()), ("sketches", pa.binary())]
+_BLOBS = [("ids", pa.binary()), ("sizes", pa.binary()), ("components", pa.binary()), ("sketches", pa.binary())]
 #: Candidate pairs, and with ``region`` the sections of regions, whose first and last node are a and b.
-_FOUND = pa.schema([("a", pa.int64()), ("b", pa.int64()), ("region", pa.int64()), ("start", pa.binary()), ("counts", pa.binary()), *_BLOBS])
+_FOUND = pa.schema([("a", pa.int64()), ("b", pa.int64()), ("region", pa.int64()), ("start", pa.binary()), ("ends", pa.binary()), ("counts", pa.binary()), *_BLOBS])
 _LEADERS = pa.schema([("region", pa.int64()), ("bounds", pa.list_(pa.struct([("a", pa.int64()), ("b", pa.int64())]))), *_BLOBS])
 
 
@@ -89,27 +93,35 @@ def _plant(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     pa.array(np.repeat(rows.column(0).to_numpy(), TREES)),
                     pa.array(np.repeat(rows.column(1).to_numpy(), TREES)),
                     fixed(sketches, COMPONENTS // 2).cast(pa.binary()),
+                    pa.array(np.repeat(rows.column(3).to_numpy(), TREES)),
+                    pa.array(np.repeat(rows.column(4).to_numpy(), TREES)),
                 ],
-                names=["tree", "key", "doc_id", "n_shingles", "sketch"],
+                names=["tree", "key", "doc_id", "n_shingles", "sketch", "component", "members"],
             )
 
 
 class _Nodes(NamedTuple):
     ids: np.ndarray
     sizes: np.ndarray
+    components: np.ndarray
     sketches: np.ndarray
 
     def at(self, rows: np.ndarray) -> _Nodes:
         return _Nodes(*(column[rows] for column in self))
 
+    @staticmethod
+    def joined(rows: list[dict]) -> _Nodes:
+        ids, sizes, components = (np.frombuffer(b"".join(r[k] for r in rows), np.int64) for k in ("ids", "sizes", "components"))
+        return _Nodes(ids, sizes, components, np.frombuffer(b"".join(r["sketches"] for r in rows), np.uint8).reshape(-1, COMPONENTS))
+
 
 def _unpacked(packed: np.ndarray) -> np.ndarray:
     return np.stack([packed >> 4, packed & 15], axis=2).reshape(len(packed), COMPONENTS)
 
 
 def _close_pairs(threshold: float, x: _Nodes, y: _Nodes) -> np.ndarray:
-    """The pairs of x and y, row by row, that may be linked, as ids with the smaller first."""
-    close = (x.ids != y.ids) & ((x.sketches == y.sketches).mean(axis=1) >= threshold - ESTIMATE_SLACK)
+    """The pairs of x and y, row by row, that may link two components, as ids with the smaller first."""
+    close = (x.components != y.components) & ((x.sketches == y.sketches).mean(axis=1) >= threshold - ESTIMATE_SLACK)
     close &= np.minimum(x.sizes, y.sizes) >= threshold * np.maximum(x.sizes, y.sizes) - 1e-9
     return np.sort(np.stack([x.ids[close], y.ids[close]], axis=1), axis=1)
 
@@ -128,16 +140,17 @@ def _agreement(counts: np.ndarray, sketches: np.ndarray) -> np.ndarray:
     return sum(counts[c][sketches[:, c]] for c in range(COMPONENTS))
 
 
-def _section(name: int, start: bytes, nodes: _Nodes) -> dict:
+def _section(name: int, start: bytes, nodes: _Nodes, weights: np.ndarray) -> dict:
     """What one partition knows of a region that may go on in others."""
-    counts = np.stack([np.bincount(nodes.sketches[:, c], minlength=16) for c in range(COMPONENTS)])
+    counts = np.stack([np.bincount(nodes.sketches[:, c], weights, 16) for c in range(COMPONENTS)])
     best = nodes.at(np.lexsort((nodes.ids, -_agreement(counts, nodes.sketches)))[:PROPOSED])
-    blobs = {"counts": counts, "ids": best.ids, "sizes": best.sizes, "sketches": best.sketches}
+    blobs = {"ends": nodes.components[[0, -1]], "counts": counts} | best._asdict()
     return {"a": nodes.ids[0], "b": nodes.ids[-1], "region": name, "start": start} | {k: v.tobytes() for k, v in blobs.items()}
 
 
-def _neighbours(threshold: float):
-    """Candidate pairs among nodes sorted by tree and key, and the sections of regions at both ends."""
+def _neighbours(threshold: float, depths: range):
+    """Candidate pairs among nodes sorted by tree and key, and the sections of regions at both ends.
+    Nodes of crowded regions are also paired with themselves."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts = [b for b in batches if len(b)]
@@ -146,31 +159,37 @@ def _neighbours(threshold: float):
         rows = pa.Table.from_batches(parts)
         wide = lambda name, kind: np.frombuffer(b"".join(rows[name].to_pylist()), kind).reshape(len(rows), -1)
         tree, keys = rows["tree"].to_numpy(), wide("key", ">u2")
-        nodes = _Nodes(rows["doc_id"].to_numpy(), rows["n_shingles"].to_numpy(), _unpacked(wide("sketch", np.uint8)))
+        nodes = _Nodes(*(rows[c].to_numpy() for c in ("doc_id", "n_shingles", "component")), _unpacked(wide("sketch", np.uint8)))
+        weights = 1 / rows["members"].to_numpy().astype(float) ** 2
         common = np.cumprod(keys[1:] == keys[:-1], axis=1).sum(axis=1) * (tree[1:] == tree[:-1])
         near = np.flatnonzero(common >= LEAST_DEPTH)
-        found = [_close_pairs(threshold, nodes.at(near), nodes.at(near + 1))]
-        region = np.concatenate([[0], np.cumsum(common < LEAST_DEPTH)])
-        crowded = np.flatnonzero(np.bincount(region)[region] > 2)
-        if len(crowded):
-            _, of = np.unique(region[crowded], return_inverse=True)
-            central = np.zeros(len(crowded), np.int64)
-            for c in range(COMPONENTS):  # how many nodes of the region have the same value
-                value = of * 16 + nodes.sketches[crowded, c]
-                central += np.bincount(value)[value]
-            order = np.lexsort((nodes.ids[crowded], -central, of))
-            starts = np.flatnonzero(np.diff(of[order], prepend=-1))
-            members = np.diff(starts, append=len(order))
-            for rank in range(LEADERS):
-                leader = crowded[order[starts + np.minimum(rank, members - 1)]]
-                found.append(_close_pairs(threshold, nodes.at(crowded), nodes.at(leader[of])))
+        found, sections = [_close_pairs(threshold, nodes.at(near), nodes.at(near + 1))], []
+        around = np.full(len(rows), len(rows) + 1)
+        for depth in depths:
+            region = np.concatenate([[0], np.cumsum(common < depth)])
+            members = np.bincount(region)[region]
+            if depth == LEAST_DEPTH:
+                found.append(np.repeat(nodes.ids[members > LEADERS + 1, None], 2, axis=1))
+            crowded = np.flatnonzero((members > 2) & (members < around))  # else the leaders are those of the depth before
+            around = members
+            if len(crowded):
+                _, of = np.unique(region[crowded], return_inverse=True)
+                central = np.zeros(len(crowded))
+                for c in range(COMPONENTS):  # the weight of the region's nodes that have the same value
+                    value = of * 16 + nodes.sketches[crowded, c]
+                    central += np.bincount(value, weights[crowded])[value]
+                order = np.lexsort((nodes.ids[crowded], -central, of))
+                starts = np.flatnonzero(np.diff(of[order], prepend=-1))
+                last = np.diff(starts, append=len(order)) - 1
+                for rank in range(LEADERS):
+                    leader = crowded[order[starts + np.minimum(rank, last)]]
+                    found.append(_close_pairs(threshold, nodes.at(crowded), nodes.at(leader[of])))
+            for end in {0, int(region[-1])}:
+                own = np.flatnonzero(region == end)
+                name = _region_names(tree[own[:1]], keys[own[:1], :depth])[0]
+                sections.append(_section(name, keys[own[0]].tobytes(), nodes.at(own), weights[own]))
         pairs = np.unique(np.concatenate(found), axis=0)
         yield pa.RecordBatch.from_pydict({"a": pairs[:, 0], "b": pairs[:, 1]} | {f.name: pa.nulls(len(pairs), f.type) for f in list(_FOUND)[2:]}, _FOUND)
-        sections = []
-        for end in {0, int(region[-1])}:
-            own = np.flatnonzero(region == end)
-            name = _region_names(tree[own[:1]], keys[own[:1], :LEAST_DEPTH])[0]
-            sections.append(_section(name, keys[own[0]].tobytes(), nodes.at(own)))
         yield pa.RecordBatch.from_pylist(sections, _FOUND)
 
     return run
@@ -181,64 +200,65 @@ def _leaders(sections: pa.Table) -> pa.Table:
     parts = sorted(sections.to_pylist(), key=lambda s: (s["start"], s["a"]))
     if len(parts) == 1:
         return _LEADERS.empty_table()
-    joined = lambda name, kind: np.frombuffer(b"".join(s[name] for s in parts), kind)
-    nodes = _Nodes(joined("ids", np.int64), joined("sizes", np.int64), joined("sketches", np.uint8).reshape(-1, COMPONENTS))
-    counts = joined("counts", np.int64).reshape(len(parts), COMPONENTS, 16).sum(axis=0)
+    nodes = _Nodes.joined(parts)
+    counts = sum(np.frombuffer(s["counts"]) for s in parts).reshape(COMPONENTS, 16)
     best = nodes.at(np.resize(np.lexsort((nodes.ids, -_agreement(counts, nodes.sketches)))[:LEADERS], LEADERS))
     blobs = {k: v.tobytes() for k, v in best._asdict().items()}
-    bounds = [{"a": min(x["b"], y["a"]), "b": max(x["b"], y["a"])} for x, y in pairwise(parts)]
+    bounds = [{"a": min(x["b"], y["a"]), "b": max(x["b"], y["a"])} for x, y in pairwise(parts) if x["ends"][8:] != y["ends"][:8]]
     return pa.Table.from_pylist([{"region": parts[0]["region"], "bounds": bounds} | blobs], _LEADERS)
 
 
-def _meetings(threshold: float, shared: Broadcast):
-    """Candidate pairs of every node with the leaders of its regions that several partitions share."""
+def _meetings(threshold: float, depths: range, shared: Broadcast):
+    """Candidate pairs of every node with the leaders of its regions that several partitions share.
+    Nodes of such regions are also paired with themselves."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         regions, leaders = shared.value
         for batch in batches:
             for rows in (batch.slice(i, 1000) for i in range(0, len(batch), 1000)):
                 full = np.frombuffer(b"".join(rows.column(2).to_pylist()), np.uint32).reshape(len(rows), COMPONENTS)
-                nodes = _Nodes(rows.column(0).to_numpy(), rows.column(1).to_numpy(), (full & 15).astype(np.uint8))
-                names = _region_names(np.arange(TREES), full[:, _ORDERS[:, :LEAST_DEPTH]] >> 16)
-                at = np.minimum(np.searchsorted(regions, names), len(regions) - 1)
-                node, tree = np.nonzero(regions[at] == names)
-                first = at[node, tree] * LEADERS
-                found = [_close_pairs(threshold, nodes.at(node), leaders.at(first + rank)) for rank in range(LEADERS)]
+                nodes = _Nodes(*(rows.column(i).to_numpy() for i in (0, 1, 3)), (full & 15).astype(np.uint8))
+                found = []
+                for depth in depths:
+                    names = _region_names(np.arange(TREES), full[:, _ORDERS[:, :depth]] >> 16)
+                    at = np.minimum(np.searchsorted(regions, names), len(regions) - 1)
+                    node, tree = np.nonzero(regions[at] == names)
+                    first = at[node, tree] * LEADERS
+                    found += [_close_pairs(threshold, nodes.at(node), leaders.at(first + rank)) for rank in range(LEADERS)]
+                    found.append(np.repeat(nodes.ids[np.unique(node), None], 2, axis=1))
                 pairs = np.unique(np.concatenate(found), axis=0)
                 yield pa.record_batch([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], names=["a", "b"])
 
     return run
 
 
-def _candidates(nodes: DataFrame, threshold: float) -> DataFrame:
-    """Distinct pairs of nodes that may be linked.
+def _candidates(nodes: DataFrame, threshold: float, depths: range) -> DataFrame:
+    """Distinct pairs of nodes that may link two components, and nodes of crowded regions paired with themselves.
 
     A region may lie in several partitions of the sorted forest.  Each of them then proposes its most
     central nodes, the region's leaders are chosen among all proposals, and all its nodes meet them."""
-    forest = nodes.mapInArrow(_plant, "tree int, key binary, doc_id long, n_shingles long, sketch binary")
+    forest = nodes.mapInArrow(_plant, "tree int, key binary, doc_id long, n_shingles long, sketch binary, component long, members long")
     found = stored(
         forest.repartitionByRange("tree", "key", "doc_id")
         .sortWithinPartitions("tree", "key", "doc_id")
         .mapInArrow(
-            _neighbours(threshold),
-            "a long, b long, region long, start binary, counts binary, ids binary, sizes binary, sketches binary",
+            _neighbours(threshold, depths),
+            "a long, b long, region long, start binary, ends binary, counts binary, ids binary, sizes binary, components binary, sketches binary",
         ),
         "neighbours",
     )
     leaders = stored(
         found.where("region IS NOT NULL")
         .groupBy("region")
-        .applyInArrow(_leaders, "region long, bounds array<struct<a:long,b:long>>, ids binary, sizes binary, sketches binary"),
+        .applyInArrow(_leaders, "region long, bounds array<struct<a:long,b:long>>, ids binary, sizes binary, components binary, sketches binary"),
         "leaders",
     )
     pairs = found.where("region IS NULL").select("a", "b").union(leaders.select(F.inline("bounds")))
     # A few rows per partition of the forest.
     chosen = leaders.drop("bounds").orderBy("region").toArrow()
     if len(chosen):
-        joined = lambda name, kind: np.frombuffer(b"".join(chosen[name].to_pylist()), kind)
-        best = _Nodes(joined("ids", np.int64), joined("sizes", np.int64), joined("sketches", np.uint8).reshape(-1, COMPONENTS))
-        shared = nodes.sparkSession.sparkContext.broadcast((chosen["region"].to_numpy(), best))
-        pairs = pairs.union(nodes.mapInArrow(_meetings(threshold, shared), "a long, b long"))
+        shared = nodes.sparkSession.sparkContext.broadcast((chosen["region"].to_numpy(), _Nodes.joined(chosen.to_pylist())))
+        pairs = pairs.union(nodes.mapInArrow(_meetings(threshold, depths, shared), "a long, b long"))
     return stored(pairs.distinct(), "candidates")
 
 
@@ -256,6 +276,36 @@ def _confirmed(width: int, percent: int):
     return run
 
 
+def _links(rows: DataFrame, pairs: DataFrame, width: int, percent: int) -> DataFrame:
+    """The pairs of documents that reach the threshold."""
+    wanted = stored(pairs.select(F.col("a").alias("wanted")).union(pairs.select("b")).distinct(), "compared")
+    texts = rows.join(broadcast_if_small(wanted), F.col("doc_id") == F.col("wanted"), "left_semi").select("doc_id", "text")
+    both = pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b").select("a", "b", "text_a", "text_b")
+    return stored(both.mapInArrow(_confirmed(width, percent), "a long, b long"), "confirmed")
+
+
+def _roots(rows: DataFrame, nodes: DataFrame, width: int, percent: int) -> DataFrame:
+    """One row (node, root) for every linked node but the roots."""
+    alone = nodes.select("node_id", "n_shingles", "signature", F.col("node_id").alias("component"), F.lit(1).cast("long").alias("members"))
+    pairs = _candidates(alone, percent / 100, range(LEAST_DEPTH, LEAST_DEPTH + 1))
+    roots = connected_components(_links(rows, pairs.where("a <> b"), width, percent))
+    crowd = stored(nodes.join(pairs.where("a = b").select(F.col("a").alias("node_id")), "node_id", "left_semi"), "crowd")
+    n = nodes.count()
+    while not crowd.isEmpty():
+        sizes = stored(roots.groupBy(F.col("root").alias("component")).agg((F.count("*") + 1).alias("members")), "sizes")
+        placed = crowd.join(roots, F.col("node_id") == F.col("node"), "left").withColumn("component", F.coalesce("root", "node_id"))
+        placed = join_groups(placed.select("node_id", "n_shingles", "signature", "component"), sizes, "component", "members", n, "left")
+        again = stored(placed.select("node_id", "n_shingles", "signature", "component", F.coalesce("members", F.lit(1)).alias("members")), "crowd")
+        pairs = _candidates(again, percent / 100, range(LEAST_DEPTH, KEY_DEPTH + 1)).where("a <> b")
+        if pairs.isEmpty():
+            break
+        links = _links(rows, pairs, width, percent)
+        if links.isEmpty():
+            break
+        roots = connected_components(roots.toDF("a", "b").union(links))
+    return roots
+
+
 def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", width: int = 5, percent: int = 75) -> DataFrame:
     """Group documents connected by links of at least ``percent`` % shared shingles.
 
@@ -273,16 +323,7 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
         .agg(F.min("doc_id").alias("node_id"), F.count("*").alias("copies")),
         "nodes",
     )
-    pairs = _candidates(nodes.select("node_id", "n_shingles", "signature"), percent / 100)
-    wanted = stored(pairs.select(F.col("a").alias("wanted")).union(pairs.select("b")).distinct(), "compared")
-    texts = rows.join(broadcast_if_small(wanted), F.col("doc_id") == F.col("wanted"), "left_semi")
-    links = (
-        pairs.join(texts.toDF("a", "text_a"), "a")
-        .join(texts.toDF("b", "text_b"), "b")
-        .select("a", "b", "text_a", "text_b")
-        .mapInArrow(_confirmed(width, percent), "a long, b long")
-    )
-    roots = connected_components(links)
+    roots = _roots(rows, nodes, width, percent)
     members = nodes.join(roots, F.col("node_id") == F.col("node"), "left").select("set_key", "copies", F.coalesce("root", "node_id").alias("root"))
     # Texts without words all have one key but no group, so they take no part in the join.
     own = sets.select("doc_id", "n_shingles", "set_key")

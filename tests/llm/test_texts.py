@@ -143,6 +143,20 @@ def test_near_copies_meet_their_original_in_any_partition(spark):
     assert got == 0
 
 
+def test_copies_of_non_central_copies_join_a_large_family(spark):
+    """Made-up documents in a crowd of 1,001 near copies, each linked to only one of them."""
+
+    def edited(words, n, seed):
+        places = set(random.Random(seed).sample(range(len(words)), n))
+        return [f"edit{seed}" if i in places else w for i, w in enumerate(words)]
+
+    words = [f"w{i}" for i in range(400)]
+    copies = [edited(words, 3, n) for n in range(1000)]
+    outer = [edited(copies[n], 11, 1000 + n) for n in range(60)]
+    docs = table(spark, [" ".join(t) for t in [words, *copies, *outer]])
+    assert near_duplicate_groups(docs).where("component_id <> 0").count() == 0
+
+
 def test_language(spark):
     pick = random.Random(2)
     make = lambda parts: " ".join("".join(pick.choices(parts, k=3)) for _ in range(60))
