@@ -8,6 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from refinery.llm import bpe, language, secrets, toxicity
+from refinery.llm.collocations import collocations
+from refinery.llm.contamination import leaked_passages
 from refinery.llm.exact_dedup import exact_groups
 from refinery.llm.licenses import find_licenses
 from refinery.llm.mixing import mix_sources
@@ -100,3 +102,22 @@ def secret_spans(spark: SparkSession, source_dir: str) -> DataFrame:
 def vector_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
     """Which embeddings of one label nearly coincide, and which one stays."""
     return similar_vectors(_table(spark, source_dir, "embeddings"))
+
+
+def benchmark_leaks(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How much of every document also stands in benchmark items, and in which."""
+    found = leaked_passages(_table(spark, source_dir, "documents"), _table(spark, source_dir, "benchmark"))
+    hit = F.aggregate("passages", F.lit(0).cast("long"), lambda n, p: n + p["end"] - p["start"])
+    return found.select(
+        "doc_id",
+        "n_words",
+        hit.alias("n_hit"),
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+        (F.size("passages") > 0).alias("contaminated"),
+    )
+
+
+def common_phrases(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The 2,000 strongest collocations of each language."""
+    return collocations(_table(spark, source_dir, "documents"))
