@@ -29,7 +29,7 @@ from refinery.llm.words import all_bytes_but, split_words
 from refinery.operators.joins import broadcast_if_small
 
 #: Text of one shard in bytes, and the number of bits that tell shards which phrases are frequent (8 MB).
-SHARD_BYTES, FILTER_BITS = 8 << 20, 1 << 26
+SHARD_BYTES, FILTER_BITS = 4 << 20, 1 << 26
 
 _PIECE_ENDS = [ord(c) for c in ".,;:!?\n\v\f\r"]
 _WORD_BYTES = all_bytes_but(*_PIECE_ENDS, ord(" "), ord("\t"))
@@ -63,10 +63,10 @@ def phrases(bwt: np.ndarray, keys: np.ndarray, length: int, frequent: np.ndarray
 
     Symbol 0 is a break, and ``keys`` holds one key for each symbol.  Phrases whose first or last ``length`` - 1
     words are not in the table ``frequent`` are left out."""
-    after = _order(bwt)  # row r without its first symbol is row after[r]
+    after = _order(bwt).astype(np.int32)  # row r without its first symbol is row after[r]
     first = bwt[after]
     whole, starts = first > 0, np.flatnonzero(np.diff(first, prepend=-1))
-    interval = np.cumsum(np.diff(first, prepend=first[0]) != 0)
+    interval = np.cumsum(np.diff(first, prepend=first[0]) != 0, dtype=np.int32)
     key = keys[first[starts]]
     for words in range(2, length + 1):
         rest = interval[after]
@@ -75,7 +75,7 @@ def phrases(bwt: np.ndarray, keys: np.ndarray, length: int, frequent: np.ndarray
             likely = known[interval] & known[rest]
         whole = (first > 0) & whole[after]
         new = (np.diff(first, prepend=-1) != 0) | (np.diff(rest, prepend=-1) != 0)
-        starts, interval = np.flatnonzero(new), np.cumsum(new) - 1
+        starts, interval = np.flatnonzero(new), np.cumsum(new, dtype=np.int32) - 1
         key = mixed(key[rest[starts]] * np.uint64(3) + keys[first[starts]])
     chosen = (whole & likely)[starts]
     at, ids = starts[chosen], []
