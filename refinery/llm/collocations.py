@@ -24,12 +24,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from refinery.llm.storage import stored
-from refinery.llm.textarrays import mixed, utf8_blocks
+from refinery.llm.textarrays import mixed, powers, utf8_blocks
 from refinery.llm.words import all_bytes_but, split_words
 from refinery.operators.joins import broadcast_if_small
 
 #: Text of one shard in bytes, and the number of bits that tell shards which phrases are frequent (8 MB).
 SHARD_BYTES, FILTER_BITS = 4 << 20, 1 << 26
+#: Phrases in one Arrow batch.
+ROWS_SENT = 50_000
 
 _PIECE_ENDS = [ord(c) for c in ".,;:!?\n\v\f\r"]
 _WORD_BYTES = all_bytes_but(*_PIECE_ENDS, ord(" "), ord("\t"))
@@ -85,21 +87,32 @@ def phrases(bwt: np.ndarray, keys: np.ndarray, length: int, frequent: np.ndarray
     return np.array(ids), np.diff(starts, append=len(bwt))[chosen], key[chosen]
 
 
+def _word_keys(words: pa.Array, lang: str) -> np.ndarray:
+    """A key for each word, the same in every shard of the language."""
+    _, offsets, data = words.buffers()
+    starts = np.frombuffer(offsets, np.int64)[: len(words) + 1]
+    lengths = np.diff(starts)
+    at = np.arange(starts[-1]) - np.repeat(starts[:-1], lengths)
+    values = np.frombuffer(data, np.uint8)[: starts[-1]].astype(np.uint64) + np.uint64(1)
+    return mixed(np.add.reduceat(values * powers(0x9E3779B97F4A7C15, int(lengths.max()))[at], starts[:-1]) + np.uint64(crc32(lang.encode())))
+
+
 def _index(depth: int):
     """One row per shard: the language, its distinct words with counts and keys, and the transform."""
 
     def shard(lang: str, words: pa.Array, breaks: np.ndarray) -> pa.RecordBatch:
         coded = words.dictionary_encode()
-        ids, salt = coded.indices.to_numpy() + 1, crc32(lang.encode())
+        distinct, ids = coded.dictionary, coded.indices.to_numpy() + 1
         symbols = np.append(np.insert(ids, breaks, 0), 0).astype(np.int32)
+        listed = lambda values: pa.ListArray.from_arrays(pa.array([0, len(distinct)], pa.int32()), values)
         columns = {
-            "lang": [lang],
-            "words": [coded.dictionary.cast(pa.large_string()).to_pylist()],
-            "counts": [np.bincount(ids)[1:]],
-            "keys": [[crc32(word, salt) for word in coded.dictionary.to_pylist()]],
-            "bwt": [transform(symbols, depth).tobytes()],
+            "lang": pa.array([lang]),
+            "words": listed(distinct.cast(pa.large_string()).cast(pa.string())),
+            "counts": listed(pa.array(np.bincount(ids)[1:])),
+            "keys": listed(pa.array(_word_keys(distinct, lang).view(np.int64))),
+            "bwt": pa.array([transform(symbols, depth).tobytes()], pa.binary()),
         }
-        return pa.RecordBatch.from_pydict(columns, pa.schema([("lang", pa.string()), ("words", pa.list_(pa.string())), ("counts", pa.list_(pa.int64())), ("keys", pa.list_(pa.int64())), ("bwt", pa.binary())]))
+        return pa.RecordBatch.from_pydict(columns)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -108,7 +121,7 @@ def _index(depth: int):
                 for block in utf8_blocks(texts, SHARD_BYTES):
                     words = split_words(block, _WORD_BYTES)
                     if len(words.starts):
-                        piece = np.cumsum(_ENDS_PIECE[block.data])[words.starts]
+                        piece = np.cumsum(_ENDS_PIECE[block.data], dtype=np.int32)[words.starts]
                         new = np.diff(piece, prepend=piece[0]) > 0
                         new[words.bounds[words.bounds < len(new)]] = True
                         yield shard(lang, words.text, np.flatnonzero(new))
@@ -125,7 +138,8 @@ def _listed(length: int, shared: Broadcast):
                 by_symbol = np.append(0, keys.values.to_numpy()).view(np.uint64)
                 ids, counts, found = phrases(np.frombuffer(bwt.as_py(), np.int32), by_symbol, length, shared.value)
                 text = pc.binary_join_element_wise(*[words.values.take(pa.array(column - 1)) for column in ids], " ")
-                yield pa.record_batch([pa.repeat(lang, len(counts)), text, pa.array(counts), pa.array(found.view(np.int64))], names=["lang", "phrase", "n", "key"])
+                rows = pa.record_batch([pa.repeat(lang, len(counts)), text, pa.array(counts), pa.array(found.view(np.int64))], names=["lang", "phrase", "n", "key"])
+                yield from (rows.slice(i, ROWS_SENT) for i in range(0, len(rows), ROWS_SENT))
 
     return run
 
@@ -143,7 +157,7 @@ def frequent_phrases(docs: DataFrame, least: int = 100, longest: int = 5, text_c
     """For each length from one word to ``longest``, the phrases of each language that occur ``least`` times or
     more (all single words): ``lang``, ``phrase`` with single spaces, and ``n``."""
     rows = docs.select(F.coalesce(F.col(lang_col), F.lit("und")).alias("lang"), F.col(text_col).alias("text"))
-    shards = stored(rows.mapInArrow(_index(longest), _SHARD), "shards")
+    shards = stored(rows.mapInArrow(_index(longest), _SHARD), "shards", SHARD_BYTES)
     words = shards.select("lang", F.inline(F.arrays_zip("words", "counts", "keys"))).groupBy("lang", F.col("words").alias("phrase"))
     levels = [stored(words.agg(F.sum("counts").alias("n"), F.max("keys").alias("key")), "words")]
     for length in range(2, longest + 1):

@@ -14,8 +14,10 @@ from pyspark.sql import DataFrame
 from refinery.sources.warehouse import work_root
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` as Parquet under ``spark.checkpoint.dir`` and return the table read back."""
+def stored(df: DataFrame, name: str, group_bytes: int | None = None) -> DataFrame:
+    """Write ``df`` as Parquet under ``spark.checkpoint.dir`` and return the table read back.  Row groups of
+    ``group_bytes`` let a table of large rows be read in smaller parts."""
     path = f"{work_root(df.sparkSession)}/refinery-llm/{name}-{uuid.uuid4().hex}"
-    df.write.parquet(path)
+    writer = df.write.option("parquet.block.size", group_bytes) if group_bytes else df.write
+    writer.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -44,7 +44,7 @@ def split_words(block: Block, belongs: np.ndarray) -> Words:
     begins[edges] = inside[edges]
     starts = np.flatnonzero(begins)
     letters = LOWER_ASCII[block.data[inside]]
-    before = np.cumsum(inside)[starts] - 1 if len(starts) else starts
+    before = np.cumsum(inside, dtype=np.int32)[starts] - 1 if len(starts) else starts
     ends = np.append(before, len(letters))
     text = pa.Array.from_buffers(pa.large_binary(), len(starts), [None, pa.py_buffer(ends.astype(np.int64)), pa.py_buffer(letters)])
     return Words(text, starts, np.diff(ends), np.searchsorted(starts, block.offsets))
