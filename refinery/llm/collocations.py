@@ -29,7 +29,7 @@ from refinery.llm.words import all_bytes_but, split_words
 from refinery.operators.joins import broadcast_if_small
 
 #: Text of one shard in bytes, and the number of bits that tell shards which phrases are frequent (8 MB).
-SHARD_BYTES, FILTER_BITS = 4 << 20, 1 << 26
+SHARD_BYTES, FILTER_BITS = 2 << 20, 1 << 26
 #: Phrases in one Arrow batch.
 ROWS_SENT = 50_000
 
@@ -125,6 +125,7 @@ def _index(depth: int):
                         new = np.diff(piece, prepend=piece[0]) > 0
                         new[words.bounds[words.bounds < len(new)]] = True
                         yield shard(lang, words.text, np.flatnonzero(new))
+        pa.default_memory_pool().release_unused()  # the worker stays for other tasks
 
     return run
 
@@ -140,6 +141,7 @@ def _listed(length: int, shared: Broadcast):
                 text = pc.binary_join_element_wise(*[words.values.take(pa.array(column - 1)) for column in ids], " ")
                 rows = pa.record_batch([pa.repeat(lang, len(counts)), text, pa.array(counts), pa.array(found.view(np.int64))], names=["lang", "phrase", "n", "key"])
                 yield from (rows.slice(i, ROWS_SENT) for i in range(0, len(rows), ROWS_SENT))
+        pa.default_memory_pool().release_unused()
 
     return run
 
