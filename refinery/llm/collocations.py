@@ -6,8 +6,9 @@ its rows.  Putting a word before a phrase maps its interval to a new one, and th
 the phrases of each length, with their counts, follow from those one word shorter in a few passes over arrays.
 
 Counts are summed over all shards one length at a time.  A phrase can only be frequent if the phrases without
-its first and without its last word are, so shards list no others.  They are told through a table of bits
-of fixed size; a bit that is set by chance costs a row, never a count.
+its first and without its last word are, so shards count no others.  These counts are summed by a 64-bit key
+first, and only phrases whose key reaches the least count are listed as text and summed again.  Shards learn such
+keys through a table of bits of fixed size; a bit that is set by chance costs a row, never a count.
 """
 
 from __future__ import annotations
@@ -60,31 +61,38 @@ def transform(symbols: np.ndarray, depth: int) -> np.ndarray:
     return symbols[order - 1]
 
 
-def phrases(bwt: np.ndarray, keys: np.ndarray, length: int, frequent: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _in_table(keys: np.ndarray, table: np.ndarray) -> np.ndarray:
+    place = keys & np.uint64(FILTER_BITS - 1)
+    return (table[place >> np.uint64(6)] >> (place & np.uint64(63)) & np.uint64(1)).astype(bool)
+
+
+def phrases(bwt: np.ndarray, keys: np.ndarray, length: int, table: np.ndarray, of_parts: bool) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Word ids, counts and keys of a shard's phrases of ``length`` words, two at least.
 
-    Symbol 0 is a break, and ``keys`` holds one key for each symbol.  Phrases whose first or last ``length`` - 1
-    words are not in the table ``frequent`` are left out."""
+    Symbol 0 is a break, and ``keys`` holds one key for each symbol.  ``table`` tells which phrases are listed: by
+    their own keys, or with ``of_parts`` by those of their first and last ``length`` - 1 words."""
     after = _order(bwt).astype(np.int32)  # row r without its first symbol is row after[r]
     first = bwt[after]
     whole, starts = first > 0, np.flatnonzero(np.diff(first, prepend=-1))
     interval = np.cumsum(np.diff(first, prepend=first[0]) != 0, dtype=np.int32)
     key = keys[first[starts]]
-    for words in range(2, length + 1):
-        rest = interval[after]
-        if words == length:
-            known = (frequent[(key & np.uint64(FILTER_BITS - 1)) >> np.uint64(6)] >> (key & np.uint64(63)) & np.uint64(1)).astype(bool)
-            likely = known[interval] & known[rest]
+    for _ in range(length - 1):
+        rest, shorter = interval[after], (interval, key)
         whole = (first > 0) & whole[after]
         new = (np.diff(first, prepend=-1) != 0) | (np.diff(rest, prepend=-1) != 0)
         starts, interval = np.flatnonzero(new), np.cumsum(new, dtype=np.int32) - 1
         key = mixed(key[rest[starts]] * np.uint64(3) + keys[first[starts]])
-    chosen = (whole & likely)[starts]
-    at, ids = starts[chosen], []
+    if of_parts:
+        known = _in_table(shorter[1], table)
+        listed = known[shorter[0][starts]] & known[rest[starts]]
+    else:
+        listed = _in_table(key, table)
+    listed &= whole[starts]
+    at, ids = starts[listed], []
     for _ in range(length):
         ids.append(first[at])
         at = after[at]
-    return np.array(ids), np.diff(starts, append=len(bwt))[chosen], key[chosen]
+    return np.array(ids), np.diff(starts, append=len(bwt))[listed], key[listed]
 
 
 def _word_keys(words: pa.Array, lang: str) -> np.ndarray:
@@ -130,16 +138,20 @@ def _index(depth: int):
     return run
 
 
-def _listed(length: int, shared: Broadcast):
-    """The likely phrases of a number of words in each shard, as text with count and key."""
+def _listed(length: int, shared: Broadcast, of_parts: bool):
+    """Phrases of a number of words in each shard with their counts: as keys alone, or as text if their own
+    keys are in the shared table."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for lang, words, keys, bwt in zip(*(batch.column(c) for c in ("lang", "words", "keys", "bwt")), strict=True):
                 by_symbol = np.append(0, keys.values.to_numpy()).view(np.uint64)
-                ids, counts, found = phrases(np.frombuffer(bwt.as_py(), np.int32), by_symbol, length, shared.value)
-                text = pc.binary_join_element_wise(*[words.values.take(pa.array(column - 1)) for column in ids], " ")
-                rows = pa.record_batch([pa.repeat(lang, len(counts)), text, pa.array(counts), pa.array(found.view(np.int64))], names=["lang", "phrase", "n", "key"])
+                ids, counts, found = phrases(np.frombuffer(bwt.as_py(), np.int32), by_symbol, length, shared.value, of_parts)
+                columns = {"key": pa.array(found.view(np.int64)), "n": pa.array(counts)}
+                if not of_parts:
+                    text = pc.binary_join_element_wise(*[words.values.take(pa.array(column - 1)) for column in ids], " ")
+                    columns = {"lang": pa.repeat(lang, len(counts)), "phrase": text} | columns
+                rows = pa.RecordBatch.from_pydict(columns)
                 yield from (rows.slice(i, ROWS_SENT) for i in range(0, len(rows), ROWS_SENT))
         pa.default_memory_pool().release_unused()
 
@@ -162,9 +174,12 @@ def frequent_phrases(docs: DataFrame, least: int = 100, longest: int = 5, text_c
     shards = stored(rows.mapInArrow(_index(longest), _SHARD), "shards", SHARD_BYTES)
     words = shards.select("lang", F.inline(F.arrays_zip("words", "counts", "keys"))).groupBy("lang", F.col("words").alias("phrase"))
     levels = [stored(words.agg(F.sum("counts").alias("n"), F.max("keys").alias("key")), "words")]
+    share = docs.sparkSession.sparkContext.broadcast
     for length in range(2, longest + 1):
-        shared = docs.sparkSession.sparkContext.broadcast(_table(levels[-1].where(F.col("n") >= least)))
-        found = shards.drop("counts").mapInArrow(_listed(length, shared), "lang string, phrase string, n long, key long")
+        parts = share(_table(levels[-1].where(F.col("n") >= least)))
+        sums = shards.drop("counts").mapInArrow(_listed(length, parts, True), "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
+        own = share(_table(sums.where(F.col("n") >= least)))
+        found = shards.drop("counts").mapInArrow(_listed(length, own, False), "lang string, phrase string, key long, n long")
         summed = found.groupBy("lang", "phrase").agg(F.sum("n").alias("n"), F.max("key").alias("key"))
         levels.append(stored(summed.where(F.col("n") >= least), "phrases"))
     return [level.drop("key") for level in levels]
