@@ -144,11 +144,12 @@ def _listed(length: int, shared: Broadcast, of_parts: bool):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for lang, words, keys, bwt in zip(*(batch.column(c) for c in ("lang", "words", "keys", "bwt")), strict=True):
+            for keys, bwt, *named in zip(*batch.columns, strict=True):
                 by_symbol = np.append(0, keys.values.to_numpy()).view(np.uint64)
                 ids, counts, found = phrases(np.frombuffer(bwt.as_py(), np.int32), by_symbol, length, shared.value, of_parts)
                 columns = {"key": pa.array(found.view(np.int64)), "n": pa.array(counts)}
-                if not of_parts:
+                if named:
+                    lang, words = named
                     text = pc.binary_join_element_wise(*[words.values.take(pa.array(column - 1)) for column in ids], " ")
                     columns = {"lang": pa.repeat(lang, len(counts)), "phrase": text} | columns
                 rows = pa.RecordBatch.from_pydict(columns)
@@ -177,9 +178,9 @@ def frequent_phrases(docs: DataFrame, least: int = 100, longest: int = 5, text_c
     share = docs.sparkSession.sparkContext.broadcast
     for length in range(2, longest + 1):
         parts = share(_table(levels[-1].where(F.col("n") >= least)))
-        sums = shards.drop("counts").mapInArrow(_listed(length, parts, True), "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
+        sums = shards.select("keys", "bwt").mapInArrow(_listed(length, parts, True), "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
         own = share(_table(sums.where(F.col("n") >= least)))
-        found = shards.drop("counts").mapInArrow(_listed(length, own, False), "lang string, phrase string, key long, n long")
+        found = shards.select("keys", "bwt", "lang", "words").mapInArrow(_listed(length, own, False), "lang string, phrase string, key long, n long")
         summed = found.groupBy("lang", "phrase").agg(F.sum("n").alias("n"), F.max("key").alias("key"))
         levels.append(stored(summed.where(F.col("n") >= least), "phrases"))
     return [level.drop("key") for level in levels]
