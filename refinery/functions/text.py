@@ -6,11 +6,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def trim_spaces(c: Column) -> Column:
-    """Strip leading and trailing spaces (only U+0020; tabs stay), like SQL TRIM."""
-    return F.trim(c)
-
-
 def blank_to_null(c: Column) -> Column:
     """TRIM, then NULLIF(.., ''): strip spaces and turn an empty result into NULL."""
     return F.nullif(F.trim(c), F.lit(""))

@@ -48,7 +48,7 @@ def profile_raw_columns(raw: RawTables) -> DataFrame:
 
 
 def approx_profile_raw_columns(raw: RawTables) -> DataFrame:
-    """Key profile of every raw column with estimated distinct counts (exact below 2,000)."""
+    """Key profile of every raw column with estimated distinct counts (exact up to the size of a sketch)."""
     return profiling.profile_tables_approx(_sources(raw))
 
 

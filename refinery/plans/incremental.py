@@ -3,16 +3,18 @@
 from __future__ import annotations
 
 from datetime import date
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from refinery.contracts import PUBLISH_ORDERS, PUBLISH_PRODUCT, STORE_HEADERS, STORE_LINES, STORE_PRODUCTS
+from refinery.contracts import PUBLISH_ORDERS, PUBLISH_PRODUCT, STORE_HEADERS, STORE_LINES, STORE_PRODUCTS, TableContract
+from refinery.operators.joins import broadcast_if_small
 from refinery.plans.pipeline import ContractViolation, LoadRun, write_checked
 from refinery.sources.extracts import RawTables
-from refinery.sources.warehouse import TableEntry, Warehouse
+from refinery.sources.warehouse import Run, TableEntry, Warehouse
 
-HISTORY = "publish_product_history"
+HISTORY, CATALOGS = "publish_product_history", "publish_product_catalogs"
 
 
 def apply_changed_orders(warehouse: Warehouse, raw_headers: DataFrame, raw_lines: DataFrame) -> DataFrame:
@@ -20,8 +22,8 @@ def apply_changed_orders(warehouse: Warehouse, raw_headers: DataFrame, raw_lines
 
     The export passes the checks of a full load on its own, against the loaded products; then store
     headers, store lines and the fact change in one commit.  A violation leaves every table as it was.
-    Only order numbers of the export meet the loaded tables, whose rows are copied without being typed
-    or joined again.  Applying an export twice changes nothing more."""
+    Only files with rows of these orders are written again, so an export that touches a small part of the order
+    numbers costs little more than its own size.  Applying an export twice changes nothing more."""
     spark = warehouse.spark
     load = LoadRun(spark, RawTables(None, raw_headers, raw_lines), warehouse.new_run())
     headers = load.store_headers()
@@ -31,22 +33,39 @@ def apply_changed_orders(warehouse: Warehouse, raw_headers: DataFrame, raw_lines
     fact = load.publish_orders(lines, headers, written[1])
 
     changed = headers.select("sales_order_id")
-    kept = lambda contract: warehouse.table(contract.layer, contract.name).join(changed, "sales_order_id", "left_anti")
+    changed = broadcast_if_small(changed, rows=load.rows_of(2))
     key = STORE_LINES.key[0]
-    taken = kept(STORE_LINES).join(lines.select(key), key, "left_semi").select(key).limit(10).collect()
+    known = warehouse.table(STORE_LINES.layer, STORE_LINES.name).join(broadcast_if_small(lines.select(key), rows=written[1]), key, "left_semi")
+    taken = known.join(changed, "sales_order_id", "left_anti").select(key).limit(10).collect()
     if taken:
         raise ContractViolation(STORE_LINES.name, [f"line {r[0]} belongs to an order that did not change" for r in taken])
-    merged, entries = warehouse.new_run(), []
-    for contract, new in ((STORE_HEADERS, headers), (STORE_LINES, lines), (PUBLISH_ORDERS, fact)):
-        location = merged.location(contract.layer, contract.name)
-        rows, problems = write_checked(kept(contract).unionByName(new), contract, location)
-        if problems:
-            raise ContractViolation(contract.name, problems)
-        entries.append(TableEntry(contract.layer, contract.name, location, rows))
-    warehouse.commit(entries)
+    merged = warehouse.new_run()
+    tables = ((STORE_HEADERS, headers), (STORE_LINES, lines), (PUBLISH_ORDERS, fact))
+    warehouse.commit([_with_rows_replaced(warehouse, merged, contract, changed, new) for contract, new in tables])
     return warehouse.table(PUBLISH_ORDERS.layer, PUBLISH_ORDERS.name)
 
 
+def _with_rows_replaced(warehouse: Warehouse, run: Run, contract: TableContract, changed: DataFrame, new: DataFrame) -> TableEntry:
+    """The table after its rows of changed orders gave way to new ones.  Only files that hold such rows are
+    written again; the table keeps all others.  File names, never rows, come to the driver."""
+    spark, entry = warehouse.spark, warehouse.catalog()[contract.layer, contract.name]
+    table = warehouse.table(contract.layer, contract.name)
+    path = F.col("_metadata.file_path").alias("path")
+    touched = {unquote(r.path) for r in table.select("sales_order_id", path).join(changed, "sales_order_id", "left_semi").select("path").distinct().collect()}
+    place = lambda file: file.replace(":///", ":/")  # local files are named in either way
+    places = {place(f) for f in touched}
+    kept = sorted(f for f in map(unquote, table.inputFiles()) if place(f) not in places)
+    rewritten, before = new, 0
+    if touched:
+        old = spark.read.schema(contract.schema).parquet(*sorted(touched))
+        rewritten, before = old.join(changed, "sales_order_id", "left_anti").unionByName(new), old.count()
+    location = run.location(contract.layer, contract.name)
+    rows, problems = write_checked(rewritten, contract, location)
+    if problems:
+        raise ContractViolation(contract.name, problems)
+    return TableEntry(contract.layer, contract.name, location, entry.rows - before + rows, tuple(kept))
+
+
 def product_versions(history: DataFrame, product: DataFrame, exported_on: date) -> DataFrame:
     """The history after a catalog: a version is closed when its product is missing or any column differs
     (NULL equals NULL), and a changed or new product starts a version."""
@@ -64,17 +83,30 @@ def product_versions(history: DataFrame, product: DataFrame, exported_on: date)
 
 
 def apply_catalog(warehouse: Warehouse, product: DataFrame, exported_on: date) -> DataFrame:
-    """Bring the product history up to a published product dimension and return it.  Catalogs must come in
-    order of their dates, one for each date; applying the latest one again changes nothing."""
-    if ("publish", HISTORY) in warehouse.catalog():
-        history = warehouse.table("publish", HISTORY)
-        latest = history.agg(F.greatest(F.max("valid_from"), F.max("valid_to"))).collect()[0][0]
-        if latest and latest > exported_on:
+    """Bring the product history up to a published product dimension and return it.
+
+    Catalogs come in order of their dates, one for each date; a table of applied dates remembers also those that
+    changed nothing.  Applying the latest catalog again changes nothing, and other contents for its date fail."""
+    spark, run, kept = warehouse.spark, warehouse.new_run(), warehouse.catalog()
+    if ("publish", HISTORY) in kept:
+        history, applied = warehouse.table("publish", HISTORY), warehouse.table("publish", CATALOGS)
+        latest = applied.agg(F.max("exported_on")).collect()[0][0]
+        if latest > exported_on:
             raise ValueError(f"a catalog of {latest} has been applied; {exported_on} is earlier")
+        if latest == exported_on:
+            current = history.where("valid_to IS NULL").select(*PUBLISH_PRODUCT.columns)
+            product = product.select(*PUBLISH_PRODUCT.columns)
+            if not (product.exceptAll(current).isEmpty() and current.exceptAll(product).isEmpty()):
+                raise ValueError(f"another catalog of {exported_on} has been applied")
+            return history
+        dates = applied.union(spark.createDataFrame([(exported_on,)], applied.schema))
     else:
         history = product.limit(0).select("*", F.lit(None).cast("date").alias("valid_from"), F.lit(None).cast("date").alias("valid_to"))
-    location = warehouse.new_run().location("publish", HISTORY)
-    product_versions(history, product, exported_on).write.parquet(location)
-    written = warehouse.spark.read.parquet(location)
-    warehouse.commit([TableEntry("publish", HISTORY, location, written.count())])
-    return written
+        dates = spark.createDataFrame([(exported_on,)], "exported_on date")
+    entries = []
+    for name, table in ((HISTORY, product_versions(history, product, exported_on)), (CATALOGS, dates.coalesce(1))):
+        location = run.location("publish", name)
+        table.write.parquet(location)
+        entries.append(TableEntry("publish", name, location, spark.read.parquet(location).count()))
+    warehouse.commit(entries)
+    return warehouse.table("publish", HISTORY)

@@ -255,7 +255,7 @@ def raw_from_warehouse(warehouse: Warehouse) -> RawTables:
     )
 
 
-def run_extract(spark: SparkSession, warehouse: Warehouse, csv_paths: Mapping[str, str], multi_line: bool = False) -> DataFrame:
+def run_extract(spark: SparkSession, warehouse: Warehouse, csv_paths: Mapping[str, str]) -> DataFrame:
     """Reset the three layers, declare the three all-text raw tables (empty), then load each
     CSV export into its raw table.
 
@@ -268,16 +268,14 @@ def run_extract(spark: SparkSession, warehouse: Warehouse, csv_paths: Mapping[st
     run = warehouse.new_run()
     loaded = []
     for contract in (RAW_PRODUCTS, RAW_HEADERS, RAW_LINES):
-        loaded.append(_ingest(spark, run, contract, csv_paths, multi_line))
+        loaded.append(_ingest(spark, run, contract, csv_paths))
         warehouse.commit(loaded[-1:])
     return spark.createDataFrame([(t.table_name, t.rows) for t in loaded], "table_name string, rows bigint")
 
 
-def _ingest(spark: SparkSession, run: Run, contract: TableContract, csv_paths: Mapping[str, str], multi_line: bool = False) -> TableEntry:
+def _ingest(spark: SparkSession, run: Run, contract: TableContract, csv_paths: Mapping[str, str]) -> TableEntry:
     location = run.location("raw", contract.name)
-    rows = ingest_csv(
-        spark, csv_paths[contract.name], contract, location, load_order=contract is RAW_PRODUCTS, multi_line=multi_line
-    )
+    rows = ingest_csv(spark, csv_paths[contract.name], contract, location, load_order=contract is RAW_PRODUCTS)
     return TableEntry("raw", contract.name, location, rows)
 
 

@@ -9,7 +9,7 @@ the rows themselves never leave the executors.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from refinery.operators.joins import broadcast_if_small
@@ -54,3 +54,9 @@ def split_load_order(df: DataFrame, name: str) -> DataFrame:
         F.monotonically_increasing_id().alias(_ROW),
     )
     return _attach(df, positioned, name, [_FILE, _START])
+
+
+def numbered_load_order(df: DataFrame, name: str, split: list[str], order: str) -> DataFrame:
+    """Add the load order of rows that know their file split (file and start) and their order within it."""
+    within = F.row_number().over(Window.partitionBy(*split).orderBy(order)).cast("bigint")
+    return _attach(df, df.withColumn(_ROW, within), name, split)

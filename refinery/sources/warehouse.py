@@ -8,6 +8,8 @@ visible at once, so readers see all new tables of a run or all old ones, never a
 that fails before it commits changes nothing; a rerun starts in a fresh folder, so nothing is
 ever appended twice.
 
+A table may keep files of its earlier versions, so a change to a part of it need not write the rest again.
+
 Nothing here deletes files.  Dropping a layer removes its tables from the catalog; folders of
 superseded or failed runs stay until an operator's retention job removes them.
 
@@ -25,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-_CATALOG_SCHEMA = "commit_id string, layer string, table_name string, location string, rows bigint"
+_CATALOG_SCHEMA = "commit_id string, layer string, table_name string, location string, rows bigint, kept array<string>"
 LAYERS = ("raw", "store", "publish")
 
 
@@ -46,10 +48,13 @@ def work_root(spark: SparkSession) -> str:
 
 @dataclass(frozen=True)
 class TableEntry:
+    """A table: all files at ``location``, and files ``kept`` from earlier versions."""
+
     layer: str
     table_name: str
     location: str
     rows: int
+    kept: tuple[str, ...] = ()
 
 
 class Warehouse:
@@ -88,13 +93,13 @@ class Warehouse:
         if latest is None:
             return {}
         rows = records.where((F.col("commit_id") == latest) & F.col("table_name").isNotNull()).collect()
-        return {(r.layer, r.table_name): TableEntry(r.layer, r.table_name, r.location, r.rows) for r in rows}
+        return {(r.layer, r.table_name): TableEntry(r.layer, r.table_name, r.location, r.rows, tuple(r.kept or ())) for r in rows}
 
     def table(self, layer: str, table_name: str) -> DataFrame:
         entry = self.catalog().get((layer, table_name))
         if entry is None:
             raise KeyError(f"no table {layer}.{table_name} in {self.root}")
-        return self.spark.read.parquet(entry.location)
+        return self.spark.read.parquet(entry.location, *entry.kept)
 
     def rows(self, layer: str, table_name: str) -> int | None:
         entry = self.catalog().get((layer, table_name))
@@ -114,8 +119,8 @@ class Warehouse:
             current[(t.layer, t.table_name)] = t
         commit_id = _new_id()
         # An empty catalog is recorded as one row with no table, so a reset is visible too.
-        records = [(commit_id, t.layer, t.table_name, t.location, t.rows) for t in current.values()] or [
-            (commit_id, None, None, None, None)
+        records = [(commit_id, t.layer, t.table_name, t.location, t.rows, list(t.kept)) for t in current.values()] or [
+            (commit_id, None, None, None, None, None)
         ]
         (
             self.spark.createDataFrame(records, _CATALOG_SCHEMA)

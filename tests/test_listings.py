@@ -54,3 +54,9 @@ def test_reports_from_typed_tables(spark):
     ]
     assert rows(exploration.duplicate_product_ids(raw.products)) == [("5", 2), ("713", 2)]
     assert rows(stages.jersey_corrections(raw.products)) == [(713, "Shirt", "Jerseys")]
+
+
+def test_counts_of_raw_rows(spark):
+    raw = fixtures.raw_frames(spark, headers=[*fixtures.HEADERS, ("9", *fixtures.HEADERS[2][1:])])
+    assert rows(exploration.reconcile_row_counts(raw)) == [("raw_products", 12), ("raw_sales_order_detail", 8), ("raw_sales_order_header", 9)]
+    assert rows(exploration.repeated_salesperson_ids(raw.headers)) == [("275", 2)]

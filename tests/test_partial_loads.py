@@ -7,6 +7,7 @@ import pytest
 
 from refinery.contracts import TYPED_TABLES
 from refinery.plans import incremental, pipeline, quarantine, stages
+from refinery.sources.extracts import RawTables
 from refinery.sources.warehouse import Warehouse
 from tests import fixtures
 
@@ -36,6 +37,33 @@ def test_changed_orders_give_the_tables_of_a_full_load(spark, scratch):
     assert partial.catalog(refresh=True) == before
 
 
+def test_only_files_with_changed_orders_are_written_again(spark, scratch):
+    """Orders lie in one file each here; two of them change and one is new."""
+    warehouse, raw = Warehouse(spark, scratch), fixtures.raw_frames(spark, headers=fixtures.HEADERS[:7], lines=fixtures.LINES[:7])
+    headers, lines = (df.repartitionByRange(7, "SalesOrderID") for df in (raw.headers, raw.lines))
+    pipeline.run_transform_load(spark, warehouse, RawTables(raw.products, headers, lines))
+    before = warehouse.catalog()
+    export = [h for h in fixtures.HEADERS if h[0] in "238"]
+    changed = fixtures.raw_frames(spark, headers=export, lines=[line for line in fixtures.LINES if line[0] in "23"])
+    incremental.apply_changed_orders(warehouse, changed.headers, changed.lines)
+    after = warehouse.catalog(refresh=True)["store", "store_sales_order_header"]
+    orders_of = lambda files: {r[0] for r in spark.read.parquet(*files).select("sales_order_id").collect()}
+    assert orders_of(after.kept) == {1, 4, 5, 6, 7} and orders_of([after.location]) == {2, 3, 8}
+    assert all(before["store", "store_sales_order_header"].location in f for f in after.kept)
+    assert after.rows == 8 == warehouse.table("store", "store_sales_order_header").count()
+
+
+def test_catalogs_that_change_nothing_count_too(spark, scratch):
+    warehouse = Warehouse(spark, scratch)
+    product = stages.publish_product(stages.store_products(fixtures.raw_frames(spark).products))
+    for month in (1, 3):
+        incremental.apply_catalog(warehouse, product, date(2024, month, 1))
+    for month in (2, 3):  # earlier than an unchanged catalog, and another one of the same date
+        with pytest.raises(ValueError):
+            incremental.apply_catalog(warehouse, product.where("product_id <> 1"), date(2024, month, 1))
+    assert {r.valid_to for r in warehouse.table("publish", incremental.HISTORY).collect()} == {None}
+
+
 def test_product_history(spark, scratch):
     warehouse = Warehouse(spark, scratch)
     product = stages.publish_product(stages.store_products(fixtures.raw_frames(spark).products)).where("product_id IN (1, 2, 3, 6)")
