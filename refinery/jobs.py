@@ -235,3 +235,7 @@ def publish_customers(spark: SparkSession, source_dir: str) -> DataFrame:
 def run_transform_load(spark: SparkSession, source_dir: str) -> DataFrame:
     """The five loads as one all-or-nothing run; returns rows written per load."""
     return pipeline.run_transform_load(spark, Warehouse.in_work_root(spark), _raw(spark, source_dir))
+
+
+def find_composite_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    return exploration.find_composite_keys(_raw(spark, source_dir))

@@ -71,12 +71,12 @@ def profile_tables(sources: Sequence[Source]) -> DataFrame:
     return _exact_stats(_pairs(sources))
 
 
-def profile_tables_approx(sources: Sequence[Source], lg_entries: int = 13) -> DataFrame:
-    """As ``profile_tables`` but with estimated distinct counts, for very large extracts.
+def profile_sketches(sources: Sequence[Source], lg_entries: int = 13) -> DataFrame:
+    """A profile of each column that can be merged with others: (table_name, column_name, rows, filled, sketch,
+    max_len), where ``filled`` counts non-empty values and ``sketch`` is a theta sketch of them.
 
-    One aggregate per table holds a theta sketch for each column, so one row per task is shuffled and
-    every table is read once.  A sketch is exact while it holds all distinct values (2**``lg_entries``
-    of them) and off by about 1% beyond; no estimate exceeds the number of non-empty values."""
+    One aggregate per table holds all its columns, so one row per task is shuffled and every table is read once.
+    A table without rows has no profile, as in the exact one."""
     frames = []
     for table_name, df, columns in sources:
         metrics = [F.count(F.lit(1)).alias("rows")]
@@ -88,17 +88,35 @@ def profile_tables_approx(sources: Sequence[Source], lg_entries: int = 13) -> Da
                 F.lit(table_name).alias("table_name"),
                 F.lit(c).alias("column_name"),
                 F.col("rows"),
-                (F.col("rows") - F.col(f"n{i}")).alias("empty"),
-                F.least(F.coalesce(F.theta_sketch_estimate(f"s{i}"), F.lit(0)), F.col(f"n{i}")).alias("distinct_nonempty"),
+                F.col(f"n{i}").alias("filled"),
+                F.col(f"s{i}").alias("sketch"),
                 F.col(f"m{i}").alias("max_len"),
             )
             for i, c in enumerate(columns)
         ]
-        # A table without rows has no profile, as in the exact one.
-        frames.append(_typed_profile(df.agg(*metrics).where("rows > 0").select(F.inline(F.array(*stats)))))
+        frames.append(df.agg(*metrics).where("rows > 0").select(F.inline(F.array(*stats))))
     return reduce(DataFrame.unionByName, frames)
 
 
+def merge_profile_sketches(profiles: DataFrame, lg_entries: int = 13) -> DataFrame:
+    """One profile per column from those of several loads, as if all loads were one."""
+    return profiles.groupBy("table_name", "column_name").agg(
+        F.sum("rows").alias("rows"), F.sum("filled").alias("filled"), F.theta_union_agg("sketch", lg_entries).alias("sketch"), F.max("max_len").alias("max_len")
+    )
+
+
+def read_profile_sketches(profiles: DataFrame) -> DataFrame:
+    """The profile that sketches stand for, with the columns of ``profile_tables``.  A distinct count is exact while
+    the sketch holds all values and off by about 1% beyond; it never exceeds the number of non-empty values."""
+    estimate = F.least(F.coalesce(F.theta_sketch_estimate("sketch"), F.lit(0)), F.col("filled"))
+    return _typed_profile(profiles.withColumns({"empty": F.col("rows") - F.col("filled"), "distinct_nonempty": estimate}))
+
+
+def profile_tables_approx(sources: Sequence[Source], lg_entries: int = 13) -> DataFrame:
+    """As ``profile_tables`` but with distinct counts estimated from sketches, for very large extracts."""
+    return read_profile_sketches(profile_sketches(sources, lg_entries))
+
+
 def distinct_values(df: DataFrame, table_name: str, columns: Sequence[str]) -> DataFrame:
     """Distinct raw values of each column, NULL included: (table_name, column_name, value)."""
     pairs = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value")) for c in columns])

@@ -11,9 +11,12 @@ from refinery.functions.casts import parse_date, parse_int
 from refinery.functions.dates import business_days, repair_partial_date
 from refinery.functions.pricing import line_extended_price
 from refinery.operators import profiling
+from refinery.operators.comparison import table_differences
+from refinery.operators.keys import minimal_keys
 from refinery.plans import stages
 from refinery.plans.checks import HEADER_SOURCE, LINE_SOURCE, PRODUCT_SOURCE, _union
 from refinery.sources.extracts import RawTables
+from refinery.sources.warehouse import TableEntry, Warehouse
 
 
 def _sources(raw: RawTables):
@@ -52,6 +55,25 @@ def approx_profile_raw_columns(raw: RawTables) -> DataFrame:
     return profiling.profile_tables_approx(_sources(raw))
 
 
+def add_load_to_profile(warehouse: Warehouse, raw: RawTables) -> DataFrame:
+    """Bring the stored profile of every raw column up to date from one more load and return it, without reading
+    earlier loads again."""
+    found, entry = profiling.profile_sketches(_sources(raw)), ("raw", "column_profiles")
+    if entry in warehouse.catalog():
+        found = profiling.merge_profile_sketches(warehouse.table(*entry).unionByName(found))
+    location = warehouse.new_run().location(*entry)
+    found.coalesce(1).write.mode("errorifexists").parquet(location)
+    stored = warehouse.spark.read.parquet(location)
+    warehouse.commit([TableEntry(*entry, location, stored.count())])
+    return profiling.read_profile_sketches(stored)
+
+
+def find_composite_keys(raw: RawTables) -> DataFrame:
+    """The smallest sets of up to three columns that identify a row of each extract: (table_name, key_columns)."""
+    keys = [(name, ",".join(key)) for name, df, columns in _sources(raw) for key in minimal_keys(df, columns)]
+    return raw.lines.sparkSession.createDataFrame(keys, "table_name string, key_columns string")
+
+
 def max_column_lengths(raw: RawTables) -> DataFrame:
     """Longest value of every raw column, in characters."""
     return _union([profiling.max_lengths(df, name, cols) for name, df, cols in _sources(raw)])
@@ -179,3 +201,12 @@ def lines_left_join_headers(raw: RawTables) -> DataFrame:
     headers = raw.headers.select(F.col("SalesOrderID").alias("__key"), *header_cols)
     joined = raw.lines.join(headers, raw.lines["SalesOrderID"] == headers["__key"], "left")
     return joined.select(*[raw.lines[c] for c in RAW_LINES.columns], *header_cols)
+
+
+def compare_order_exports(first: RawTables, second: RawTables) -> DataFrame:
+    """Every value that differs between two exports of the orders, and the orders and lines in one of them only."""
+    parts = [
+        table_differences(old, new, name, contract.columns[0 if contract is RAW_HEADERS else 1], contract.columns)
+        for name, contract, old, new in ((HEADER_SOURCE, RAW_HEADERS, first.headers, second.headers), (LINE_SOURCE, RAW_LINES, first.lines, second.lines))
+    ]
+    return parts[0].unionByName(parts[1])

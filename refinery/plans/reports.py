@@ -102,3 +102,16 @@ def others_subcategories(store_products: DataFrame) -> DataFrame:
         .groupBy(sub)
         .agg(F.count(F.lit(1)).alias("products"))
     )
+
+
+def orders_with_product_version(orders: DataFrame, history: DataFrame) -> DataFrame:
+    """Every order line with the version of its product that was valid on the order date, and the margin at the
+    standard cost of that time.  A line without a valid version keeps NULL in these columns.
+
+    Versions of one product never overlap, so no line appears twice."""
+    columns = ["valid_from", "product_category_name", "list_price", "standard_cost"]
+    versions = broadcast_if_small(history.select(F.col("product_id").alias("version_of"), "valid_to", *columns))
+    valid = (F.col("valid_from") <= F.col("order_date")) & (F.col("valid_to").isNull() | (F.col("valid_to") > F.col("order_date")))
+    joined = orders.join(versions, (F.col("product_id") == F.col("version_of")) & valid, "left")
+    margin = (F.col("total_line_extended_price") - F.col("order_qty") * F.col("standard_cost")).cast("decimal(22,4)")
+    return joined.select("sales_order_detail_id", "product_id", "order_date", *columns, margin.alias("margin"))
