@@ -113,9 +113,10 @@ def find_secrets(docs: DataFrame, ratios: list[float] | None, id_col: str = "doc
     table = F.split(F.lit(",".join(f"{r:.4f}" for r in ratios)), ",").cast("array<double>")  # folded to a constant
 
     def random(span: Column) -> Column:
-        pairs = F.sequence(F.lit(1), F.length(span["text"]) - 1)
-        ratio = F.aggregate(pairs, F.lit(0.0), lambda total, i: total + F.get(table, _pair(span["text"], i)))
-        return (ratio >= LEAST_RATIO) & (ratio >= LEAST_MEAN_RATIO * F.length(span["text"]))
+        # A run is cut into characters once, so the work grows with its length alone.
+        codes = F.transform(F.split(span["text"], "(?!^)(?!$)"), lambda c: F.ascii(c) - FIRST_CHAR)
+        pairs = F.zip_with(F.slice(codes, 1, F.size(codes) - 1), F.slice(codes, 2, F.size(codes) - 1), lambda a, b: F.get(table, a * CHARS + b))
+        return F.aggregate(pairs, F.lit(0.0), lambda total, ratio: total + ratio) >= F.greatest(F.lit(LEAST_RATIO), LEAST_MEAN_RATIO * F.length(span["text"]))
 
     alone = lambda s: ~F.exists("known", lambda k: (k["start"] < s["end"]) & (s["start"] < k["end"]))
     return rows.select("doc_id", F.array_sort(F.concat("known", F.filter("runs", lambda s: alone(s) & random(s)))).alias("spans"))

@@ -6,6 +6,7 @@ import json
 import os
 import random
 import re
+import time
 
 import numpy as np
 import pyarrow as pa
@@ -188,3 +189,13 @@ def test_every_language_is_learned(spark):
     rows = [(10 * n + i, f"{n:03}abc".translate(str.maketrans("0123456789", "klmnopqrst")) * 5, f"l{n:03}") for n in range(230) for i in range(2)]
     model = language.train(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
     assert model.languages == [f"l{n:03}" for n in range(230)]
+
+
+def test_a_long_run_of_key_characters_is_scanned_in_time(spark):
+    """A made-up run of a million characters, like an encoded image."""
+    pick = random.Random(9)
+    run = "".join(pick.choice("ABCDEFGHabcdefgh0123456789+/") for _ in range(1_000_000))
+    start = time.monotonic()
+    row = secrets.find_secrets(table(spark, [run]), [1.0] * secrets.CHARS**2).collect()[0]
+    assert [(s.kind, s.start, s.end) for s in row.spans] == [("random", 0, len(run))]
+    assert time.monotonic() - start < 60
