@@ -144,16 +144,20 @@ def _listed(length: int, shared: Broadcast, of_parts: bool):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            found = []
             for keys, bwt, *named in zip(*batch.columns, strict=True):
                 by_symbol = np.append(0, keys.values.to_numpy()).view(np.uint64)
-                ids, counts, found = phrases(np.frombuffer(bwt.as_py(), np.int32), by_symbol, length, shared.value, of_parts)
-                columns = {"key": pa.array(found.view(np.int64)), "n": pa.array(counts)}
+                ids, counts, own = phrases(np.frombuffer(bwt.as_py(), np.int32), by_symbol, length, shared.value, of_parts)
+                columns = {"key": pa.array(own.view(np.int64)), "n": pa.array(counts)}
                 if named:
                     lang, words = named
                     text = pc.binary_join_element_wise(*[words.values.take(pa.array(column - 1)) for column in ids], " ")
-                    columns = {"lang": pa.repeat(lang, len(counts)), "phrase": text} | columns
-                rows = pa.RecordBatch.from_pydict(columns)
-                yield from (rows.slice(i, ROWS_SENT) for i in range(0, len(rows), ROWS_SENT))
+                    found.append(pa.table({"lang": pa.repeat(lang, len(counts)), "phrase": text} | columns))
+                else:
+                    yield from pa.table(columns).to_batches(ROWS_SENT)
+            if found:  # shards of one task share most frequent phrases
+                summed = pa.concat_tables(found).group_by(["lang", "phrase", "key"]).aggregate([("n", "sum")])
+                yield from summed.rename_columns(["lang", "phrase", "key", "n"]).to_batches(ROWS_SENT)
         pa.default_memory_pool().release_unused()
 
     return run

@@ -194,7 +194,7 @@ def test_every_language_is_learned(spark):
 def test_a_long_run_of_key_characters_is_scanned_in_time(spark):
     """A made-up run of a million characters, like an encoded image."""
     pick = random.Random(9)
-    run = "".join(pick.choice("ABCDEFGHabcdefgh0123456789+/") for _ in range(1_000_000))
+    run = "".join(pick.choice("GHIJKLMNghijklmn+/") for _ in range(1_000_000))
     start = time.monotonic()
     row = secrets.find_secrets(table(spark, [run]), [1.0] * secrets.CHARS**2).collect()[0]
     assert [(s.kind, s.start, s.end) for s in row.spans] == [("random", 0, len(run))]
