@@ -6,12 +6,14 @@ that similar nodes share a long prefix.  In every tree a node is compared with t
 longest common prefix and with the most central nodes of its region.  Central nodes matter in large
 families of near copies, where most members are linked only through the least edited ones.
 
-Nodes of crowded regions, which were not compared with all others there, are searched again until a
-round adds no link.  These rounds split the regions at every depth, compare only nodes of different
-groups, and weigh nodes of small groups most, so that the leaders are those nearest to documents still
-outside a large group.
-
-The number of comparisons in a round is linear in nodes and trees whatever the size of a family, and
+The search takes several passes, and each compares only nodes that earlier links have not joined.  The
+first uses a few trees and one central node per region, which joins most of a large family with a few
+comparisons per member.  The second uses the whole forest.  Groups that met others in a crowded region,
+where not all nodes were compared, are searched again until a pass adds no link.  These passes split the
+regions at every depth and weigh nodes of small groups most, so that the leaders are those nearest to
+documents still outside a large group.
+
+The number of comparisons in a pass is linear in nodes and trees whatever the size of a family, and
 every link is confirmed on the full shingle sets.
 """
 
@@ -35,7 +37,8 @@ from refinery.llm.storage import stored
 from refinery.operators.joins import broadcast_if_small
 
 COMPONENTS = 64
-TREES = 32
+#: Trees of the forest, and those of the first pass.
+TREES, FIRST_TREES = 32, 4
 #: Components in a tree's sort key, and the least common prefix of a region.
 KEY_DEPTH, LEAST_DEPTH = 8, 3
 #: Most central nodes of a region that all its nodes are compared with.
@@ -49,6 +52,19 @@ ESTIMATE_SLACK = 0.2
 _SEEDS = np.random.default_rng(5).integers(1, 2**63, COMPONENTS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _ORDERS = np.array([np.random.default_rng([7, tree]).permutation(COMPONENTS)[:KEY_DEPTH] for tree in range(TREES)])
 
+
+
+class _Search(NamedTuple):
+    """One pass over the forest: regions are runs of nodes with a common prefix of each of ``depths``.
+    With ``marks``, nodes of crowded regions that hold several groups are also paired with themselves."""
+
+    threshold: float
+    trees: int
+    leaders: int
+    depths: range
+    marks: bool = False
+
+
 _BLOBS = [("ids", pa.binary()), ("sizes", pa.binary()), ("components", pa.binary()), ("sketches", pa.binary())]
 #: Candidate pairs, and with ``region`` the sections of regions, whose first and last node are a and b.
 _FOUND = pa.schema([("a", pa.int64()), ("b", pa.int64()), ("region", pa.int64()), ("start", pa.binary()), ("ends", pa.binary()), ("counts", pa.binary()), *_BLOBS])
@@ -77,27 +93,31 @@ def _signatures(width: int):
     return run
 
 
-def _plant(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _plant(trees: int):
     """One row per node and tree: the tree's sort key and a sketch of four bits per component."""
-    for batch in batches:
-        for rows in (batch.slice(i, 1000) for i in range(0, len(batch), 1000)):
-            full = np.frombuffer(b"".join(rows.column(2).to_pylist()), np.uint32).reshape(len(rows), COMPONENTS)
-            keys = (full[:, _ORDERS] >> 16).astype(">u2").tobytes()
-            low = (full & 15).astype(np.uint8)
-            sketches = np.repeat(low[:, ::2] * 16 + low[:, 1::2], TREES, axis=0).tobytes()
-            fixed = lambda data, width: pa.FixedSizeBinaryArray.from_buffers(pa.binary(width), len(rows) * TREES, [None, pa.py_buffer(data)])
-            yield pa.record_batch(
-                [
-                    pa.array(np.tile(np.arange(TREES, dtype=np.int32), len(rows))),
-                    fixed(keys, 2 * KEY_DEPTH).cast(pa.binary()),
-                    pa.array(np.repeat(rows.column(0).to_numpy(), TREES)),
-                    pa.array(np.repeat(rows.column(1).to_numpy(), TREES)),
-                    fixed(sketches, COMPONENTS // 2).cast(pa.binary()),
-                    pa.array(np.repeat(rows.column(3).to_numpy(), TREES)),
-                    pa.array(np.repeat(rows.column(4).to_numpy(), TREES)),
-                ],
-                names=["tree", "key", "doc_id", "n_shingles", "sketch", "component", "members"],
-            )
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows in (batch.slice(i, 1000) for i in range(0, len(batch), 1000)):
+                full = np.frombuffer(b"".join(rows.column(2).to_pylist()), np.uint32).reshape(len(rows), COMPONENTS)
+                keys = (full[:, _ORDERS[:trees]] >> 16).astype(">u2").tobytes()
+                low = (full & 15).astype(np.uint8)
+                sketches = np.repeat(low[:, ::2] * 16 + low[:, 1::2], trees, axis=0).tobytes()
+                fixed = lambda data, width: pa.FixedSizeBinaryArray.from_buffers(pa.binary(width), len(rows) * trees, [None, pa.py_buffer(data)])
+                yield pa.record_batch(
+                    [
+                        pa.array(np.tile(np.arange(trees, dtype=np.int32), len(rows))),
+                        fixed(keys, 2 * KEY_DEPTH).cast(pa.binary()),
+                        pa.array(np.repeat(rows.column(0).to_numpy(), trees)),
+                        pa.array(np.repeat(rows.column(1).to_numpy(), trees)),
+                        fixed(sketches, COMPONENTS // 2).cast(pa.binary()),
+                        pa.array(np.repeat(rows.column(3).to_numpy(), trees)),
+                        pa.array(np.repeat(rows.column(4).to_numpy(), trees)),
+                    ],
+                    names=["tree", "key", "doc_id", "n_shingles", "sketch", "component", "members"],
+                )
+
+    return run
 
 
 class _Nodes(NamedTuple):
@@ -126,6 +146,12 @@ def _close_pairs(threshold: float, x: _Nodes, y: _Nodes) -> np.ndarray:
     return np.sort(np.stack([x.ids[close], y.ids[close]], axis=1), axis=1)
 
 
+def _marks(nodes: _Nodes, leaders: _Nodes) -> np.ndarray:
+    """Nodes that belong to another group than the leader of their region, and these leaders, each paired with itself."""
+    apart = nodes.components != leaders.components
+    return np.repeat(np.unique(np.concatenate([nodes.ids[apart], leaders.ids[apart]]))[:, None], 2, axis=1)
+
+
 def _region_names(tree: np.ndarray, prefix: np.ndarray) -> np.ndarray:
     """A 64-bit name for each tree and prefix; the prefix's components are the last axis."""
     name = tree.astype(np.uint64) + np.uint64(1)
@@ -148,9 +174,8 @@ def _section(name: int, start: bytes, nodes: _Nodes, weights: np.ndarray) -> dic
     return {"a": nodes.ids[0], "b": nodes.ids[-1], "region": name, "start": start} | {k: v.tobytes() for k, v in blobs.items()}
 
 
-def _neighbours(threshold: float, depths: range):
-    """Candidate pairs among nodes sorted by tree and key, and the sections of regions at both ends.
-    Nodes of crowded regions are also paired with themselves."""
+def _neighbours(search: _Search):
+    """Candidate pairs among nodes sorted by tree and key, and the sections of regions at both ends."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts = [b for b in batches if len(b)]
@@ -163,13 +188,11 @@ def _neighbours(threshold: float, depths: range):
         weights = 1 / rows["members"].to_numpy().astype(float) ** 2
         common = np.cumprod(keys[1:] == keys[:-1], axis=1).sum(axis=1) * (tree[1:] == tree[:-1])
         near = np.flatnonzero(common >= LEAST_DEPTH)
-        found, sections = [_close_pairs(threshold, nodes.at(near), nodes.at(near + 1))], []
+        found, sections = [_close_pairs(search.threshold, nodes.at(near), nodes.at(near + 1))], []
         around = np.full(len(rows), len(rows) + 1)
-        for depth in depths:
+        for depth in search.depths:
             region = np.concatenate([[0], np.cumsum(common < depth)])
             members = np.bincount(region)[region]
-            if depth == LEAST_DEPTH:
-                found.append(np.repeat(nodes.ids[members > LEADERS + 1, None], 2, axis=1))
             crowded = np.flatnonzero((members > 2) & (members < around))  # else the leaders are those of the depth before
             around = members
             if len(crowded):
@@ -181,9 +204,12 @@ def _neighbours(threshold: float, depths: range):
                 order = np.lexsort((nodes.ids[crowded], -central, of))
                 starts = np.flatnonzero(np.diff(of[order], prepend=-1))
                 last = np.diff(starts, append=len(order)) - 1
-                for rank in range(LEADERS):
+                for rank in range(search.leaders):
                     leader = crowded[order[starts + np.minimum(rank, last)]]
-                    found.append(_close_pairs(threshold, nodes.at(crowded), nodes.at(leader[of])))
+                    found.append(_close_pairs(search.threshold, nodes.at(crowded), nodes.at(leader[of])))
+                if search.marks:
+                    partly = members[crowded] > search.leaders + 1
+                    found.append(_marks(nodes.at(crowded[partly]), nodes.at(crowded[order[starts]][of[partly]])))
             for end in {0, int(region[-1])}:
                 own = np.flatnonzero(region == end)
                 name = _region_names(tree[own[:1]], keys[own[:1], :depth])[0]
@@ -208,9 +234,8 @@ def _leaders(sections: pa.Table) -> pa.Table:
     return pa.Table.from_pylist([{"region": parts[0]["region"], "bounds": bounds} | blobs], _LEADERS)
 
 
-def _meetings(threshold: float, depths: range, shared: Broadcast):
-    """Candidate pairs of every node with the leaders of its regions that several partitions share.
-    Nodes of such regions are also paired with themselves."""
+def _meetings(search: _Search, shared: Broadcast):
+    """Candidate pairs of every node with the leaders of its regions that several partitions share."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         regions, leaders = shared.value
@@ -219,30 +244,31 @@ def _meetings(threshold: float, depths: range, shared: Broadcast):
                 full = np.frombuffer(b"".join(rows.column(2).to_pylist()), np.uint32).reshape(len(rows), COMPONENTS)
                 nodes = _Nodes(*(rows.column(i).to_numpy() for i in (0, 1, 3)), (full & 15).astype(np.uint8))
                 found = []
-                for depth in depths:
-                    names = _region_names(np.arange(TREES), full[:, _ORDERS[:, :depth]] >> 16)
+                for depth in search.depths:
+                    names = _region_names(np.arange(search.trees), full[:, _ORDERS[: search.trees, :depth]] >> 16)
                     at = np.minimum(np.searchsorted(regions, names), len(regions) - 1)
                     node, tree = np.nonzero(regions[at] == names)
                     first = at[node, tree] * LEADERS
-                    found += [_close_pairs(threshold, nodes.at(node), leaders.at(first + rank)) for rank in range(LEADERS)]
-                    found.append(np.repeat(nodes.ids[np.unique(node), None], 2, axis=1))
+                    found += [_close_pairs(search.threshold, nodes.at(node), leaders.at(first + rank)) for rank in range(search.leaders)]
+                    if search.marks:
+                        found.append(_marks(nodes.at(node), leaders.at(first)))
                 pairs = np.unique(np.concatenate(found), axis=0)
                 yield pa.record_batch([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], names=["a", "b"])
 
     return run
 
 
-def _candidates(nodes: DataFrame, threshold: float, depths: range) -> DataFrame:
-    """Distinct pairs of nodes that may link two components, and nodes of crowded regions paired with themselves.
+def _candidates(nodes: DataFrame, search: _Search) -> DataFrame:
+    """Distinct pairs of nodes that may link two components, and the marked nodes paired with themselves.
 
     A region may lie in several partitions of the sorted forest.  Each of them then proposes its most
     central nodes, the region's leaders are chosen among all proposals, and all its nodes meet them."""
-    forest = nodes.mapInArrow(_plant, "tree int, key binary, doc_id long, n_shingles long, sketch binary, component long, members long")
+    forest = nodes.mapInArrow(_plant(search.trees), "tree int, key binary, doc_id long, n_shingles long, sketch binary, component long, members long")
     found = stored(
         forest.repartitionByRange("tree", "key", "doc_id")
         .sortWithinPartitions("tree", "key", "doc_id")
         .mapInArrow(
-            _neighbours(threshold, depths),
+            _neighbours(search),
             "a long, b long, region long, start binary, ends binary, counts binary, ids binary, sizes binary, components binary, sketches binary",
         ),
         "neighbours",
@@ -258,7 +284,7 @@ def _candidates(nodes: DataFrame, threshold: float, depths: range) -> DataFrame:
     chosen = leaders.drop("bounds").orderBy("region").toArrow()
     if len(chosen):
         shared = nodes.sparkSession.sparkContext.broadcast((chosen["region"].to_numpy(), _Nodes.joined(chosen.to_pylist())))
-        pairs = pairs.union(nodes.mapInArrow(_meetings(threshold, depths, shared), "a long, b long"))
+        pairs = pairs.union(nodes.mapInArrow(_meetings(search, shared), "a long, b long"))
     return stored(pairs.distinct(), "candidates")
 
 
@@ -284,19 +310,32 @@ def _links(rows: DataFrame, pairs: DataFrame, width: int, percent: int) -> DataF
     return stored(both.mapInArrow(_confirmed(width, percent), "a long, b long"), "confirmed")
 
 
+def _placed(nodes: DataFrame, roots: DataFrame, n: int) -> DataFrame:
+    """The nodes with their present component and its number of members."""
+    sizes = stored(roots.groupBy(F.col("root").alias("component")).agg((F.count("*") + 1).alias("members")), "sizes")
+    placed = nodes.join(roots, F.col("node_id") == F.col("node"), "left").withColumn("component", F.coalesce("root", "node_id"))
+    placed = join_groups(placed.select("node_id", "n_shingles", "signature", "component"), sizes, "component", "members", n, "left")
+    return stored(placed.select("node_id", "n_shingles", "signature", "component", F.coalesce("members", F.lit(1)).alias("members")), "placed")
+
+
 def _roots(rows: DataFrame, nodes: DataFrame, width: int, percent: int) -> DataFrame:
     """One row (node, root) for every linked node but the roots."""
-    alone = nodes.select("node_id", "n_shingles", "signature", F.col("node_id").alias("component"), F.lit(1).cast("long").alias("members"))
-    pairs = _candidates(alone, percent / 100, range(LEAST_DEPTH, LEAST_DEPTH + 1))
-    roots = connected_components(_links(rows, pairs.where("a <> b"), width, percent))
-    crowd = stored(nodes.join(pairs.where("a = b").select(F.col("a").alias("node_id")), "node_id", "left_semi"), "crowd")
-    n = nodes.count()
+    n, one = nodes.count(), F.lit(1).cast("long").alias("members")
+    whole = range(LEAST_DEPTH, LEAST_DEPTH + 1)
+    alone = nodes.select("node_id", "n_shingles", "signature", F.col("node_id").alias("component"), one)
+    pairs = _candidates(alone, _Search(percent / 100, FIRST_TREES, 1, whole))
+    roots = connected_components(_links(rows, pairs, width, percent))
+
+    placed = _placed(nodes, roots, n)
+    alike = placed.select("node_id", "n_shingles", "signature", "component", one)
+    pairs = _candidates(alike, _Search(percent / 100, TREES, LEADERS, whole, marks=True))
+    roots = connected_components(roots.toDF("a", "b").union(_links(rows, pairs.where("a <> b"), width, percent)))
+
+    marked = pairs.where("a = b").select(F.col("a").alias("node_id"))
+    open_groups = stored(placed.join(broadcast_if_small(marked), "node_id", "left_semi").select("component", "members").distinct(), "open")
+    crowd = stored(join_groups(placed.drop("members"), open_groups, "component", "members", n).select("node_id", "n_shingles", "signature"), "crowd")
     while not crowd.isEmpty():
-        sizes = stored(roots.groupBy(F.col("root").alias("component")).agg((F.count("*") + 1).alias("members")), "sizes")
-        placed = crowd.join(roots, F.col("node_id") == F.col("node"), "left").withColumn("component", F.coalesce("root", "node_id"))
-        placed = join_groups(placed.select("node_id", "n_shingles", "signature", "component"), sizes, "component", "members", n, "left")
-        again = stored(placed.select("node_id", "n_shingles", "signature", "component", F.coalesce("members", F.lit(1)).alias("members")), "crowd")
-        pairs = _candidates(again, percent / 100, range(LEAST_DEPTH, KEY_DEPTH + 1)).where("a <> b")
+        pairs = _candidates(_placed(crowd, roots, n), _Search(percent / 100, TREES, LEADERS, range(LEAST_DEPTH, KEY_DEPTH + 1)))
         if pairs.isEmpty():
             break
         links = _links(rows, pairs, width, percent)
