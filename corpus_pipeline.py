@@ -1,7 +1,8 @@
 """From raw documents to a tokenised training mixture, in five stages.
 
-Every stage reads the whole table that the one before it wrote.  All but the last return the
-documents' own columns, so stages can be left out or reordered.
+Every stage reads the whole table that the one before it wrote, as read from its files or with columns
+chosen from it; the result of a join has to be stored first.  All but the last stage return the documents'
+own columns, so stages can be left out or reordered.
 """
 
 from __future__ import annotations
@@ -10,6 +11,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 from refinery.llm import bpe, language
 from refinery.llm.exact_dedup import exact_groups
@@ -17,12 +19,19 @@ from refinery.llm.mixing import mix_sources
 from refinery.llm.near_dedup import near_duplicate_groups
 from refinery.llm.storage import stored
 from refinery.operators.joins import broadcast_if_small
+from refinery.sources.loadorder import parquet_load_order
 
 
 def _keyed(docs: DataFrame) -> DataFrame:
-    """Every row as one struct with a key of its own, as ids may be missing or repeated.  The table is
-    stored, so that a row has the same key whenever it is read."""
-    return stored(docs.select(F.monotonically_increasing_id().alias("key"), F.struct("*").alias("row")), "keyed")
+    """Every row as one struct with a key of its own, as ids may be missing or repeated.
+
+    The key is the row's position in the files of a stored table.  Other input has no such position and is
+    stored first, so that a row has the same key whenever it is read."""
+    rows = docs.select(F.struct("*").alias("row"))
+    try:
+        return parquet_load_order(rows, "key")
+    except AnalysisException:
+        return parquet_load_order(stored(rows, "rows"), "key")
 
 
 def _without(rows: DataFrame, dropped: DataFrame) -> DataFrame:
