@@ -5,14 +5,16 @@ from decimal import Decimal
 from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 
 from refinery.contracts import RAW_LINES
 from refinery.operators import profiling
 from refinery.operators.comparison import content_sums, table_differences
 from refinery.operators.keys import minimal_keys
-from refinery.plans import reports, restatement
+from refinery.plans import reports, restatement, stages
 from refinery.plans.pipeline import run_transform_load
 from refinery.sources.warehouse import Warehouse
+from refinery.streaming import resent
 from refinery.streaming.resent import keep_first_lines, kept_lines
 from tests import fixtures
 
@@ -71,6 +73,18 @@ def test_resent_lines_across_restarts(spark, scratch):
     assert got == {1: (2, 2), 2: (1, 0), 3: (1, 0), 4: (1, 0)}
 
 
+def test_a_batch_of_lines_that_comes_again_adds_nothing(spark, scratch):
+    """Only repeated line numbers are compared; a batch is stored in full again after a stop before its end."""
+    number = F.format_string("%d", F.col("id"))
+    text = lambda qty: [F.lit("1"), number, F.lit(qty), F.lit("3"), F.lit("4.5"), F.lit("0")]
+    typed = lambda df, qty, arrival: stages.store_lines(df.select(*text(qty)).toDF(*RAW_LINES.columns)).withColumn("arrival", F.lit(arrival))
+    batch = typed(spark.range(20_000), "2", "1").union(typed(spark.range(0, 20_000, 1000), "9", "2")).union(typed(spark.range(50), "2", "3"))
+    for _ in range(2):
+        resent._store(batch, 0, f"{scratch}/lines")
+    loaded = spark.read.parquet(f"{scratch}/lines")
+    assert {tuple(r) for r in loaded.groupBy("set_aside", "order_qty").count().collect()} == {(False, 2, 20_000), (True, 9, 20)}
+
+
 @pytest.mark.parametrize("interrupted", [False, True])
 def test_restated_reports(spark, scratch, interrupted):
     """Order 4 returns a cap for 20; its export makes that a sale of 100 caps."""
