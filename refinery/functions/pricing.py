@@ -37,9 +37,14 @@ def _digits(text: Column) -> Column:
     return F.when(given != "", found)
 
 
+def _plain(text: Column) -> Column:
+    """A number of common size as a decimal; NULL for any other text.  It compares much faster than digits do."""
+    return F.when(text.rlike(r"^-?[0-9]{1,12}(?:\.[0-9]{1,6})?\z"), text.try_cast("decimal(18,6)"))
+
+
 def is_negative(text: Column) -> Column:
     """Whether a number given as text is below zero, whatever its size and precision."""
-    return _digits(text)["sign"] < 0
+    return F.coalesce(_plain(text) < 0, _digits(text)["sign"] < 0)
 
 
 def is_above(text: Column, other: Column) -> Column:
@@ -47,4 +52,5 @@ def is_above(text: Column, other: Column) -> Column:
     a, b = _digits(text), _digits(other)
     size = lambda x: F.struct(x["exponent"], x["digits"])
     same_sign = F.when(a["sign"] > 0, size(a) > size(b)).when(a["sign"] < 0, size(a) < size(b)).otherwise(False)
-    return F.when(a["sign"] != b["sign"], a["sign"] > b["sign"]).otherwise(same_sign)
+    by_digits = F.when(a["sign"] != b["sign"], a["sign"] > b["sign"]).otherwise(same_sign)
+    return F.coalesce(_plain(text) > _plain(other), by_digits)

@@ -24,6 +24,7 @@ from refinery.functions import (
     parse_int,
     repair_partial_date,
 )
+from refinery.functions.pricing import _plain, is_above, is_negative
 
 
 def _weekdays_brute_force(start: date, end: date) -> int:
@@ -124,3 +125,13 @@ def test_line_extended_price_subtracts_the_discount_amount(spark):
     )
     got = [r[0] for r in df.select(line_extended_price(F.col("q"), F.col("p"), F.col("d"), strict=False)).collect()]
     assert got == [Decimal("199.8000"), Decimal("-20.0000"), None]
+
+
+def test_plain_numbers_compare_as_decimals(spark):
+    """Numbers of common size need no digits in text; all others still compare exactly."""
+    texts = ["0", "-0", "12.5", "-12.5", "012.50", "999999999999.999999", "1e3", "1000000000000", ".5", "0.0000001", "-1e-9", " 7", "+3", "5."]
+    rows = [(a, b, Decimal(a.strip()) > Decimal(b.strip())) for a in texts for b in texts]
+    df = spark.createDataFrame([*rows, ("x", "1", False), (None, "1", False)], "a string, b string, want boolean")
+    assert df.where(~is_above(F.col("a"), F.col("b")).eqNullSafe(F.col("want"))).isEmpty()
+    assert {r.a for r in df.where(is_negative(F.col("a"))).collect()} == {"-12.5", "-1e-9"}
+    assert {r.a for r in df.where(_plain(F.col("a")).isNotNull()).collect()} == set(texts[:6])
