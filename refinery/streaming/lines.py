@@ -59,6 +59,9 @@ def fact_stream(lines: DataFrame, headers: DataFrame, product: DataFrame, produc
     """Typed fact rows for streamed raw lines, joined to the static store headers, under the rules of
     the batch load: a value that does not convert, a NULL in a required column, and a line whose order
     or product is unknown fail the query."""
+    # Placed by order once and kept, so that a batch shuffles only its own lines to the headers.
+    partitions = int(headers.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    headers = headers.repartition(partitions, "sales_order_id").persist()
     fact = stages.publish_orders(stages.store_lines(lines, strict=True), headers, strict=True, how="left")
     known = broadcast_if_small(product.select(F.col("product_id").alias("known_id")), rows=product_rows)
     checked = fact.join(known, F.col("product_id") == F.col("known_id"), "left").withColumn("product_id", F.col("known_id"))
@@ -83,7 +86,7 @@ def publish_fact_stream(
 ) -> StreamingQuery:
     """Extend the published fact at ``target`` as line files arrive."""
     fact = fact_stream(read_line_files(spark, folder, max_files_per_trigger), headers, product)
-    writer = fact.writeStream.format("parquet").option("path", target).option("checkpointLocation", checkpoint).outputMode("append")
+    writer = fact.writeStream.format("parquet").option("compression", "zstd").option("path", target).option("checkpointLocation", checkpoint).outputMode("append")
     return _start(writer, available_now, processing_time)
 
 

@@ -122,3 +122,12 @@ def test_a_bad_line_stops_the_report_and_publishes_nothing(spark, scratch, case)
     with pytest.raises(Exception):
         query.awaitTermination()
     assert warehouse.catalog(refresh=True) == {}
+
+
+def test_headers_are_placed_once_for_all_batches(spark, scratch, capsys):
+    """Each batch shuffles its own lines only."""
+    headers = stages.store_headers(fixtures.raw_frames(spark).headers)
+    product = stages.publish_product(stages.store_products(fixtures.raw_frames(spark).products))
+    fact = streaming.fact_stream(fixtures.raw_frames(spark).lines, headers.hint("merge"), product)
+    fact.explain()
+    assert "InMemoryTableScan" in capsys.readouterr().out
