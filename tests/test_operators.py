@@ -15,6 +15,7 @@ from refinery.operators import (
     profile_tables_approx,
     top_with_ties,
 )
+from refinery.operators.checks import is_unique
 from refinery.plans import stages
 from refinery.sources.csv import ingest_csv
 from tests import fixtures
@@ -137,3 +138,11 @@ def test_load_order_is_exact_across_parquet_files(spark, scratch):
     ordered.write.parquet(f"{scratch}/pq")
     back = read_extract(spark, f"{scratch}/pq", RAW_PRODUCTS, load_order=True).select("src_order", "ProductDesc").collect()
     assert sorted((r.src_order, r.ProductDesc) for r in back) == [(i, f"line {i}") for i in range(1, 3001)]
+
+
+def test_unique_keys_are_told_by_their_bits(spark):
+    keys = spark.range(-300, 5000, 3).select(F.col("id").cast("int").alias("k"))
+    edge = spark.createDataFrame([(-(2**31),), (2**31 - 1,)], "k int")
+    assert is_unique(keys.union(edge), "k") and is_unique(keys.limit(0), "k")
+    for more in (-300, 0, 63 * 3, None):
+        assert not is_unique(keys.union(spark.createDataFrame([(more,)], "k int")), "k")
