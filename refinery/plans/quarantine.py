@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from refinery.contracts import STORE_HEADERS, STORE_LINES, STORE_PRODUCTS, TableContract
 from refinery.functions.pricing import line_extended_price
+from refinery.operators.checks import is_unique
 from refinery.operators.joins import broadcast_if_small
 from refinery.plans import pipeline, stages
 from refinery.sources.extracts import EXTRACT_NAMES, RawTables
@@ -24,7 +25,10 @@ def _judged(typed: DataFrame, contract: TableContract, *more: Column) -> DataFra
     faults = [F.coalesce(f, F.lit(False)) for f in flags] + [F.col(c).isNull() for c in contract.required] + list(more)
     rows = typed.withColumn("bad_value", reduce(or_, faults))
     key = contract.key[0]
-    repeated = rows.where(~F.col("bad_value")).groupBy(F.col(key).alias("repeated_key")).count().where("count > 1").select("repeated_key")
+    good = rows.where(~F.col("bad_value"))
+    repeated = good.groupBy(F.col(key).alias("repeated_key")).count().where("count > 1").select("repeated_key")
+    if is_unique(good, key):
+        repeated = repeated.limit(0)
     reason = F.when(F.col("bad_value"), "value").when(F.col("repeated_key").isNotNull(), "key")
     return rows.join(broadcast_if_small(repeated), F.col(key) == F.col("repeated_key"), "left").withColumn("reason", reason)
 
@@ -41,7 +45,7 @@ def load_with_quarantine(warehouse: Warehouse, raw: RawTables) -> DataFrame:
 
     def checked(judged: DataFrame, contract: TableContract, *keep: str) -> DataFrame:
         location = run.location("raw", f"checked_{contract.name}")
-        judged.select(*keep, "raw", "reason").write.parquet(location)
+        judged.select(*keep, "raw", "reason").write.option("compression", "zstd").parquet(location)
         return spark.read.parquet(location)
 
     typed = lambda stage, table: stage(table, strict=False, flags=True, keep=[F.struct(*table.columns).alias("raw")])
