@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from refinery.contracts import PUBLISH_ORDERS, PUBLISH_PRODUCT, STORE_HEADERS, STORE_LINES, STORE_PRODUCTS, TableContract
-from refinery.operators.joins import broadcast_if_small
+from refinery.operators.keysets import join_key_set, key_set
 from refinery.plans.pipeline import ContractViolation, LoadRun, write_checked
 from refinery.sources.extracts import RawTables
 from refinery.sources.warehouse import Run, TableEntry, Warehouse
@@ -32,11 +32,9 @@ def apply_changed_orders(warehouse: Warehouse, raw_headers: DataFrame, raw_lines
     lines = load.finish_lines(written, products, warehouse.rows(STORE_PRODUCTS.layer, STORE_PRODUCTS.name), headers)
     fact = load.publish_orders(lines, headers, written[1])
 
-    changed = headers.select("sales_order_id")
-    changed = broadcast_if_small(changed, rows=load.rows_of(2))
-    key = STORE_LINES.key[0]
-    known = warehouse.table(STORE_LINES.layer, STORE_LINES.name).join(broadcast_if_small(lines.select(key), rows=written[1]), key, "left_semi")
-    taken = known.join(changed, "sales_order_id", "left_anti").select(key).limit(10).collect()
+    changed, key = key_set(headers, "sales_order_id"), STORE_LINES.key[0]
+    others = join_key_set(warehouse.table(STORE_LINES.layer, STORE_LINES.name), "sales_order_id", changed, "left_anti")
+    taken = join_key_set(others, key, key_set(lines, key), "left_semi").select(key).limit(10).collect()
     if taken:
         raise ContractViolation(STORE_LINES.name, [f"line {r[0]} belongs to an order that did not change" for r in taken])
     merged = warehouse.new_run()
@@ -46,19 +44,19 @@ def apply_changed_orders(warehouse: Warehouse, raw_headers: DataFrame, raw_lines
 
 
 def _with_rows_replaced(warehouse: Warehouse, run: Run, contract: TableContract, changed: DataFrame, new: DataFrame) -> TableEntry:
-    """The table after its rows of changed orders gave way to new ones.  Only files that hold such rows are
+    """The table after its rows of orders in the key set ``changed`` gave way to new ones.  Only files that hold such rows are
     written again; the table keeps all others.  File names, never rows, come to the driver."""
     spark, entry = warehouse.spark, warehouse.catalog()[contract.layer, contract.name]
     table = warehouse.table(contract.layer, contract.name)
     path = F.col("_metadata.file_path").alias("path")
-    touched = {unquote(r.path) for r in table.select("sales_order_id", path).join(changed, "sales_order_id", "left_semi").select("path").distinct().collect()}
+    touched = {unquote(r.path) for r in join_key_set(table.select("sales_order_id", path), "sales_order_id", changed, "left_semi").select("path").distinct().collect()}
     place = lambda file: file.replace(":///", ":/")  # local files are named in either way
     places = {place(f) for f in touched}
     kept = sorted(f for f in map(unquote, table.inputFiles()) if place(f) not in places)
     rewritten, before = new, 0
     if touched:
         old = spark.read.schema(contract.schema).parquet(*sorted(touched))
-        rewritten, before = old.join(changed, "sales_order_id", "left_anti").unionByName(new), old.count()
+        rewritten, before = join_key_set(old, "sales_order_id", changed, "left_anti").unionByName(new), old.count()
     location = run.location(contract.layer, contract.name)
     rows, problems = write_checked(rewritten, contract, location)
     if problems:
