@@ -31,6 +31,7 @@ from refinery.contracts import (
     TableContract,
 )
 from refinery.operators.checks import foreign_key_orphans, is_unique, primary_key_violations
+from refinery.operators.keysets import join_key_set, key_set
 from refinery.plans import reports, stages
 from refinery.plans.checks import header_cast_violations, line_cast_violations, product_cast_violations
 from refinery.sources.csv import ingest_csv
@@ -149,10 +150,9 @@ class LoadRun:
         return self._finish(3, STORE_LINES, loc, rows, problems)
 
     def _unknown_orders(self, lines: DataFrame, headers: DataFrame) -> list[str]:
-        orphans = foreign_key_orphans(
-            lines, "sales_order_detail_id", "sales_order_id", headers, "sales_order_id", "fk_detail_to_header", broadcast_parent=False
-        )
-        return [f"unknown order: {x}" for x in _examples(orphans)]
+        orphans = join_key_set(lines.where("sales_order_id IS NOT NULL"), "sales_order_id", key_set(headers, "sales_order_id"), "left_anti")
+        named = orphans.select("sales_order_detail_id", F.lit("fk_detail_to_header").alias("constraint_name"), F.col("sales_order_id").alias("missing_key"))
+        return [f"unknown order: {x}" for x in _examples(named)]
 
     def rows_of(self, stage: int) -> int:
         return next(r.rows for r in self.results if r.stage == stage)
