@@ -17,20 +17,13 @@ Source = tuple[str, DataFrame, Sequence[str]]
 
 
 def _pairs(sources: Sequence[Source]) -> DataFrame:
-    """Every value of the listed columns as a (table_name, column_name, value) row."""
-    frames = []
-    for table_name, df, columns in sources:
-        pairs = F.array(
-            *[
-                F.struct(F.lit(table_name).alias("table_name"), F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value"))
-                for c in columns
-            ]
-        )
-        frames.append(df.select(F.inline(pairs)))
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
+    """Every value of the listed columns as a (column_no, value) row; columns are numbered over all sources."""
+    frames, first = [], 0
+    for _, df, columns in sources:
+        pairs = [F.struct(F.lit(n).alias("column_no"), F.col(c).cast("string").alias("value")) for n, c in enumerate(columns, first)]
+        frames.append(df.select(F.inline(F.array(*pairs))))
+        first += len(columns)
+    return reduce(DataFrame.unionByName, frames)
 
 
 def _typed_profile(stats: DataFrame) -> DataFrame:
@@ -44,20 +37,22 @@ def _typed_profile(stats: DataFrame) -> DataFrame:
     )
 
 
-def _exact_stats(pairs: DataFrame) -> DataFrame:
-    """rows, empty, exact distinct_nonempty and max_len per column from the value rows.
+def _exact_stats(sources: Sequence[Source]) -> DataFrame:
+    """rows, empty, exact distinct_nonempty and max_len per column.
 
-    Values are first counted per (table, column, value); repeated values collapse map-side, so
-    a hot value never concentrates rows in one task."""
+    Values are first counted per column and value; repeated values collapse map-side, so a hot value
+    never concentrates rows in one task.  Columns go by number until then, since their names would take
+    most of a task's memory."""
     value = F.col("value")
-    per_value = pairs.groupBy("table_name", "column_name", "value").agg(F.count(F.lit(1)).alias("__n"))
-    stats = per_value.groupBy("table_name", "column_name").agg(
+    per_value = _pairs(sources).groupBy("column_no", "value").agg(F.count(F.lit(1)).alias("__n"))
+    stats = per_value.groupBy("column_no").agg(
         F.sum("__n").alias("rows"),
         F.sum(F.when(~_nonempty(value), F.col("__n")).otherwise(0)).alias("empty"),
         F.count(F.when(_nonempty(value), F.lit(1))).alias("distinct_nonempty"),
         F.max(F.when(_nonempty(value), F.length(value))).alias("max_len"),
     )
-    return _typed_profile(stats)
+    names = F.array(*[F.struct(F.lit(table_name).alias("table_name"), F.lit(c).alias("column_name")) for table_name, _, columns in sources for c in columns])
+    return _typed_profile(stats.withColumn("of", F.get(names, F.col("column_no"))).select("of.*", "rows", "empty", "distinct_nonempty", "max_len"))
 
 
 def profile_tables(sources: Sequence[Source]) -> DataFrame:
@@ -68,7 +63,7 @@ def profile_tables(sources: Sequence[Source]) -> DataFrame:
 
     All columns of all tables are stacked into one aggregate, so each table is read once, the
     whole profile is one job and the distinct counts are exact."""
-    return _exact_stats(_pairs(sources))
+    return _exact_stats(sources)
 
 
 def profile_sketches(sources: Sequence[Source], lg_entries: int = 13) -> DataFrame:

@@ -44,6 +44,11 @@ def test_no_python_and_no_unpartitioned_window(spark, name):
     assert "CartesianProduct" not in text and "BroadcastNestedLoopJoin" not in text
 
 
+def test_profile_counts_values_without_column_names(spark):
+    keys = re.findall(r"Keys \[2\]: \[([a-z_]+)#\d+, value#", plan(jobs.profile_raw_columns(spark, data_dir("sf0.001"))))
+    assert keys and set(keys) == {"column_no"}
+
+
 def test_dedup_limits_each_key_before_the_shuffle(spark):
     raw = read_extracts(spark, data_dir("sf0.001"))
     text = plan(stages.store_products(raw.products))
