@@ -37,6 +37,10 @@ def minimal_keys(df: DataFrame, columns: Sequence[str], most: int = 3) -> list[t
         sets = [s for s in combinations(filled, size) if not any(set(k) <= set(s) for k in keys)]
         refuted = _repeating(some, sets)
         left = [s for s in sets if s not in refuted]
-        refuted = _repeating(rows, left)
+        refuted = _repeating(df, left)
+        if len(refuted) < len(left):
+            rows = df  # a set without repeats proves that no row comes twice, so whole rows need no shuffle
+        if rows is not df:
+            refuted = _repeating(rows, [s for s in left if s in refuted])
         keys += [s for s in left if s not in refuted]
     return keys

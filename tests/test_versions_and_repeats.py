@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from refinery.contracts import RAW_LINES
-from refinery.operators import profiling
+from refinery.operators import keys, profiling
 from refinery.operators.comparison import content_sums, table_differences
 from refinery.operators.keys import minimal_keys
 from refinery.plans import reports, restatement, stages
@@ -47,6 +47,14 @@ def test_minimal_keys(spark):
     assert minimal_keys(df.limit(0), columns) == []
 
 
+def test_a_key_is_found_without_a_shuffle_of_whole_rows(spark, monkeypatch):
+    plans, repeating = [], keys._repeating
+    monkeypatch.setattr(keys, "_repeating", lambda df, sets: plans.append((df._jdf.queryExecution().analyzed().toString(), sets)) or repeating(df, sets))
+    df = spark.range(200).selectExpr("string(id) a", "string(id % 3) b", "string(id % 7) c")
+    assert minimal_keys(df, ["a", "b", "c"]) == [("a",)]
+    assert not [plan for plan, sets in plans if sets and "Deduplicate" in plan and "Limit" not in plan]
+
+
 def test_merged_profiles_equal_one_over_all_rows(spark):
     rows = [(str(i % 700), None if i % 5 else "é" * (i % 9)) for i in range(2000)]
     df = spark.createDataFrame(rows, "a string, b string")
