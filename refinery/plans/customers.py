@@ -9,6 +9,9 @@ from refinery.contracts import REVENUE
 from refinery.functions.dates import business_days, date_series
 from refinery.operators.joins import broadcast_if_small
 
+#: Order lines in a task that counts pairs of products.
+LINES_PER_TASK = 500_000
+
 
 def customers(headers: DataFrame, orders: DataFrame) -> DataFrame:
     """One row per customer: accounts, order dates, orders, freight and revenue.
@@ -104,8 +107,11 @@ def products_bought_together(lines: DataFrame) -> DataFrame:
     """Pairs of products in the same order, with how many orders hold both and the lift over chance.
 
     Only lines with a quantity above 0 count.  An order's products are a set, and pairs are counted
-    on the map side before they shuffle."""
-    baskets = lines.where("order_qty > 0").groupBy("sales_order_id").agg(F.sort_array(F.collect_set("product_id")).alias("products"))
+    on the map side before they shuffle.  Each task takes the orders of about as many lines however many
+    there are, so the pairs it counts fit into its memory."""
+    sold = lines.where("order_qty > 0").select("sales_order_id", "product_id")
+    by_order = sold.repartition(1 + lines.count() // LINES_PER_TASK, "sales_order_id")
+    baskets = by_order.groupBy("sales_order_id").agg(F.sort_array(F.collect_set("product_id")).alias("products"))
     totals = baskets.agg(F.count(F.lit(1)).cast("double").alias("all_orders"))
     holding = baskets.select(F.explode("products").alias("id")).groupBy("id").agg(F.count(F.lit(1)).cast("double").alias("holding"))
     holding = broadcast_if_small(holding)

@@ -72,3 +72,11 @@ def test_products_bought_together(spark):
     lines = [(1, 1, 1), (1, 2, 1), (1, 2, 4), (1, 3, 1), (2, 2, 1), (2, 1, 1), (3, 1, 1), (3, 3, -1), (4, 4, 1)]
     found = customers.products_bought_together(spark.createDataFrame(lines, "sales_order_id int, product_id int, order_qty int"))
     assert rows(found) == [(1, 2, 2, 8 / 6), (1, 3, 1, 4 / 3), (2, 3, 1, 2.0)]
+
+
+def test_pairs_of_products_are_counted_by_more_tasks_for_more_lines(spark, monkeypatch):
+    monkeypatch.setattr(customers, "LINES_PER_TASK", 2)
+    lines = spark.createDataFrame([(n // 2, n % 2, 1) for n in range(8)] + [(None, 5, 1), (None, 6, 1)], "sales_order_id int, product_id int, order_qty int")
+    found = customers.products_bought_together(lines)
+    assert "hashpartitioning(sales_order_id" in (plan := found._jdf.queryExecution().executedPlan().toString()) and ", 6), REPARTITION_BY_NUM" in plan
+    assert rows(found) == [(0, 1, 4, 5 / 4), (5, 6, 1, 5.0)]
