@@ -14,7 +14,8 @@ from refinery.operators.joins import broadcast_if_small
 WORDS = 16
 
 
-def _bit(key: Column) -> Column:
+def key_bit(key: Column) -> Column:
+    """A 64-bit word with the bit of a key among its 64 neighbours."""
     return F.call_function("shiftleft", F.lit(1).cast("long"), key.bitwiseAND(F.lit(63)).cast("int"))
 
 
@@ -22,7 +23,7 @@ def key_set(df: DataFrame, key: str) -> DataFrame:
     """The distinct keys of ``df`` but NULL, as one row for each block of neighbouring keys: (__block, __words)."""
     k = F.col(key).cast("long")
     slot = F.shiftright(k, 6).bitwiseAND(F.lit(WORDS - 1))
-    words = [F.bit_or(F.when(slot == i, _bit(k)).otherwise(F.lit(0).cast("long"))).alias(f"w{i}") for i in range(WORDS)]
+    words = [F.bit_or(F.when(slot == i, key_bit(k)).otherwise(F.lit(0).cast("long"))).alias(f"w{i}") for i in range(WORDS)]
     blocks = df.where(k.isNotNull()).groupBy(F.shiftright(k, 6 + (WORDS - 1).bit_length()).alias("__block")).agg(*words)
     return broadcast_if_small(blocks.select("__block", F.array(*[f"w{i}" for i in range(WORDS)]).alias("__words")))
 
@@ -32,11 +33,11 @@ def join_key_set(df: DataFrame, key: str, keys: DataFrame, how: str) -> DataFram
     k = F.col(key).cast("long")
     word = F.get("__words", F.shiftright(k, 6).bitwiseAND(F.lit(WORDS - 1)).cast("int"))
     same_block = F.shiftright(k, 6 + (WORDS - 1).bit_length()) == F.col("__block")
-    return df.join(keys, same_block & (word.bitwiseAND(_bit(k)) != 0), how)
+    return df.join(keys, same_block & (word.bitwiseAND(key_bit(k)) != 0), how)
 
 
 def distinct_keys(df: DataFrame, key: str) -> DataFrame:
     """One row with the exact number of distinct keys but NULL, as ``distinct_keys``."""
     k = F.col(key).cast("long")
-    words = df.where(k.isNotNull()).groupBy(F.shiftright(k, 6).alias("__word")).agg(F.bit_or(_bit(k)).alias("__bits"))
+    words = df.where(k.isNotNull()).groupBy(F.shiftright(k, 6).alias("__word")).agg(F.bit_or(key_bit(k)).alias("__bits"))
     return words.agg(F.coalesce(F.sum(F.bit_count("__bits")), F.lit(0)).alias("distinct_keys"))

@@ -8,6 +8,10 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from refinery.operators.keysets import key_bit
+
+_WHOLE_NUMBER = r"\A(0|[1-9][0-9]{0,17})\z"
+
 
 def _nonempty(c) -> F.Column:
     return c.isNotNull() & (c != F.lit(""))
@@ -37,19 +41,28 @@ def _typed_profile(stats: DataFrame) -> DataFrame:
     )
 
 
+def value_groups(sources: Sequence[Source]) -> DataFrame:
+    """Every distinct value of each column, with the rows that have it: (column_no, block, text, rows, bits, max_len).
+
+    A whole number written in the usual way shares a row with its 64 neighbours and is one bit of ``bits``, since a
+    task would need much memory for every order or line number on its own.  Any other value is a ``text``.
+    Repeated values collapse map-side, so a hot value never concentrates rows in one task."""
+    value, number = F.col("value"), F.col("number")
+    pairs = _pairs(sources).withColumn("number", F.when(value.rlike(_WHOLE_NUMBER), value.cast("long")))
+    return pairs.groupBy("column_no", F.shiftright(number, 6).alias("block"), F.when(number.isNull(), value).alias("text")).agg(
+        F.count(F.lit(1)).alias("rows"), F.bit_or(key_bit(number)).alias("bits"), F.max(F.length(value)).alias("max_len")
+    )
+
+
 def _exact_stats(sources: Sequence[Source]) -> DataFrame:
-    """rows, empty, exact distinct_nonempty and max_len per column.
-
-    Values are first counted per column and value; repeated values collapse map-side, so a hot value
-    never concentrates rows in one task.  Columns go by number until then, since their names would take
-    most of a task's memory."""
-    value = F.col("value")
-    per_value = _pairs(sources).groupBy("column_no", "value").agg(F.count(F.lit(1)).alias("__n"))
-    stats = per_value.groupBy("column_no").agg(
-        F.sum("__n").alias("rows"),
-        F.sum(F.when(~_nonempty(value), F.col("__n")).otherwise(0)).alias("empty"),
-        F.count(F.when(_nonempty(value), F.lit(1))).alias("distinct_nonempty"),
-        F.max(F.when(_nonempty(value), F.length(value))).alias("max_len"),
+    """rows, empty, exact distinct_nonempty and max_len per column.  Columns go by number until their values are
+    counted, since their names would take most of a task's memory."""
+    filled = F.col("block").isNotNull() | _nonempty(F.col("text"))
+    stats = value_groups(sources).groupBy("column_no").agg(
+        F.sum("rows").alias("rows"),
+        F.sum(F.when(filled, 0).otherwise(F.col("rows"))).alias("empty"),
+        F.sum(F.when(filled, F.coalesce(F.bit_count("bits"), F.lit(1))).otherwise(0)).alias("distinct_nonempty"),
+        F.max(F.when(filled, F.col("max_len"))).alias("max_len"),
     )
     names = F.array(*[F.struct(F.lit(table_name).alias("table_name"), F.lit(c).alias("column_name")) for table_name, _, columns in sources for c in columns])
     return _typed_profile(stats.withColumn("of", F.get(names, F.col("column_no"))).select("of.*", "rows", "empty", "distinct_nonempty", "max_len"))

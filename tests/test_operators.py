@@ -16,6 +16,7 @@ from refinery.operators import (
     top_with_ties,
 )
 from refinery.operators.checks import is_unique
+from refinery.operators.profiling import value_groups
 from refinery.plans import stages
 from refinery.sources.csv import ingest_csv
 from tests import fixtures
@@ -90,6 +91,15 @@ def test_profiles_match_brute_force_on_odd_rows(spark):
     assert approx == want  # every column here has fewer than 2,000 values, so all are exact
 
 
+def test_profile_counts_neighbouring_numbers_together(spark):
+    odd = [None, "", " ", "0", "00", "-0", "-5", "+5", "5", "5 ", "5\n", "5.0", "1e3", "x", "5", "٣", "9" * 18, "9" * 19, "9" * 40, "64"]
+    values = odd + [str(n) for n in range(100_000, 101_000)]
+    df = spark.createDataFrame([(v,) for v in values], "a string")
+    found = profile_tables([("t", df, ["a"])]).collect()
+    assert [tuple(r) for r in found] == [("t", "a", 1020, 2, 1017, 40)]
+    assert value_groups([("t", df, ["a"])]).count() <= len(odd) + 17
+
+
 def test_approx_profile_is_close_on_a_large_column(spark):
     src = data_dir("sf0.01")
     df = spark.read.parquet(f"{src}/order_line_extract.parquet")
